@@ -8,12 +8,27 @@ folder and return what they read back.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from santelake.functions.json_payload import json_object
+from santelake.functions.time import schedule_slot as slot
+from santelake.functions.time import utc_instant
+from santelake.operators import ids as IDS
+from santelake.operators.lookup import resolve_keys
+from santelake.plans import analytics as AN
+from santelake.plans import audits as A
+from santelake.plans import deletes as D
+from santelake.plans import lookups as LK
+from santelake.plans import sql_access as SQ
 from santelake.plans import views as V
 from santelake.plans.model import ModelChain
+from santelake.session import fresh_work_dir
+from santelake.sources.export import export_json_lines
 from santelake.sources.extracts import read_extracts
+from santelake.sources.store import TableStore
 
 # --- views -----------------------------------------------------------------
 
@@ -107,3 +122,343 @@ def load_lab_results(spark: SparkSession, root: str) -> DataFrame:
 
 def load_alerts(spark: SparkSession, root: str) -> DataFrame:
     return _chain(spark, root).alerts.rows
+
+
+# --- audits ----------------------------------------------------------------
+
+
+def _db(spark: SparkSession, root: str):
+    return read_extracts(spark, root)
+
+
+def audit_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return A.audit_not_null(_db(spark, root))
+
+
+def audit_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    return A.audit_primary_keys(_db(spark, root))
+
+
+def audit_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    return A.audit_unique_keys(_db(spark, root))
+
+
+def audit_partial_unique(spark: SparkSession, root: str) -> DataFrame:
+    return A.audit_partial_unique(_db(spark, root))
+
+
+def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return A.audit_foreign_keys(_db(spark, root))
+
+
+def audit_periods(spark: SparkSession, root: str) -> DataFrame:
+    return A.audit_periods(_db(spark, root))
+
+
+def audit_time_slots(spark: SparkSession, root: str) -> DataFrame:
+    return A.audit_time_slots(_db(spark, root))
+
+
+def audit_enums(spark: SparkSession, root: str) -> DataFrame:
+    return A.audit_enums(_db(spark, root))
+
+
+def audit_one_target(spark: SparkSession, root: str) -> DataFrame:
+    return A.audit_one_target(_db(spark, root))
+
+
+def validate_alert_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return A.validate_alert_payloads(_db(spark, root))
+
+
+# --- previews and lookups --------------------------------------------------
+
+
+def patient_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Any five patients, as a quick look at the table."""
+    return _db(spark, root)["patient"].select("id", "nom", "prenom").limit(5)
+
+
+def patient_list(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty patients with the smallest ids (a bounded top-k)."""
+    return (_db(spark, root)["patient"].select("id", "nom", "prenom", "date_naissance")
+            .orderBy("id").limit(20))
+
+
+def appointments_filter_equal(spark: SparkSession, root: str) -> DataFrame:
+    return LK.home_visits(_db(spark, root)["rendez_vous"])
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return AN.table_row_counts(_db(spark, root))
+
+
+def resolve_rpps_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Periods staged with their practitioner's RPPS, resolved back to practitioner ids."""
+    db = _db(spark, root)
+    pro = db["professionnel"]
+    staging = (db["situation_exercice"]
+               .join(pro.select(F.col("id").alias("_pid"), "rpps"),
+                     F.col("professionnel_id") == F.col("_pid"), "inner")
+               .select(F.col("id").alias("situation_id"), "rpps"))
+    return resolve_keys(staging, pro, {"rpps": "rpps"}, "professionnel_id")
+
+
+def value_set_practitioners(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    return LK.value_set_practitioners(db["professionnel"], db["nomenclature"])
+
+
+def structures_of(spark: SparkSession, root: str) -> DataFrame:
+    etab = _db(spark, root)["etablissement"]
+    return LK.structures_of(etab, LK.entities_of_type(etab, "EJ_CLP"))
+
+
+def practice_periods(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    view = _views(spark, root)["v_situation_exercice"]
+    return LK.practice_periods(view, LK.with_profession(db["professionnel"], "SAGF"))
+
+
+def conditions_by_code(spark: SparkSession, root: str) -> DataFrame:
+    codes = spark.createDataFrame([("A00",), ("H31",), ("O62",)], "code string")
+    return LK.conditions_by_code(_db(spark, root)["pathologie"], codes)
+
+
+def care_links(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    return LK.care_links(db["cercle_de_soin"], LK.born_in(db["patient"], 1950))
+
+
+def agenda(spark: SparkSession, root: str) -> DataFrame:
+    return LK.agenda_of_health_centres(_db(spark, root))
+
+
+def patient_documents(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    return LK.patient_documents(_views(spark, root)["v_document"],
+                                LK.born_in(db["patient"], 1950),
+                                "2024-01-01T00:00:00Z", "2025-01-01T00:00:00Z")
+
+
+def patient_results(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    return LK.patient_results(_views(spark, root)["v_analyse_resultat"],
+                              LK.born_in(db["patient"], 1950), "2023-01-01", "2024-01-01")
+
+
+def unread_alerts(spark: SparkSession, root: str) -> DataFrame:
+    db = _db(spark, root)
+    return LK.unread_alerts(db["alerte"], LK.with_profession(db["professionnel"], "MEDG"))
+
+
+# --- functions and writes --------------------------------------------------
+
+
+def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Patients renumbered after a high-water mark; the new mark is recorded."""
+    mark = 1_000_000_000_000_000
+    staged = _db(spark, root)["patient"].select(F.col("id").alias("old_id"))
+    numbered = IDS.assign_ids(staged, ["old_id"], after=mark)
+    store = TableStore(spark, fresh_work_dir(spark, "assign_ids"))
+    path = store.write("patient_ids", numbered, "assign_ids")
+    written = spark.read.parquet(path)
+    high = written.agg(F.coalesce(F.max("new_id"), F.lit(mark)).alias("high_water"))
+    store.replace_table("_high_water", high.select(F.lit("patient").alias("table_name"),
+                                                   "high_water"))
+    return written
+
+
+def schedule_slot(spark: SparkSession, root: str) -> DataFrame:
+    """A slot one day after 2026-06-01T08:00Z, 30 minutes long, for every facility."""
+    start, end = slot(now="2026-06-01T08:00:00Z", lead=timedelta(days=1),
+                      length=timedelta(minutes=30))
+    return _db(spark, root)["etablissement"].select(
+        F.col("id").alias("structure_id"), start.alias("date_heure_debut"),
+        end.alias("date_heure_fin"))
+
+
+def result_alert_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """An alert per prescribed result naming the patient and the analysis."""
+    db = _db(spark, root)
+    patients = db["patient"].select(F.col("id").alias("_pid"), F.col("nom").alias("_nom"))
+    return (db["analyse_resultat"].filter(F.col("prescripteur_id").isNotNull())
+            .join(patients, F.col("patient_id") == F.col("_pid"), "inner")
+            .select(F.col("id").alias("resultat_id"),
+                    F.col("prescripteur_id").alias("cible_pro_id"),
+                    F.lit("ANALYSE_RESULTAT").alias("type_code"),
+                    json_object(patient=F.col("_nom"), analyse=F.col("type_analyse_code"))
+                    .alias("payload_json")))
+
+
+def delete_blockers_codes(spark: SparkSession, root: str) -> DataFrame:
+    return D.delete_blockers(_db(spark, root))
+
+
+def export_view_json(spark: SparkSession, root: str) -> DataFrame:
+    """The lab-result view written as JSON lines, read back as (id, json)."""
+    view = _views(spark, root)["v_analyse_resultat"]
+    folder = export_json_lines(view, fresh_work_dir(spark, "export_view_json"))
+    return (spark.read.text(folder)
+            .select(F.get_json_object("value", "$.id").cast("long").alias("id"),
+                    F.col("value").alias("json")))
+
+
+def read_only_sql(spark: SparkSession, root: str) -> DataFrame:
+    """One read-only query through the guarded SQL entry point."""
+    return SQ.read_only_sql(spark, _db(spark, root), """
+        SELECT type_analyse_code, type_analyse_libelle, count(*) AS n_results,
+               count(DISTINCT patient_id) AS n_patients
+        FROM v_analyse_resultat
+        GROUP BY type_analyse_code, type_analyse_libelle""")
+
+
+def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
+    """All audits, written as one violations table and read back."""
+    store = TableStore(spark, fresh_work_dir(spark, "integrity_audit"))
+    path = store.replace_table("violations", A.integrity_audit(_db(spark, root)), "audit")
+    return spark.read.parquet(path)
+
+
+# --- analytics ---------------------------------------------------------------
+
+
+def patient_summary(spark: SparkSession, root: str) -> DataFrame:
+    return AN.patient_summary(_db(spark, root))
+
+
+def facility_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
+    return AN.facility_monthly_activity(_db(spark, root))
+
+
+def lab_turnaround_stats(spark: SparkSession, root: str) -> DataFrame:
+    return AN.lab_turnaround_stats(_db(spark, root))
+
+
+def approx_turnaround_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return AN.approx_turnaround_quantiles(_db(spark, root))
+
+
+def approx_distinct_patients_per_lab_month(spark: SparkSession, root: str) -> DataFrame:
+    return AN.approx_distinct_patients_per_lab_month(_db(spark, root))
+
+
+def unread_message_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return AN.unread_message_backlog(_db(spark, root))
+
+
+def ins_format_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return AN.ins_format_collisions(_db(spark, root)["patient"])
+
+
+def thread_activity(spark: SparkSession, root: str) -> DataFrame:
+    return AN.thread_activity(_db(spark, root)["msg_message"])
+
+
+def care_team_lists(spark: SparkSession, root: str) -> DataFrame:
+    return AN.care_team_lists(_db(spark, root)["cercle_de_soin"])
+
+
+def alert_payload_fields(spark: SparkSession, root: str) -> DataFrame:
+    return AN.alert_payload_fields(_db(spark, root)["alerte"])
+
+
+# --- SQL capability queries -------------------------------------------------
+
+
+def _sql(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return SQ.read_only_sql(spark, _db(spark, root), SQ.SQL_QUERIES[name])
+
+
+def sql_predicates(spark: SparkSession, root: str) -> DataFrame:
+    return _sql(spark, root, "sql_predicates")
+
+
+def sql_outer_joins(spark: SparkSession, root: str) -> DataFrame:
+    return _sql(spark, root, "sql_outer_joins")
+
+
+def sql_range_join(spark: SparkSession, root: str) -> DataFrame:
+    return _sql(spark, root, "sql_range_join")
+
+
+def sql_subqueries(spark: SparkSession, root: str) -> DataFrame:
+    return _sql(spark, root, "sql_subqueries")
+
+
+def sql_lateral(spark: SparkSession, root: str) -> DataFrame:
+    return _sql(spark, root, "sql_lateral")
+
+
+def sql_aggregates(spark: SparkSession, root: str) -> DataFrame:
+    return _sql(spark, root, "sql_aggregates")
+
+
+def sql_grouping_sets(spark: SparkSession, root: str) -> DataFrame:
+    return _sql(spark, root, "sql_grouping_sets")
+
+
+def sql_window_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return _sql(spark, root, "sql_window_ranking")
+
+
+def sql_window_frames(spark: SparkSession, root: str) -> DataFrame:
+    return _sql(spark, root, "sql_window_frames")
+
+
+def sql_sort_page(spark: SparkSession, root: str) -> DataFrame:
+    return _sql(spark, root, "sql_sort_page")
+
+
+def sql_set_ops(spark: SparkSession, root: str) -> DataFrame:
+    return _sql(spark, root, "sql_set_ops")
+
+
+def sql_scalars(spark: SparkSession, root: str) -> DataFrame:
+    return _sql(spark, root, "sql_scalars")
+
+
+# --- deletes -----------------------------------------------------------------
+
+
+def _delete(spark: SparkSession, root: str, table: str, cohort: DataFrame,
+            purpose: str) -> DataFrame:
+    store = TableStore(spark, fresh_work_dir(spark, purpose))
+    return D.delete_cascade(_db(spark, root), table, cohort, store, purpose)
+
+
+def delete_patients_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """Patients born before 1950, with everything that depends on them."""
+    cohort = D.patients_born_before(_db(spark, root)["patient"], "1950-01-01")
+    return _delete(spark, root, "patient", cohort, "delete_patients")
+
+
+def delete_practitioners_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """Podiatrists, with their dependent rows; documents, messages and results stay."""
+    cohort = D.practitioners_with_profession(_db(spark, root)["professionnel"], "PODO")
+    return _delete(spark, root, "professionnel", cohort, "delete_practitioners")
+
+
+def delete_facilities_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """Facilities with no legal entity, cascading to periods and alerts."""
+    cohort = D.facilities_without_entity(_db(spark, root)["etablissement"])
+    return _delete(spark, root, "structure", cohort, "delete_facilities")
+
+
+def delete_threads_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """Threads created before 2020 with their messages and recipients."""
+    cohort = D.threads_created_before(_db(spark, root)["msg_message"],
+                                      utc_instant("2020-01-01T00:00:00Z"))
+    return _delete(spark, root, "msg_thread", cohort, "delete_threads")
+
+
+def delete_conditions_set_null(spark: SparkSession, root: str) -> DataFrame:
+    """Conditions coded Z*, detaching the care links that used them."""
+    cohort = D.conditions_with_prefix(_db(spark, root)["pathologie"], "Z")
+    return _delete(spark, root, "pathologie", cohort, "delete_conditions")
+
+
+def delete_legal_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Legal entities of type EJ_SEL; their facilities stay, detached."""
+    cohort = D.entities_of_type(_db(spark, root)["etablissement"], "EJ_SEL")
+    return _delete(spark, root, "entite_juridique", cohort, "delete_legal_entities")
