@@ -20,6 +20,7 @@ from santelake.operators import ids as IDS
 from santelake.operators.lookup import resolve_keys
 from santelake.plans import analytics as AN
 from santelake.plans import audits as A
+from santelake.plans import bulk_load as BL
 from santelake.plans import deletes as D
 from santelake.plans import lookups as LK
 from santelake.plans import sql_access as SQ
@@ -29,6 +30,7 @@ from santelake.session import fresh_work_dir
 from santelake.sources.export import export_json_lines
 from santelake.sources.extracts import read_extracts
 from santelake.sources.store import TableStore
+from santelake.streaming import feeds as ST
 
 # --- views -----------------------------------------------------------------
 
@@ -462,3 +464,27 @@ def delete_legal_entities(spark: SparkSession, root: str) -> DataFrame:
     """Legal entities of type EJ_SEL; their facilities stay, detached."""
     cohort = D.entities_of_type(_db(spark, root)["etablissement"], "EJ_SEL")
     return _delete(spark, root, "entite_juridique", cohort, "delete_legal_entities")
+
+
+# --- bulk load and streams ---------------------------------------------------
+
+
+def bulk_load_model(spark: SparkSession, root: str) -> DataFrame:
+    """All twelve extracts loaded into the 26 model tables of a new store."""
+    return BL.bulk_load_model(spark, root, fresh_work_dir(spark, "bulk_load"))
+
+
+def stream_load_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The message feed loaded as a stream into a new store."""
+    chain = _chain(spark, root)
+    return ST.stream_load_messages(spark, root, fresh_work_dir(spark, "stream_messages"),
+                                   chain.practitioners.rows, chain.patients.rows)
+
+
+def stream_unread_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return ST.stream_unread_alerts(spark, root, fresh_work_dir(spark, "stream_alerts"))
+
+
+def stream_lab_results_per_lab_day(spark: SparkSession, root: str) -> DataFrame:
+    return ST.stream_lab_results_per_lab_day(spark, root,
+                                             fresh_work_dir(spark, "stream_lab_results"))

@@ -104,12 +104,16 @@ def one_per_id(df: DataFrame, id_column: str = "id") -> DataFrame:
 
 
 def quarantine(rejected: DataFrame, table: str, columns: Sequence[str],
-               id_column: str = "id") -> DataFrame:
-    """Rejected rows in the quarantine layout, the row kept as JSON text."""
+               id_column: str | None = "id") -> DataFrame:
+    """Rejected rows in the quarantine layout, the row kept as JSON text.
+
+    ``id_column`` is None for tables without an id (the row is in ``record``).
+    """
+    row_id = F.col(id_column) if id_column else F.lit(None)
     return rejected.select(
         F.lit(table).alias("table_name"),
         F.col(REASON).alias("reason"),
-        F.col(id_column).cast("long").alias("row_id"),
+        row_id.cast("long").alias("row_id"),
         F.to_json(F.struct(*[F.col(c) for c in columns]),
                   {"ignoreNullFields": "false"}).alias("record"),
     )
