@@ -13,5 +13,11 @@ _HERE = Path(__file__).parent
 
 
 def oracle_queries() -> dict[str, str]:
-    """Query name to DuckDB SQL text."""
-    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(_HERE.glob("*.sql"))}
+    """Query name to DuckDB SQL text.
+
+    ``{loaded_model}`` in a statement stands for the shared CTEs of
+    ``_loaded_model.sql`` (the loaded code lists and parent tables).
+    """
+    prelude = (_HERE / "_loaded_model.sql").read_text(encoding="utf-8").strip()
+    return {p.stem: p.read_text(encoding="utf-8").replace("{loaded_model}", prelude)
+            for p in sorted(_HERE.glob("[a-z]*.sql"))}
