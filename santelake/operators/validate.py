@@ -9,8 +9,7 @@ the session's threshold.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,12 +19,68 @@ from pyspark.sql.window import Window
 REASON = "_reason"
 
 
-@dataclass
 class Loaded:
-    """The rows a loader keeps and the rows it rejects, with reasons."""
+    """The rows a loader keeps and the rows it rejects, with reasons.
 
-    rows: DataFrame
-    rejected: DataFrame
+    A loader either gives both frames directly, or gives its ``checked``
+    frame (every input row with ``_reason``, NULL when no check failed) plus
+    the business key on which the first row wins.  The second form lets a
+    bulk load write the checked rows once and derive the table and its
+    quarantine from that copy, instead of computing the checks twice.
+    """
+
+    def __init__(self, rows: DataFrame | None = None, rejected: DataFrame | None = None, *,
+                 checked: DataFrame | None = None, keys: Sequence[str] = (),
+                 where: Column | None = None, columns: Sequence[str] | None = None,
+                 finish: Callable[[DataFrame], DataFrame] | None = None):
+        self._rows, self._rejected = rows, rejected
+        self.checked, self.keys, self.where = checked, tuple(keys), where
+        self.columns = tuple(columns) if columns else None
+        self.finish = finish
+
+    def _kept_and_dropped(self) -> tuple[DataFrame, DataFrame | None]:
+        good = self.checked.filter(F.col(REASON).isNull()).drop(REASON)
+        kept, dropped = (keep_first(good, self.keys, where=self.where) if self.keys
+                         else (good, None))
+        if self.finish is not None:
+            kept = self.finish(kept)
+        return kept.select(*(self.columns or kept.columns)), dropped
+
+    @property
+    def rows(self) -> DataFrame:
+        if self._rows is not None:
+            return self._rows
+        return self._kept_and_dropped()[0]
+
+    @property
+    def rejected(self) -> DataFrame:
+        if self._rejected is not None:
+            return self._rejected
+        bad = self.checked.filter(F.col(REASON).isNotNull())
+        _, dropped = self._kept_and_dropped()
+        return bad if dropped is None else bad.unionByName(dropped.select(*bad.columns))
+
+    def staged(self, write: Callable[[DataFrame], DataFrame]) -> "Loaded":
+        """The same loader over a written copy of its checked rows."""
+        if self.checked is None:
+            return self
+        return Loaded(checked=write(self.checked), keys=self.keys, where=self.where,
+                      columns=self.columns, finish=self.finish)
+
+    def rejected_beside(self, kept: DataFrame, unique: str = "id") -> DataFrame:
+        """Rejected rows given the written kept rows.
+
+        Rows that passed every check but are not among the kept rows lost
+        to an earlier row on the key; they are found by an anti join on the
+        row id, which no hot key can skew.
+        """
+        if self.checked is None or not self.keys:
+            return self.rejected
+        bad = self.checked.filter(F.col(REASON).isNotNull())
+        good = self.checked.filter(F.col(REASON).isNull())
+        lost = (good.join(kept.select(unique), unique, "left_anti")
+                .withColumn(REASON, F.lit("duplicate:" + ",".join(self.keys))))
+        return bad.unionByName(lost.select(*bad.columns))
 
 
 def all_of(conditions: Sequence[Column]) -> Column:

@@ -36,17 +36,26 @@ def _load(spark: SparkSession, db, store: TableStore, batch_id: str) -> None:
     rejected: list[DataFrame] = []
 
     def put(name: str, df: DataFrame) -> DataFrame:
-        paths[name] = store.write(name, df, batch_id)
-        return spark.read.parquet(paths[name])
+        paths[name], written = store.write_read(name, df, batch_id)
+        return written
+
+    def stage(name: str, df: DataFrame) -> DataFrame:
+        return store.write_read(name, df, batch_id)[1]
 
     def keep(loaded: Loaded, table: str, columns, id_column: str | None = "id") -> DataFrame:
         rejected.append(quarantine(loaded.rejected, table, columns, id_column))
         return loaded.rows
 
+    def load(name: str, loaded: Loaded, columns) -> DataFrame:
+        """Write the checked rows once, then the table and its rejects from that copy."""
+        staged = loaded.staged(lambda df: stage(f"_checked_{name}", df))
+        table = put(name, staged.rows)
+        rejected.append(quarantine(staged.rejected_beside(table), name, columns))
+        return table
+
     codes_loaded = L.load_code_lists(db["nomenclature"])
-    staged_codes = store.write("_code_lists", keep(codes_loaded, "nomenclature",
-                                                   db["nomenclature"].columns, None), batch_id)
-    codes = spark.read.parquet(staged_codes)
+    codes = stage("_code_lists", keep(codes_loaded, "nomenclature",
+                                      db["nomenclature"].columns, None))
     for liste in CODE_LISTS:
         put(liste, codes.filter(F.col("liste") == liste).select("code", "libelle"))
     put(VALUE_SET, codes.filter(F.col("liste") == VALUE_SET).select("code"))
@@ -55,50 +64,46 @@ def _load(spark: SparkSession, db, store: TableStore, batch_id: str) -> None:
     entities = put("entite_juridique",
                    keep(L.load_legal_entities(etab, codes), "entite_juridique",
                         ("id", "siret", "raison_sociale", "type_code")))
-    facilities = put("structure", keep(L.load_facilities(etab, codes, entities), "structure",
-                                       L.FACILITY_COLUMNS))
+    facilities = load("structure", L.load_facilities(etab, codes, entities), L.FACILITY_COLUMNS)
     pro_cols = db["professionnel"].columns
-    practitioners = put("professionnel", keep(L.load_practitioners(db["professionnel"], codes),
-                                              "professionnel", pro_cols))
-    patients = put("patient", keep(L.load_patients(db["patient"]), "patient",
-                                   db["patient"].columns))
-    conditions = put("pathologie", keep(L.load_conditions(db["pathologie"]), "pathologie",
-                                        db["pathologie"].columns))
-    put("situation_exercice",
-        keep(L.load_practice_periods(db["situation_exercice"], codes, practitioners, facilities),
-             "situation_exercice", db["situation_exercice"].columns))
-    put("cercle_de_soin",
-        keep(L.load_care_teams(db["cercle_de_soin"], codes, patients, practitioners,
-                               conditions), "cercle_de_soin", db["cercle_de_soin"].columns))
-    appointments = put("rendez_vous",
-                       keep(L.load_appointments(db["rendez_vous"], codes, facilities),
-                            "rendez_vous", L.RDV_COLUMNS))
+    practitioners = load("professionnel", L.load_practitioners(db["professionnel"], codes),
+                         pro_cols)
+    patients = load("patient", L.load_patients(db["patient"]), db["patient"].columns)
+    conditions = load("pathologie", L.load_conditions(db["pathologie"]),
+                      db["pathologie"].columns)
+    load("situation_exercice",
+         L.load_practice_periods(db["situation_exercice"], codes, practitioners, facilities),
+         db["situation_exercice"].columns)
+    load("cercle_de_soin",
+         L.load_care_teams(db["cercle_de_soin"], codes, patients, practitioners, conditions),
+         db["cercle_de_soin"].columns)
+    appointments = load("rendez_vous", L.load_appointments(db["rendez_vous"], codes, facilities),
+                        L.RDV_COLUMNS)
     participants = L.load_appointment_participants(db["rendez_vous"], appointments, patients,
                                                    practitioners)
-    staged_parts = spark.read.parquet(store.write(
-        "_participants", keep(participants, "rdv_participant",
-                              ("rdv_id", "kind", "participant_id"), "rdv_id"), batch_id))
+    staged_parts = stage("_participants", keep(participants, "rdv_participant",
+                                               ("rdv_id", "kind", "participant_id"), "rdv_id"))
     put("rdv_patient", staged_parts.filter(F.col("kind") == "patient").select(
         "rdv_id", F.col("participant_id").alias("patient_id")))
     put("rdv_professionnel", staged_parts.filter(F.col("kind") == "professionnel").select(
         "rdv_id", F.col("participant_id").alias("professionnel_id")))
-    put("document", keep(L.load_documents(db["document_sante"], codes, patients, practitioners,
-                                          facilities), "document", db["document_sante"].columns))
+    load("document", L.load_documents(db["document_sante"], codes, patients, practitioners,
+                                      facilities), db["document_sante"].columns)
 
     feed = db["msg_message"]
-    loaded_messages = L.load_messages(feed, practitioners, patients)
-    staged_messages = spark.read.parquet(store.write(
-        "_messages", keep(loaded_messages, "message", feed.columns), batch_id))
+    loaded_messages = L.load_messages(feed, practitioners, patients).staged(
+        lambda df: stage("_checked_message", df))
+    staged_messages = stage("_messages", loaded_messages.rows)
+    rejected.append(quarantine(loaded_messages.rejected, "message", feed.columns))
     put("msg_thread", L.load_threads(feed, staged_messages).rows)
     messages = put("message", staged_messages)
     put("message_destinataire",
         keep(L.load_recipients(feed, messages, practitioners, patients),
              "message_destinataire", L.RECIPIENT_COLUMNS))
-    put("analyse_resultat",
-        keep(L.load_lab_results(db["analyse_resultat"], codes, patients, practitioners,
-                                facilities), "analyse_resultat", db["analyse_resultat"].columns))
-    put("alerte", keep(L.load_alerts(db["alerte"], practitioners, facilities), "alerte",
-                       db["alerte"].columns))
+    load("analyse_resultat",
+         L.load_lab_results(db["analyse_resultat"], codes, patients, practitioners, facilities),
+         db["analyse_resultat"].columns)
+    load("alerte", L.load_alerts(db["alerte"], practitioners, facilities), db["alerte"].columns)
 
     all_rejected = rejected[0]
     for frame in rejected[1:]:

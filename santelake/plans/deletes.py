@@ -66,8 +66,8 @@ def delete_cascade(db: Mapping[str, DataFrame], table: str, cohort: DataFrame,
     Returns the report read back from the store.
     """
     frames = model_frames(db)
-    affected_path = store.write("_delete_affected", propagate(frames, table, cohort), batch_id)
-    affected = store.spark.read.parquet(affected_path)
+    _, affected = store.write_read("_delete_affected", propagate(frames, table, cohort),
+                                   batch_id)
     paths = {name: store.write(name, df, batch_id)
              for name, df in apply_deletes(frames, affected).items()}
     paths["_delete_report"] = store.write("_delete_report", report(affected), batch_id)

@@ -1,10 +1,10 @@
 """Loaders: raw extracts to validated, deduplicated model tables.
 
 Every loader takes the extract and the already loaded parents it checks
-against, and returns ``Loaded(rows, rejected)``.  Checks run in one pass
-(``mark_failures``); references are left joins onto parent keys; business
-keys keep their first row by id (``keep_first``).  Rejected rows carry the
-first rule they broke and go to quarantine.
+against, and returns a ``Loaded``: usually its checked rows (every row with
+the first rule it broke, in one pass of ``mark_failures``) and the business
+key on which the first row by id wins (``keep_first``).  References are left
+joins onto parent keys.  Rejected rows carry their reason to quarantine.
 """
 
 from __future__ import annotations
@@ -44,17 +44,20 @@ def _flag_checks(refs: list[tuple[str, DataFrame, str]]) -> list:
 
 
 def _checked(df: DataFrame, required: tuple[str, ...], refs: list, extra: list = ()
-             ) -> tuple[DataFrame, DataFrame]:
-    """Rows passing the not-null, extra and reference checks, and the others.
+             ) -> DataFrame:
+    """The rows with ``_reason``: the first failing not-null, extra or reference check.
 
-    The reference columns are checked only once the row has passed the
-    cheaper column checks; flags are dropped from both outputs.
+    Reference flags are dropped.
     """
     columns = df.columns
     flagged = _with_flags(df, refs)
     checks = not_null(*required) + list(extra) + _flag_checks(refs)
-    good, bad = split_checked(flagged, checks)
-    return good.select(*columns), bad.select(*columns, REASON)
+    return mark_failures(flagged, checks).select(*columns, REASON)
+
+
+def _split(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (marked.filter(F.col(REASON).isNull()).drop(REASON),
+            marked.filter(F.col(REASON).isNotNull()))
 
 
 def _union_rejected(*frames: DataFrame) -> DataFrame:
@@ -98,7 +101,8 @@ def load_legal_entities(etablissement: DataFrame, codes: DataFrame) -> Loaded:
     """
     owned = etablissement.filter(F.col("entite_juridique_id").isNotNull())
     refs = [("ej_type_code", code_keys(codes, "tre_type_entite_juridique"), "code_ej_type")]
-    good, bad = _checked(owned, ("ej_siret", "ej_raison_sociale", "ej_type_code"), refs)
+    good, bad = _split(_checked(owned, ("ej_siret", "ej_raison_sociale", "ej_type_code"),
+                                refs))
     first = (good.groupBy("entite_juridique_id")
              .agg(F.min(F.struct("id", "ej_siret", "ej_raison_sociale", "ej_type_code"))
                   .alias("f"))
@@ -123,31 +127,26 @@ def load_facilities(etablissement: DataFrame, codes: DataFrame,
     refs = [("type_identifiant_code", code_keys(codes, "tre_type_identifiant_structure"),
              "code_id_type"),
             ("entite_juridique_id", entities.select("id"), "fk_entity")]
-    good, bad = _checked(base, ("id", "nom", "type_identifiant_code", "identifiant"), refs)
-    rows, dropped = keep_first(good, ["type_identifiant_code", "identifiant"])
-    return Loaded(rows, _union_rejected(bad, dropped))
+    checked = _checked(base, ("id", "nom", "type_identifiant_code", "identifiant"), refs)
+    return Loaded(checked=checked, keys=("type_identifiant_code", "identifiant"))
 
 
 def load_practitioners(professionnel: DataFrame, codes: DataFrame) -> Loaded:
     """Practitioners with known profession and diploma codes; first row per RPPS wins."""
     refs = [("profession_code", code_keys(codes, "tre_profession"), "code_profession"),
             ("diplome_code", code_keys(codes, "tre_diplome"), "code_diplome")]
-    good, bad = _checked(professionnel, tuple(professionnel.columns), refs)
-    rows, dropped = keep_first(good, ["rpps"])
-    return Loaded(rows, _union_rejected(bad, dropped))
+    checked = _checked(professionnel, tuple(professionnel.columns), refs)
+    return Loaded(checked=checked, keys=("rpps",))
 
 
 def load_patients(patient: DataFrame) -> Loaded:
     """Patients; the first row per INS wins, rows without INS always load."""
-    good, bad = _checked(patient, ("id", "nom", "prenom"), [])
-    rows, dropped = keep_first(good, ["ins"])
-    return Loaded(rows, _union_rejected(bad, dropped))
+    return Loaded(checked=_checked(patient, ("id", "nom", "prenom"), []), keys=("ins",))
 
 
 def load_conditions(pathologie: DataFrame) -> Loaded:
     """Conditions with an id, a code and a label; codes may repeat."""
-    good, bad = _checked(pathologie, ("id", "code", "libelle"), [])
-    return Loaded(good, bad)
+    return Loaded(checked=_checked(pathologie, ("id", "code", "libelle"), []))
 
 
 # ---------------------------------------------------------------------------
@@ -165,10 +164,8 @@ def load_practice_periods(situation: DataFrame, codes: DataFrame, practitioners:
             ("professionnel_id", practitioners.select("id"), "fk_pro"),
             ("structure_id", facilities.select("id"), "fk_fac")]
     required = ("id", "professionnel_id", "structure_id", "mode_exercice_code", "date_debut")
-    good, bad = _checked(situation, required, refs, [_period_ok()])
-    rows, dropped = keep_first(good, ["professionnel_id", "structure_id"],
-                               where=F.col("date_fin").isNull())
-    return Loaded(rows, _union_rejected(bad, dropped))
+    return Loaded(checked=_checked(situation, required, refs, [_period_ok()]),
+                  keys=("professionnel_id", "structure_id"), where=F.col("date_fin").isNull())
 
 
 def load_care_teams(cercle: DataFrame, codes: DataFrame, patients: DataFrame,
@@ -179,10 +176,9 @@ def load_care_teams(cercle: DataFrame, codes: DataFrame, patients: DataFrame,
             ("professionnel_id", practitioners.select("id"), "fk_pro"),
             ("pathologie_id", conditions.select("id"), "fk_condition")]
     required = ("id", "patient_id", "professionnel_id", "role_code", "date_debut")
-    good, bad = _checked(cercle, required, refs, [_period_ok()])
-    rows, dropped = keep_first(
-        good, ["patient_id", "professionnel_id", "pathologie_id", "role_code", "date_debut"])
-    return Loaded(rows, _union_rejected(bad, dropped))
+    return Loaded(checked=_checked(cercle, required, refs, [_period_ok()]),
+                  keys=("patient_id", "professionnel_id", "pathologie_id", "role_code",
+                        "date_debut"))
 
 
 # ---------------------------------------------------------------------------
@@ -197,8 +193,7 @@ def load_appointments(rendez_vous: DataFrame, codes: DataFrame,
             ("structure_id", facilities.select("id"), "fk_fac")]
     slot = ("time_slot", F.col("date_heure_fin") > F.col("date_heure_debut"))
     required = ("id", "type_rdv_code", "date_heure_debut", "date_heure_fin")
-    good, bad = _checked(base, required, refs, [slot])
-    return Loaded(good, bad)
+    return Loaded(checked=_checked(base, required, refs, [slot]))
 
 
 def _participants(rendez_vous: DataFrame, appointments: DataFrame, column: str, kind: str,
@@ -208,7 +203,7 @@ def _participants(rendez_vous: DataFrame, appointments: DataFrame, column: str,
                 .select(F.col("id").alias("rdv_id"),
                         F.explode(F.array_distinct(column)).alias("participant_id")))
     refs = [("participant_id", parents.select("id"), "fk_participant")]
-    good, bad = _checked(elements, ("participant_id",), refs)
+    good, bad = _split(_checked(elements, ("participant_id",), refs))
     return (good.select("rdv_id", F.lit(kind).alias("kind"), "participant_id"),
             bad.select("rdv_id", F.lit(kind).alias("kind"), "participant_id", REASON))
 
@@ -231,8 +226,7 @@ def load_documents(document: DataFrame, codes: DataFrame, patients: DataFrame,
             ("auteur_prof_id", practitioners.select("id"), "fk_pro"),
             ("auteur_struct_id", facilities.select("id"), "fk_fac")]
     required = ("id", "type_document_code", "uri", "created_at")
-    good, bad = _checked(document, required, refs)
-    return Loaded(good, bad)
+    return Loaded(checked=_checked(document, required, refs))
 
 
 # ---------------------------------------------------------------------------
@@ -244,23 +238,15 @@ def _without_null_ids(df: DataFrame) -> tuple[DataFrame, DataFrame]:
             df.filter(F.col("id").isNull()).withColumn(REASON, F.lit("not_null:id")))
 
 
-def checked_feed(feed: DataFrame, practitioners: DataFrame, patients: DataFrame
-                 ) -> tuple[DataFrame, DataFrame]:
-    """Message-feed rows that load as messages (one per id), and the rejected ones."""
+def load_messages(feed: DataFrame, practitioners: DataFrame, patients: DataFrame) -> Loaded:
+    """Messages, once per message id, with a valid sender role and known sender ids."""
     with_id, no_id = _without_null_ids(feed)
-    once = one_per_id(with_id)
     refs = [("sender_pro_id", practitioners.select("id"), "fk_pro"),
             ("sender_patient_id", patients.select("id"), "fk_patient")]
     role = ("enum:sender_role", F.col("sender_role").isin(*SENDER_ROLES))
-    good, bad = _checked(once, ("thread_id", "sender_role", "contenu", "created_at"), refs,
-                         [role])
-    return good, _union_rejected(no_id, bad)
-
-
-def load_messages(feed: DataFrame, practitioners: DataFrame, patients: DataFrame) -> Loaded:
-    """Messages, once per message id, with a valid sender role and known sender ids."""
-    good, bad = checked_feed(feed, practitioners, patients)
-    return Loaded(good.select(*MESSAGE_COLUMNS), bad)
+    checked = _checked(one_per_id(with_id), ("thread_id", "sender_role", "contenu",
+                                             "created_at"), refs, [role])
+    return Loaded(checked=checked.unionByName(no_id), columns=MESSAGE_COLUMNS)
 
 
 def loaded_feed(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -298,8 +284,8 @@ def load_recipients(feed: DataFrame, messages: DataFrame, practitioners: DataFra
                   & F.col("pro_id").isNull())
     refs = [("pro_id", practitioners.select("id"), "fk_pro"),
             ("patient_id", patients.select("id"), "fk_patient")]
-    good, bad = _checked(elements, ("id", "role"), refs,
-                         [("one_target", pro_target | pat_target)])
+    good, bad = _split(_checked(elements, ("id", "role"), refs,
+                                [("one_target", pro_target | pat_target)]))
     targeted = good.withColumn("_target", F.coalesce("pro_id", "patient_id"))
     firsts, dropped = keep_first(targeted, ["message_id", "role", "_target"])
     rows = (firsts.groupBy("id")
@@ -321,9 +307,9 @@ def load_lab_results(results: DataFrame, codes: DataFrame, patients: DataFrame,
             ("patient_id", patients.select("id"), "fk_patient"),
             ("prescripteur_id", practitioners.select("id"), "fk_pro"),
             ("laboratoire_id", facilities.select("id"), "fk_lab")]
-    good, bad = _checked(one_per_id(with_id),
-                         ("patient_id", "type_analyse_code", "date_resultat"), refs)
-    return Loaded(good, _union_rejected(no_id, bad))
+    checked = _checked(one_per_id(with_id),
+                       ("patient_id", "type_analyse_code", "date_resultat"), refs)
+    return Loaded(checked=checked.unionByName(no_id))
 
 
 def load_alerts(alerte: DataFrame, practitioners: DataFrame, facilities: DataFrame) -> Loaded:
@@ -333,18 +319,16 @@ def load_alerts(alerte: DataFrame, practitioners: DataFrame, facilities: DataFra
     read flag becomes false.
     """
     columns = alerte.columns
-    checked = alerte.withColumn("_payload", check_payload(F.col("payload_json")))
+    inspected = alerte.withColumn("_payload", check_payload(F.col("payload_json")))
     refs = [("cible_pro_id", practitioners.select("id"), "fk_pro"),
             ("cible_struct_id", facilities.select("id"), "fk_fac")]
-    flagged = _with_flags(checked, refs)
-    checks = (not_null("id", "created_at", "type_code", "payload_json")
-              + [("enum:type_code", F.col("type_code").isin(*ALERT_TYPES)),
-                 ("invalid_json", F.coalesce(F.col("_payload.status"), F.lit("")) != INVALID)]
-              + _flag_checks(refs))
-    marked = mark_failures(flagged, checks)
-    rows = (marked.filter(F.col(REASON).isNull())
-            .withColumn("payload_json", F.col("_payload.normalized"))
-            .withColumn("lu", F.coalesce(F.col("lu"), F.lit(False)))
-            .select(*columns))
-    bad = marked.filter(F.col(REASON).isNotNull()).select(*columns, REASON)
-    return Loaded(rows, bad)
+    checks = [("enum:type_code", F.col("type_code").isin(*ALERT_TYPES)),
+              ("invalid_json", F.coalesce(F.col("_payload.status"), F.lit("")) != INVALID)]
+    checked = _checked(inspected, ("id", "created_at", "type_code", "payload_json"), refs,
+                       checks)
+
+    def finish(kept: DataFrame) -> DataFrame:
+        return (kept.withColumn("payload_json", F.col("_payload.normalized"))
+                .withColumn("lu", F.coalesce(F.col("lu"), F.lit(False))))
+
+    return Loaded(checked=checked, columns=columns, finish=finish)

@@ -42,11 +42,29 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def write_read(self, name: str, df: DataFrame, batch_id: str = "adhoc"
+                   ) -> tuple[str, DataFrame]:
+        """Write ``df`` to a new version folder and read it back with its known schema."""
+        path = self.write(name, df, batch_id)
+        return path, self.spark.read.schema(df.schema).parquet(path)
+
     def commit(self, batch_id: str, paths: dict[str, str]) -> DataFrame:
         """Record the written versions of a batch; this entry marks it complete."""
         now = datetime.now(timezone.utc)
-        rows = [(batch_id, name, path, self.spark.read.parquet(path).count(), now)
-                for name, path in paths.items()]
+        counts: dict[str, int] = {}
+        if paths:
+            # One scan of every written file, reading footers only, counts all tables.
+            files = (self.spark.read.schema(T.StructType([])).parquet(*paths.values())
+                     .select(F.col("_metadata.file_path").alias("file"))
+                     .groupBy("file").count().collect())
+            prefixes = {name: path.rstrip("/") + "/" for name, path in paths.items()}
+            counts = {name: 0 for name in paths}
+            for row in files:
+                for name, prefix in prefixes.items():
+                    if prefix in row["file"]:
+                        counts[name] += row["count"]
+                        break
+        rows = [(batch_id, name, path, counts[name], now) for name, path in paths.items()]
         entry = self.spark.createDataFrame(rows, LEDGER_SCHEMA)
         ledger_path = f"{self.root}/_ledger/{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         entry.coalesce(1).write.mode("errorifexists").parquet(ledger_path)
