@@ -488,3 +488,10 @@ def stream_unread_alerts(spark: SparkSession, root: str) -> DataFrame:
 def stream_lab_results_per_lab_day(spark: SparkSession, root: str) -> DataFrame:
     return ST.stream_lab_results_per_lab_day(spark, root,
                                              fresh_work_dir(spark, "stream_lab_results"))
+
+
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """A bulk load into a new store, then its rejected rows by table and reason."""
+    store_root = fresh_work_dir(spark, "bulk_load")
+    BL.bulk_load_model(spark, root, store_root)
+    return BL.quarantine_summary(spark, store_root)

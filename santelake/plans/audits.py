@@ -21,6 +21,11 @@ from santelake.operators import integrity as I
 AUDITED = tuple(t for t in EXTRACT_SCHEMAS if t != "nomenclature")
 
 
+def _once(violations: DataFrame, dedupe: bool) -> DataFrame:
+    """One row per distinct violation, unless a caller deduplicates a larger union."""
+    return violations.distinct() if dedupe else violations
+
+
 def recipient_elements(feed: DataFrame) -> DataFrame:
     """One row per recipient element of the message feed, with its message id."""
     return (feed.select(F.col("id").alias("message_id"),
@@ -30,7 +35,7 @@ def recipient_elements(feed: DataFrame) -> DataFrame:
                     F.col("e.patient_id").alias("patient_id"), F.col("e.lu").alias("lu")))
 
 
-def audit_not_null(db: Mapping[str, DataFrame]) -> DataFrame:
+def audit_not_null(db: Mapping[str, DataFrame], dedupe: bool = True) -> DataFrame:
     frames = []
     for table in AUDITED:
         required = [f.name for f in EXTRACT_SCHEMAS[table].fields
@@ -38,26 +43,26 @@ def audit_not_null(db: Mapping[str, DataFrame]) -> DataFrame:
         frames.append(I.check_not_null(db[table], table, required))
     frames.append(I.check_not_null(recipient_elements(db["msg_message"]), RECIPIENTS,
                                    RECIPIENT_REQUIRED))
-    return I.union_all(frames).distinct()
+    return _once(I.union_all(frames), dedupe)
 
 
-def audit_primary_keys(db: Mapping[str, DataFrame]) -> DataFrame:
+def audit_primary_keys(db: Mapping[str, DataFrame], dedupe: bool = True) -> DataFrame:
     frames = [I.check_duplicate_ids(db[t], t) for t in AUDITED]
     frames.append(I.check_duplicate_ids(recipient_elements(db["msg_message"]), RECIPIENTS))
     frames.append(I.repeated_in_list(db["rendez_vous"], "rendez_vous", "patient_ids"))
     frames.append(I.repeated_in_list(db["rendez_vous"], "rendez_vous", "professionnel_ids"))
-    return I.union_all(frames).distinct()
+    return _once(I.union_all(frames), dedupe)
 
 
-def audit_unique_keys(db: Mapping[str, DataFrame]) -> DataFrame:
+def audit_unique_keys(db: Mapping[str, DataFrame], dedupe: bool = True) -> DataFrame:
     frames = [I.check_unique(db[t], t, keys) for t, keys in UNIQUE_KEYS]
     # A SIRET identifies one legal entity: it collides when carried by two entity ids.
     frames.append(I.check_unique(db["etablissement"], "etablissement", ["ej_siret"],
                                  member="entite_juridique_id"))
-    return I.union_all(frames).distinct()
+    return _once(I.union_all(frames), dedupe)
 
 
-def audit_partial_unique(db: Mapping[str, DataFrame]) -> DataFrame:
+def audit_partial_unique(db: Mapping[str, DataFrame], dedupe: bool = True) -> DataFrame:
     periods = I.check_unique(db["situation_exercice"], "situation_exercice",
                              ["professionnel_id", "structure_id"], rule="unique_open_period",
                              where=F.col("date_fin").isNull())
@@ -66,7 +71,7 @@ def audit_partial_unique(db: Mapping[str, DataFrame]) -> DataFrame:
                             rule="unique_recipient")
     by_patient = I.check_unique(elements, RECIPIENTS, ["message_id", "patient_id"],
                                 rule="unique_recipient")
-    return I.union_all([periods, by_pro, by_patient]).distinct()
+    return _once(I.union_all([periods, by_pro, by_patient]), dedupe)
 
 
 def _reference_frames(db: Mapping[str, DataFrame], parent: str) -> DataFrame:
@@ -93,7 +98,7 @@ def _reference_frames(db: Mapping[str, DataFrame], parent: str) -> DataFrame:
     return I.union_all(frames)
 
 
-def audit_foreign_keys(db: Mapping[str, DataFrame]) -> DataFrame:
+def audit_foreign_keys(db: Mapping[str, DataFrame], dedupe: bool = True) -> DataFrame:
     frames = []
     codes = db["nomenclature"]
     for table, column, liste in CODE_REFS:
@@ -104,43 +109,43 @@ def audit_foreign_keys(db: Mapping[str, DataFrame]) -> DataFrame:
         frames.append(I.check_references(refs, known))
     for parent in sorted({r.parent for r in ID_REFS}):
         frames.append(I.check_references(_reference_frames(db, parent), db[parent]))
-    return I.union_all(frames).distinct()
+    return _once(I.union_all(frames), dedupe)
 
 
-def audit_periods(db: Mapping[str, DataFrame]) -> DataFrame:
-    return I.union_all([I.check_period(db["situation_exercice"], "situation_exercice"),
-                        I.check_period(db["cercle_de_soin"], "cercle_de_soin")]).distinct()
+def audit_periods(db: Mapping[str, DataFrame], dedupe: bool = True) -> DataFrame:
+    return _once(I.union_all([I.check_period(db["situation_exercice"], "situation_exercice"),
+                        I.check_period(db["cercle_de_soin"], "cercle_de_soin")]), dedupe)
 
 
-def audit_time_slots(db: Mapping[str, DataFrame]) -> DataFrame:
-    return I.check_time_slot(db["rendez_vous"], "rendez_vous", "date_heure_debut",
-                             "date_heure_fin").distinct()
+def audit_time_slots(db: Mapping[str, DataFrame], dedupe: bool = True) -> DataFrame:
+    return _once(I.check_time_slot(db["rendez_vous"], "rendez_vous", "date_heure_debut",
+                             "date_heure_fin"), dedupe)
 
 
-def audit_enums(db: Mapping[str, DataFrame]) -> DataFrame:
-    return I.union_all([
+def audit_enums(db: Mapping[str, DataFrame], dedupe: bool = True) -> DataFrame:
+    return _once(I.union_all([
         I.check_enum(db["msg_message"], "msg_message", "sender_role", SENDER_ROLES),
         I.check_enum(recipient_elements(db["msg_message"]), RECIPIENTS, "role",
                      RECIPIENT_ROLES),
         I.check_enum(db["alerte"], "alerte", "type_code", ALERT_TYPES),
-    ]).distinct()
+    ]), dedupe)
 
 
-def audit_one_target(db: Mapping[str, DataFrame]) -> DataFrame:
+def audit_one_target(db: Mapping[str, DataFrame], dedupe: bool = True) -> DataFrame:
     elements = recipient_elements(db["msg_message"]).filter(F.col("role").isNotNull())
     pro = ((F.col("role") == "professionnel") & F.col("pro_id").isNotNull()
            & F.col("patient_id").isNull())
     pat = ((F.col("role") == "patient") & F.col("patient_id").isNotNull()
            & F.col("pro_id").isNull())
-    return I.check_rule(elements, RECIPIENTS, "one_target", "role,pro_id,patient_id",
-                        pro | pat).distinct()
+    return _once(I.check_rule(elements, RECIPIENTS, "one_target", "role,pro_id,patient_id",
+                        pro | pat), dedupe)
 
 
-def validate_alert_payloads(db: Mapping[str, DataFrame]) -> DataFrame:
+def validate_alert_payloads(db: Mapping[str, DataFrame], dedupe: bool = True) -> DataFrame:
     checked = (db["alerte"].filter(F.col("payload_json").isNotNull())
                .select("id", check_payload(F.col("payload_json")).alias("p"))
                .filter(F.col("p.status").isin(INVALID, REPEATED)))
-    return I.violations(checked, "alerte", F.col("p.status"), "payload_json").distinct()
+    return _once(I.violations(checked, "alerte", F.col("p.status"), "payload_json"), dedupe)
 
 
 AUDITS = (audit_not_null, audit_primary_keys, audit_unique_keys, audit_partial_unique,
@@ -149,5 +154,8 @@ AUDITS = (audit_not_null, audit_primary_keys, audit_unique_keys, audit_partial_u
 
 
 def integrity_audit(db: Mapping[str, DataFrame]) -> DataFrame:
-    """All audits in one violations table, one row per distinct quadruple."""
-    return I.union_all([audit(db) for audit in AUDITS]).distinct()
+    """All audits in one violations table, one row per distinct quadruple.
+
+    The audits' rows are deduplicated once, together, not audit by audit.
+    """
+    return I.union_all([audit(db, dedupe=False) for audit in AUDITS]).distinct()

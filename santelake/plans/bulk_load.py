@@ -112,3 +112,16 @@ def _load(spark: SparkSession, db, store: TableStore, batch_id: str) -> None:
                                        batch_id)
     store.commit(batch_id, paths)
 
+
+
+def quarantine_summary(spark: SparkSession, store_root: str, batch_id: str = "initial"
+                       ) -> DataFrame:
+    """Rejected rows of a committed bulk load, counted by model table and reason.
+
+    Reasons are the first rule a row broke, such as ``not_null:nom``,
+    ``foreign_key:patient_id`` or ``duplicate:rpps``.
+    """
+    store = TableStore(spark, store_root)
+    path = store.batch(batch_id).filter(F.col("table_name") == "_quarantine").first()["path"]
+    return (spark.read.parquet(path).groupBy("table_name", "reason")
+            .agg(F.count(F.lit(1)).alias("n_rows")))

@@ -95,3 +95,4 @@ class ModelChain:
     @cached_property
     def alerts(self) -> Loaded:
         return L.load_alerts(self.db["alerte"], self.practitioners.rows, self.facilities.rows)
+

@@ -44,6 +44,11 @@ def test_bulk_load_equals_each_loader_and_is_idempotent(spark, small, scratch):
     assert again == counts and store.current_paths() == first_paths
     quarantine = store.read("_quarantine")
     assert quarantine.filter(F.col("reason").isNull()).count() == 0
+    db = read_extracts(spark, small)
+    for table, extract in (("patient", "patient"), ("professionnel", "professionnel"),
+                           ("document", "document_sante"), ("alerte", "alerte")):
+        rejected = quarantine.filter(F.col("table_name") == table).count()
+        assert rejected == db[extract].count() - counts[table], table
 
 
 def test_bulk_load_reruns_after_a_stop_without_duplicates(spark, small, scratch):
