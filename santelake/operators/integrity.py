@@ -90,16 +90,21 @@ def check_unique(df: DataFrame, table: str, keys: Sequence[str], rule: str = "un
     return violations(hits, table, rule, ",".join(keys), row_id)
 
 
-def check_references(refs: DataFrame, parent_keys: DataFrame, key: str = "id") -> DataFrame:
+def check_references(refs: DataFrame, parent_keys: DataFrame, key: str = "id",
+                     parent: str | None = None) -> DataFrame:
     """References with no parent.
 
     ``refs`` holds (table_name, column_name, row_id, ref) for every
-    reference to one parent; a NULL ref is never an orphan.  All references
-    to one parent are checked in a single anti join.
+    reference; a NULL ref is never an orphan.  With ``parent`` set, both
+    frames carry that column naming the referenced table, so references to
+    several parents are checked in a single anti join.
     """
-    keys = parent_keys.select(F.col(key).alias("_parent_key"))
-    orphans = refs.filter(F.col("ref").isNotNull()).join(
-        keys, F.col("ref") == F.col("_parent_key"), "left_anti")
+    keys = parent_keys.select(F.col(key).alias("_parent_key"),
+                              *([F.col(parent).alias("_parent")] if parent else []))
+    condition = F.col("ref") == F.col("_parent_key")
+    if parent:
+        condition = condition & (F.col(parent) == F.col("_parent"))
+    orphans = refs.filter(F.col("ref").isNotNull()).join(keys, condition, "left_anti")
     return orphans.select(F.col("table_name"), F.lit("foreign_key").alias("rule"),
                           "column_name", F.col("row_id").cast("long"))
 
@@ -125,3 +130,44 @@ def check_enum(df: DataFrame, table: str, column: str, allowed: Sequence[str],
                row_id: str = "id") -> DataFrame:
     """Non-NULL values outside the allowed set, compared as exact text."""
     return check_rule(df, table, "enum", column, F.col(column).isin(*allowed), row_id)
+
+
+def check_unique_all(specs: Sequence[dict]) -> DataFrame:
+    """Several uniqueness rules answered by one aggregation and one semi join.
+
+    Each spec has ``df``, ``table``, ``keys`` and optionally ``rule``,
+    ``row_id``, ``member`` and ``where`` (as for ``check_unique``).  Every
+    rule's key becomes the JSON text of its key struct (equal keys give equal
+    text), so all rules share one shuffle however many tables they cover.
+    """
+    frames = []
+    for spec in specs:
+        keys = list(spec["keys"])
+        row_id = spec.get("row_id", "id")
+        member = spec.get("member") or row_id
+        rows = spec["df"] if spec.get("where") is None else spec["df"].filter(spec["where"])
+        complete = rows.filter(all_of([F.col(k).isNotNull() for k in keys])
+                               & F.col(member).isNotNull())
+        frames.append(complete.select(
+            F.lit(spec["table"]).alias("table_name"), F.lit(spec.get("rule", "unique")).alias("rule"),
+            F.lit(",".join(keys)).alias("column_name"),
+            F.to_json(F.struct(*keys)).alias("_key"),
+            F.col(member).cast("long").alias("_member"), F.col(row_id).cast("long").alias("row_id")))
+    keyed = union_all(frames)
+    group = ["table_name", "rule", "column_name", "_key"]
+    colliding = (keyed.groupBy(*group)
+                 .agg(F.min("_member").alias("_lo"), F.max("_member").alias("_hi"))
+                 .filter(F.col("_lo") < F.col("_hi")).select(*group))
+    return keyed.join(colliding, on=group, how="left_semi").select(*VIOLATION_COLUMNS)
+
+
+def check_duplicate_ids_all(frames: Sequence[tuple[DataFrame, str]],
+                            id_column: str = "id") -> DataFrame:
+    """Ids held by two or more rows, for several tables in one aggregation."""
+    ids = union_all([df.select(F.lit(table).alias("table_name"),
+                               F.col(id_column).cast("long").alias("row_id"))
+                     for df, table in frames])
+    return (ids.filter(F.col("row_id").isNotNull())
+            .groupBy("table_name", "row_id").count().filter(F.col("count") > 1)
+            .select("table_name", F.lit("duplicate_key").alias("rule"),
+                    F.lit(id_column).alias("column_name"), "row_id"))

@@ -47,31 +47,41 @@ def audit_not_null(db: Mapping[str, DataFrame], dedupe: bool = True) -> DataFram
 
 
 def audit_primary_keys(db: Mapping[str, DataFrame], dedupe: bool = True) -> DataFrame:
-    frames = [I.check_duplicate_ids(db[t], t) for t in AUDITED]
-    frames.append(I.check_duplicate_ids(recipient_elements(db["msg_message"]), RECIPIENTS))
-    frames.append(I.repeated_in_list(db["rendez_vous"], "rendez_vous", "patient_ids"))
-    frames.append(I.repeated_in_list(db["rendez_vous"], "rendez_vous", "professionnel_ids"))
+    tables = [(db[t], t) for t in AUDITED]
+    tables.append((recipient_elements(db["msg_message"]), RECIPIENTS))
+    frames = [I.check_duplicate_ids_all(tables),
+              I.repeated_in_list(db["rendez_vous"], "rendez_vous", "patient_ids"),
+              I.repeated_in_list(db["rendez_vous"], "rendez_vous", "professionnel_ids")]
     return _once(I.union_all(frames), dedupe)
 
 
-def audit_unique_keys(db: Mapping[str, DataFrame], dedupe: bool = True) -> DataFrame:
-    frames = [I.check_unique(db[t], t, keys) for t, keys in UNIQUE_KEYS]
+def _unique_specs(db: Mapping[str, DataFrame]) -> list[dict]:
+    specs = [{"df": db[t], "table": t, "keys": keys} for t, keys in UNIQUE_KEYS]
     # A SIRET identifies one legal entity: it collides when carried by two entity ids.
-    frames.append(I.check_unique(db["etablissement"], "etablissement", ["ej_siret"],
-                                 member="entite_juridique_id"))
-    return _once(I.union_all(frames), dedupe)
+    specs.append({"df": db["etablissement"], "table": "etablissement", "keys": ["ej_siret"],
+                  "member": "entite_juridique_id"})
+    return specs
 
 
-def audit_partial_unique(db: Mapping[str, DataFrame], dedupe: bool = True) -> DataFrame:
-    periods = I.check_unique(db["situation_exercice"], "situation_exercice",
-                             ["professionnel_id", "structure_id"], rule="unique_open_period",
-                             where=F.col("date_fin").isNull())
+def _partial_unique_specs(db: Mapping[str, DataFrame]) -> list[dict]:
     elements = recipient_elements(db["msg_message"])
-    by_pro = I.check_unique(elements, RECIPIENTS, ["message_id", "pro_id"],
-                            rule="unique_recipient")
-    by_patient = I.check_unique(elements, RECIPIENTS, ["message_id", "patient_id"],
-                                rule="unique_recipient")
-    return _once(I.union_all([periods, by_pro, by_patient]), dedupe)
+    return [
+        {"df": db["situation_exercice"], "table": "situation_exercice",
+         "keys": ["professionnel_id", "structure_id"], "rule": "unique_open_period",
+         "where": F.col("date_fin").isNull()},
+        {"df": elements, "table": RECIPIENTS, "keys": ["message_id", "pro_id"],
+         "rule": "unique_recipient"},
+        {"df": elements, "table": RECIPIENTS, "keys": ["message_id", "patient_id"],
+         "rule": "unique_recipient"},
+    ]
+
+
+def audit_unique_keys(db: Mapping[str, DataFrame], dedupe: bool = True) -> DataFrame:
+    return _once(I.check_unique_all(_unique_specs(db)), dedupe)
+
+
+def audit_partial_unique(db: Mapping[str, DataFrame], dedupe: bool = True) -> DataFrame:
+    return _once(I.check_unique_all(_partial_unique_specs(db)), dedupe)
 
 
 def _reference_frames(db: Mapping[str, DataFrame], parent: str) -> DataFrame:
@@ -99,17 +109,21 @@ def _reference_frames(db: Mapping[str, DataFrame], parent: str) -> DataFrame:
 
 
 def audit_foreign_keys(db: Mapping[str, DataFrame], dedupe: bool = True) -> DataFrame:
-    frames = []
-    codes = db["nomenclature"]
-    for table, column, liste in CODE_REFS:
-        known = codes.filter(F.col("liste") == liste).select(F.col("code").alias("id"))
-        refs = db[table].select(F.lit(table).alias("table_name"),
-                                F.lit(column).alias("column_name"),
-                                F.col("id").alias("row_id"), F.col(column).alias("ref"))
-        frames.append(I.check_references(refs, known))
-    for parent in sorted({r.parent for r in ID_REFS}):
-        frames.append(I.check_references(_reference_frames(db, parent), db[parent]))
-    return _once(I.union_all(frames), dedupe)
+    """Orphan references, all code references in one anti join and all ids in another."""
+    codes = db["nomenclature"].select(F.col("liste").alias("parent"),
+                                      F.col("code").alias("id"))
+    code_refs = I.union_all([
+        db[table].select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                         F.col("id").alias("row_id"), F.lit(liste).alias("parent"),
+                         F.col(column).alias("ref"))
+        for table, column, liste in CODE_REFS])
+    parents = sorted({r.parent for r in ID_REFS})
+    id_refs = I.union_all([_reference_frames(db, parent).withColumn("parent", F.lit(parent))
+                           for parent in parents])
+    ids = I.union_all([db[parent].select(F.lit(parent).alias("parent"), "id")
+                       for parent in parents])
+    return _once(I.union_all([I.check_references(code_refs, codes, parent="parent"),
+                              I.check_references(id_refs, ids, parent="parent")]), dedupe)
 
 
 def audit_periods(db: Mapping[str, DataFrame], dedupe: bool = True) -> DataFrame:
@@ -156,6 +170,10 @@ AUDITS = (audit_not_null, audit_primary_keys, audit_unique_keys, audit_partial_u
 def integrity_audit(db: Mapping[str, DataFrame]) -> DataFrame:
     """All audits in one violations table, one row per distinct quadruple.
 
-    The audits' rows are deduplicated once, together, not audit by audit.
+    The audits' rows are deduplicated once, together, not audit by audit, and
+    all key rules share one aggregation.
     """
-    return I.union_all([audit(db, dedupe=False) for audit in AUDITS]).distinct()
+    keys = I.check_unique_all(_unique_specs(db) + _partial_unique_specs(db))
+    others = [audit(db, dedupe=False) for audit in AUDITS
+              if audit not in (audit_unique_keys, audit_partial_unique)]
+    return I.union_all([keys, *others]).distinct()

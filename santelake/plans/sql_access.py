@@ -213,16 +213,49 @@ FROM results r JOIN ranked_days d
   ON r.patient_id <=> d.patient_id AND r.date_resultat <=> d.date_resultat
 """
 
-SQL_WINDOW_FRAMES = """
-SELECT id, structure_id,
-       lag(id) OVER w AS prev_id,
-       lead(id) OVER w AS next_id,
-       CAST(row_number() OVER w AS INT) AS running_n,
-       count(*) OVER (PARTITION BY structure_id ORDER BY date_heure_debut
-                      RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND CURRENT ROW) AS n_last_24h
-FROM rendez_vous
-WHERE structure_id IS NOT NULL
-WINDOW w AS (PARTITION BY structure_id ORDER BY date_heure_debut, id)
+# Windows run per (facility, UTC day), never per facility, so a facility with
+# a huge agenda is spread over many tasks.  Positions add the counts of the
+# days before; neighbours across a day edge come from the per-day first and
+# last ids; and every row is copied into the next day's window as context,
+# so a 24-hour frame always finds the rows of the day before.
+SQL_WINDOW_FRAMES = f"""
+WITH r AS (
+  SELECT id, structure_id, date_heure_debut AS t, {_UTC_DAY.format("date_heure_debut")} AS day
+  FROM rendez_vous WHERE structure_id IS NOT NULL),
+in_day AS (
+  SELECT id, structure_id, day,
+         lag(id) OVER d AS prev_in_day, lead(id) OVER d AS next_in_day,
+         row_number() OVER d AS rn_in_day
+  FROM r
+  WINDOW d AS (PARTITION BY structure_id, day ORDER BY t, id)),
+days AS (
+  SELECT structure_id, day, count(*) AS n,
+         min_by(id, struct(t, id)) AS first_id, max_by(id, struct(t, id)) AS last_id
+  FROM r GROUP BY structure_id, day),
+day_offsets AS (
+  SELECT structure_id, day,
+         coalesce(sum(n) OVER (PARTITION BY structure_id ORDER BY day
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before,
+         lag(last_id) OVER (PARTITION BY structure_id ORDER BY day) AS prev_day_last,
+         lead(first_id) OVER (PARTITION BY structure_id ORDER BY day) AS next_day_first
+  FROM days),
+spread AS (
+  SELECT id, structure_id, day AS bucket, t, true AS own FROM r
+  UNION ALL
+  SELECT id, structure_id, date_add(day, 1) AS bucket, t, false AS own FROM r),
+trailing AS (
+  SELECT id, own,
+         count(*) OVER (PARTITION BY structure_id, bucket ORDER BY t
+                        RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND CURRENT ROW) AS n_last_24h
+  FROM spread)
+SELECT i.id, i.structure_id,
+       coalesce(i.prev_in_day, o.prev_day_last) AS prev_id,
+       coalesce(i.next_in_day, o.next_day_first) AS next_id,
+       CAST(o.before + i.rn_in_day AS INT) AS running_n,
+       c.n_last_24h
+FROM in_day i
+JOIN day_offsets o ON o.structure_id = i.structure_id AND o.day = i.day
+JOIN (SELECT id, n_last_24h FROM trailing WHERE own) c ON c.id = i.id
 """
 
 # The page is a bounded top-k (offset + size rows); positions are numbered
