@@ -269,3 +269,14 @@ CODE_USES = (
     ("document", "type_document_code", "tre_type_doc"),
     ("analyse_resultat", "type_analyse_code", "tre_type_analyse"),
 )
+
+
+# Defaults of the model for columns a writer omits (an explicit NULL stays NULL):
+# "now" stands for the batch's fixed current time.
+DEFAULTS = {
+    "document": {"created_at": "now"},
+    "msg_thread": {"created_at": "now"},
+    "message": {"created_at": "now"},
+    "message_destinataire": {"lu": False},
+    "alerte": {"created_at": "now", "lu": False},
+}

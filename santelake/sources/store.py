@@ -70,6 +70,17 @@ class TableStore:
         entry.coalesce(1).write.mode("errorifexists").parquet(ledger_path)
         return self.spark.read.parquet(ledger_path)
 
+    def load_once(self, batch_id: str, frames: dict[str, DataFrame]) -> DataFrame:
+        """Write a batch of tables, in the given (parents first) order, unless it is done.
+
+        Returns the batch's ledger entries.  A batch whose marker exists is not
+        written again; one stopped before its marker is written afresh.
+        """
+        if not self.is_committed(batch_id):
+            paths = {name: self.write(name, df, batch_id) for name, df in frames.items()}
+            self.commit(batch_id, paths)
+        return self.batch(batch_id)
+
     def replace_table(self, name: str, df: DataFrame, batch_id: str = "replace") -> str:
         """Give a table new content as a new committed version."""
         path = self.write(name, df, batch_id)
