@@ -78,6 +78,9 @@ def load_code_lists(nomenclature: DataFrame) -> Loaded:
     (liste, code) pair loads once.
     """
     columns = nomenclature.columns
+    # The code lists are fixed reference data (tens of rows, not growing with the
+    # data), so one partition lets the deduplication below run without a shuffle.
+    nomenclature = nomenclature.coalesce(1)
     listed = F.col("liste").isin(*CODE_LISTS, VALUE_SET)
     labelled = (F.col("liste") == VALUE_SET) | F.col("libelle").isNotNull()
     good, bad = split_checked(nomenclature, [("unknown_list", listed),
