@@ -495,3 +495,8 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     store_root = fresh_work_dir(spark, "bulk_load")
     BL.bulk_load_model(spark, root, store_root)
     return BL.quarantine_summary(spark, store_root)
+
+
+def result_alert_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per analysis type, the results an alert payload names."""
+    return AN.result_alert_coverage(_db(spark, root))

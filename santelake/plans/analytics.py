@@ -177,3 +177,24 @@ def alert_payload_fields(alerte: DataFrame) -> DataFrame:
         variant_field(F.col("v"), "$.patient_id", "integer").alias("patient_id"),
         variant_field(F.col("v"), "$.analyse", "string").alias("analyse"),
         variant_field(F.col("v"), "$.niveau.code", "string").alias("niveau_code"))
+
+
+def result_alert_coverage(db: Mapping[str, DataFrame]) -> DataFrame:
+    """Per analysis type: distinct results, and those named by an alert payload.
+
+    A result counts as alerted when a valid JSON object payload holds its id
+    as the integer ``resultat_id`` (the last value when the key repeats).
+    The referenced ids are deduplicated before the join, so a result named by
+    many alerts does not multiply rows.
+    """
+    named = (db["alerte"].select(check_payload(F.col("payload_json")).alias("p"))
+             .filter(F.col("p.normalized").isNotNull())
+             .select(F.try_parse_json(F.col("p.normalized")).alias("v"))
+             .filter(F.schema_of_variant("v").startswith("OBJECT"))
+             .select(variant_field(F.col("v"), "$.resultat_id", "integer").alias("_named"))
+             .filter(F.col("_named").isNotNull()).distinct())
+    results = one_per_id(db["analyse_resultat"].filter(F.col("id").isNotNull()))
+    flagged = results.join(named, F.col("id") == F.col("_named"), "left")
+    return (flagged.groupBy("type_analyse_code")
+            .agg(F.count(F.lit(1)).alias("n_results"),
+                 F.count("_named").alias("n_alerted")))
