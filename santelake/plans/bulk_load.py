@@ -97,9 +97,8 @@ def _load(spark: SparkSession, db, store: TableStore, batch_id: str) -> None:
     rejected.append(quarantine(loaded_messages.rejected, "message", feed.columns))
     put("msg_thread", L.load_threads(feed, staged_messages).rows)
     messages = put("message", staged_messages)
-    put("message_destinataire",
-        keep(L.load_recipients(feed, messages, practitioners, patients),
-             "message_destinataire", L.RECIPIENT_COLUMNS))
+    load("message_destinataire", L.load_recipients(feed, messages, practitioners, patients),
+         L.RECIPIENT_COLUMNS)
     load("analyse_resultat",
          L.load_lab_results(db["analyse_resultat"], codes, patients, practitioners, facilities),
          db["analyse_resultat"].columns)

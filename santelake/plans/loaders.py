@@ -287,15 +287,19 @@ def load_recipients(feed: DataFrame, messages: DataFrame, practitioners: DataFra
                   & F.col("pro_id").isNull())
     refs = [("pro_id", practitioners.select("id"), "fk_pro"),
             ("patient_id", patients.select("id"), "fk_patient")]
-    good, bad = _split(_checked(elements, ("id", "role"), refs,
-                                [("one_target", pro_target | pat_target)]))
-    targeted = good.withColumn("_target", F.coalesce("pro_id", "patient_id"))
-    firsts, dropped = keep_first(targeted, ["message_id", "role", "_target"])
-    rows = (firsts.groupBy("id")
-            .agg(F.min(F.struct("message_id", "role", "pro_id", "patient_id", "lu")).alias("r"))
-            .select("id", "r.message_id", "r.role", "r.pro_id", "r.patient_id",
-                    F.coalesce(F.col("r.lu"), F.lit(False)).alias("lu")))
-    return Loaded(rows, _union_rejected(bad, dropped.drop("_target")))
+    targeted = elements.withColumn("_target", F.coalesce("pro_id", "patient_id"))
+    checked = _checked(targeted, ("id", "role"), refs,
+                       [("one_target", pro_target | pat_target)])
+
+    def one_per_recipient(kept: DataFrame) -> DataFrame:
+        return (kept.groupBy("id")
+                .agg(F.min(F.struct("message_id", "role", "pro_id", "patient_id", "lu"))
+                     .alias("r"))
+                .select("id", "r.message_id", "r.role", "r.pro_id", "r.patient_id",
+                        F.coalesce(F.col("r.lu"), F.lit(False)).alias("lu")))
+
+    return Loaded(checked=checked, keys=("message_id", "role", "_target"),
+                  columns=RECIPIENT_COLUMNS, finish=one_per_recipient)
 
 
 # ---------------------------------------------------------------------------
