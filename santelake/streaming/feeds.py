@@ -121,8 +121,9 @@ def stream_load_messages(spark: SparkSession, root: str, work: str,
 
     ``practitioners`` and ``patients`` are the loaded parents; they are
     written once to the store so every batch checks against the same rows.
-    A message id already loaded by an earlier batch is skipped, so a
-    re-delivery never creates a second row whichever batch it falls in.
+    The stream drops repeated message ids with Spark's checkpointed
+    deduplication state, so a re-delivery never creates a second row
+    whichever batch it falls in, and each batch only sees new ids.
     """
     store = TableStore(spark, work)
     if "professionnel" not in store.current_paths():
@@ -131,12 +132,7 @@ def stream_load_messages(spark: SparkSession, root: str, work: str,
     pros, pats = store.read("professionnel"), store.read("patient")
 
     def write(batch: DataFrame, tag: str) -> dict[str, str]:
-        earlier = _parts(store, "message")
-        feed = batch
-        if earlier is not None:
-            feed = feed.join(earlier.select("id"), "id", "left_anti")
-        staged_path = store.write("_feed", feed, tag)
-        feed = spark.read.parquet(staged_path)
+        _, feed = store.write_read("_feed", batch, tag)
         messages = L.load_messages(feed, pros, pats)
         message_path = store.write(f"message.{tag}", messages.rows, tag)
         loaded = spark.read.parquet(message_path)
@@ -155,7 +151,8 @@ def stream_load_messages(spark: SparkSession, root: str, work: str,
                     f"message_destinataire.{tag}", recipients.rows, tag),
                 f"_quarantine.{tag}": store.write(f"_quarantine.{tag}", rejected, tag)}
 
-    _run(stream_extract(spark, root, "msg_message", files_per_batch), store, write, "append")
+    feed = stream_extract(spark, root, "msg_message", files_per_batch).dropDuplicates(["id"])
+    _run(feed, store, write, "append")
     return streamed_messages(store)
 
 
