@@ -190,9 +190,10 @@ FROM rendez_vous
 GROUP BY ROLLUP (structure_id, type_rdv_code)
 """
 
-# Ranks come from per-(patient, day) counts, which are bounded per patient by
-# the calendar, so a patient with a huge history still ranks in small windows;
-# only rows tied on one day are ordered by id together.
+# Ranks come from per-(patient, day) counts, which the calendar bounds per
+# patient, so a patient with a huge history still ranks in small windows.
+# Rows tied on one day are numbered inside fixed-width blocks of ids (at most
+# 65,536 rows each, ids being unique) and shifted by the earlier blocks' counts.
 SQL_WINDOW_RANKING = """
 WITH results AS (
   SELECT DISTINCT id, patient_id, date_resultat FROM analyse_resultat),
@@ -203,14 +204,29 @@ ranked_days AS (
          coalesce(sum(n) OVER (PARTITION BY patient_id ORDER BY date_resultat DESC NULLS LAST
                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before,
          row_number() OVER (PARTITION BY patient_id ORDER BY date_resultat DESC NULLS LAST) AS drnk
-  FROM days)
+  FROM days),
+blocked AS (
+  SELECT id, patient_id, date_resultat, floor(id / 65536) AS blk FROM results),
+in_block AS (
+  SELECT id, patient_id, date_resultat, blk,
+         row_number() OVER (PARTITION BY patient_id, date_resultat, blk ORDER BY id) AS k
+  FROM blocked),
+blocks AS (
+  SELECT patient_id, date_resultat, blk, count(*) AS n FROM blocked GROUP BY ALL),
+block_offsets AS (
+  SELECT patient_id, date_resultat, blk,
+         coalesce(sum(n) OVER (PARTITION BY patient_id, date_resultat ORDER BY blk
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before_blk
+  FROM blocks)
 SELECT r.id, r.patient_id, r.date_resultat,
        CAST(d.before + 1 AS INT) AS rnk,
        CAST(d.drnk AS INT) AS drnk,
-       CAST(d.before + row_number() OVER (PARTITION BY r.patient_id, r.date_resultat
-                                          ORDER BY r.id) AS INT) AS rn
-FROM results r JOIN ranked_days d
+       CAST(d.before + o.before_blk + r.k AS INT) AS rn
+FROM in_block r
+JOIN ranked_days d
   ON r.patient_id <=> d.patient_id AND r.date_resultat <=> d.date_resultat
+JOIN block_offsets o
+  ON r.patient_id <=> o.patient_id AND r.date_resultat <=> o.date_resultat AND r.blk = o.blk
 """
 
 # Windows run per (facility, UTC day), never per facility, so a facility with

@@ -51,7 +51,8 @@ results = st.lists(st.tuples(st.sampled_from([7, 7, 7, 8]), st.one_of(st.none(),
 @given(results)
 def test_window_ranking_matches_brute_force(spark, draws):
     base = datetime(2024, 1, 1).date()
-    rows = [(i + 1, p, None if d is None else base + timedelta(days=d))
+    # Ids spread over several blocks of 65,536 so ties cross block edges.
+    rows = [((i + 1) * 30011, p, None if d is None else base + timedelta(days=d))
             for i, (p, d) in enumerate(draws)]
     spark.createDataFrame(rows, "id long, patient_id long, date_resultat date") \
         .createOrReplaceTempView("analyse_resultat")
