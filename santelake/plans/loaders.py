@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from santelake.catalog import (ALERT_TYPES, CODE_LISTS, RECIPIENT_ROLES, SENDER_ROLES,
-                               VALUE_SET, VALUE_SET_OF)
+from santelake.catalog import ALERT_TYPES, CODE_LISTS, SENDER_ROLES, VALUE_SET, VALUE_SET_OF
 from santelake.functions.json_payload import INVALID, check_payload
 from santelake.operators.validate import (REASON, Loaded, flag_reference, keep_first,
                                           mark_failures, not_null, one_per_id,
