@@ -500,3 +500,8 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
 def result_alert_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per analysis type, the results an alert payload names."""
     return AN.result_alert_coverage(_db(spark, root))
+
+
+def open_links_without_appointment(spark: SparkSession, root: str) -> DataFrame:
+    """Open care-team links with no shared appointment since they started."""
+    return AN.open_links_without_appointment(_db(spark, root))

@@ -198,3 +198,36 @@ def result_alert_coverage(db: Mapping[str, DataFrame]) -> DataFrame:
     return (flagged.groupBy("type_analyse_code")
             .agg(F.count(F.lit(1)).alias("n_results"),
                  F.count("_named").alias("n_alerted")))
+
+
+def appointment_pairs(rendez_vous: DataFrame) -> DataFrame:
+    """(patient_id, professionnel_id, day) of every appointment, day in UTC.
+
+    Each appointment row is flattened into its own participant pairs, a
+    product bounded by the row's two lists.
+    """
+    return (rendez_vous
+            .select(F.explode(F.array_distinct("patient_ids")).alias("patient_id"),
+                    "professionnel_ids", utc_date("date_heure_debut").alias("day"))
+            .select("patient_id", F.explode(F.array_distinct("professionnel_ids"))
+                    .alias("professionnel_id"), "day"))
+
+
+def open_links_without_appointment(db: Mapping[str, DataFrame]) -> DataFrame:
+    """Open care-team links whose patient and practitioner have met in no appointment
+    on or after the link's start: follow-up gaps to act on.
+
+    The pairs are reduced to the latest day per (patient, practitioner) first,
+    so the anti join compares each link with one row.
+    """
+    latest = (appointment_pairs(db["rendez_vous"])
+              .filter(F.col("patient_id").isNotNull() & F.col("professionnel_id").isNotNull())
+              .groupBy("patient_id", "professionnel_id").agg(F.max("day").alias("_last")))
+    links = db["cercle_de_soin"].filter(F.col("date_fin").isNull())
+    met = ((F.col("patient_id") == F.col("_p")) & (F.col("professionnel_id") == F.col("_q"))
+           & (F.col("_last") >= F.col("date_debut")))
+    seen = latest.select(F.col("patient_id").alias("_p"), F.col("professionnel_id").alias("_q"),
+                         "_last")
+    return (links.join(seen, met, "left_anti")
+            .select(F.col("id").alias("cercle_id"), "patient_id", "professionnel_id",
+                    "role_code", "date_debut"))
