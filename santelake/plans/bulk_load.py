@@ -79,10 +79,12 @@ def _load(spark: SparkSession, db, store: TableStore, batch_id: str) -> None:
          db["cercle_de_soin"].columns)
     appointments = load("rendez_vous", L.load_appointments(db["rendez_vous"], codes, facilities),
                         L.RDV_COLUMNS)
-    participants = L.load_appointment_participants(db["rendez_vous"], appointments, patients,
-                                                   practitioners)
-    staged_parts = stage("_participants", keep(participants, "rdv_participant",
-                                               ("rdv_id", "kind", "participant_id"), "rdv_id"))
+    participants = L.load_appointment_participants(
+        db["rendez_vous"], appointments, patients, practitioners).staged(
+        lambda df: stage("_checked_participants", df))
+    staged_parts = participants.rows
+    rejected.append(quarantine(participants.rejected, "rdv_participant",
+                               ("rdv_id", "kind", "participant_id"), "rdv_id"))
     put("rdv_patient", staged_parts.filter(F.col("kind") == "patient").select(
         "rdv_id", F.col("participant_id").alias("patient_id")))
     put("rdv_professionnel", staged_parts.filter(F.col("kind") == "professionnel").select(

@@ -199,25 +199,23 @@ def load_appointments(rendez_vous: DataFrame, codes: DataFrame,
 
 
 def _participants(rendez_vous: DataFrame, appointments: DataFrame, column: str, kind: str,
-                  parents: DataFrame) -> tuple[DataFrame, DataFrame]:
+                  parents: DataFrame) -> DataFrame:
     # A repeated participant is removed inside the row, so no shuffle is needed.
     elements = (rendez_vous.join(appointments.select("id"), "id", "left_semi")
-                .select(F.col("id").alias("rdv_id"),
+                .select(F.col("id").alias("rdv_id"), F.lit(kind).alias("kind"),
                         F.explode(F.array_distinct(column)).alias("participant_id")))
     refs = [("participant_id", parents.select("id"), "fk_participant")]
-    good, bad = _split(_checked(elements, ("participant_id",), refs))
-    return (good.select("rdv_id", F.lit(kind).alias("kind"), "participant_id"),
-            bad.select("rdv_id", F.lit(kind).alias("kind"), "participant_id", REASON))
+    return _checked(elements, ("participant_id",), refs)
 
 
 def load_appointment_participants(rendez_vous: DataFrame, appointments: DataFrame,
                                   patients: DataFrame, practitioners: DataFrame) -> Loaded:
     """Participation rows (rdv_id, kind, participant_id) of loaded appointments."""
-    pat_ok, pat_bad = _participants(rendez_vous, appointments, "patient_ids", "patient",
-                                    patients)
-    pro_ok, pro_bad = _participants(rendez_vous, appointments, "professionnel_ids",
-                                    "professionnel", practitioners)
-    return Loaded(pat_ok.unionByName(pro_ok), pat_bad.unionByName(pro_bad))
+    patients_in = _participants(rendez_vous, appointments, "patient_ids", "patient", patients)
+    practitioners_in = _participants(rendez_vous, appointments, "professionnel_ids",
+                                     "professionnel", practitioners)
+    return Loaded(checked=patients_in.unionByName(practitioners_in),
+                  columns=("rdv_id", "kind", "participant_id"))
 
 
 def load_documents(document: DataFrame, codes: DataFrame, patients: DataFrame,
