@@ -155,3 +155,17 @@ def test_integrity_audit_is_union_of_audits(spark, odd):
     for audit in A.AUDITS:
         parts |= {tuple(r) for r in audit(db).collect()}
     assert {tuple(r) for r in jobs.integrity_audit(spark, odd).collect()} == parts
+
+
+def test_quarantine_summary_counts_every_rejected_row(spark, odd):
+    summary = {}
+    for row in jobs.quarantine_summary(spark, odd).collect():
+        assert row["reason"] and row["n_rows"] > 0
+        summary[row["table_name"]] = summary.get(row["table_name"], 0) + row["n_rows"]
+    db = read_extracts(spark, odd)
+    for table, extract, job in (("patient", "patient", "load_patients"),
+                                ("professionnel", "professionnel", "load_practitioners"),
+                                ("cercle_de_soin", "cercle_de_soin", "load_care_teams"),
+                                ("alerte", "alerte", "load_alerts")):
+        expected = db[extract].count() - getattr(jobs, job)(spark, odd).count()
+        assert summary.get(table, 0) == expected, table
