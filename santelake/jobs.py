@@ -8,16 +8,20 @@ folder and return what they read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from santelake.catalog import CODE_LISTS, VALUE_SET
 from santelake.functions.json_payload import json_object
 from santelake.functions.time import schedule_slot as slot
 from santelake.functions.time import utc_instant
 from santelake.operators import ids as IDS
+from santelake.operators.integrity import union_all
 from santelake.operators.lookup import resolve_keys
+from santelake.operators.validate import Loaded, quarantine
 from santelake.plans import analytics as AN
 from santelake.plans import audits as A
 from santelake.plans import bulk_load as BL
@@ -28,7 +32,7 @@ from santelake.plans import views as V
 from santelake.plans.model import ModelChain
 from santelake.session import fresh_work_dir
 from santelake.sources.export import export_json_lines
-from santelake.sources.extracts import read_extracts
+from santelake.sources.extracts import extract_path, read_extracts
 from santelake.sources.store import TableStore
 from santelake.streaming import feeds as ST
 
@@ -39,24 +43,31 @@ def _views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return V.all_views(read_extracts(spark, root))
 
 
+def _named_view(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The view, also registered as a temporary view for SQL."""
+    view = _views(spark, root)[name]
+    view.createOrReplaceTempView(name)
+    return view
+
+
 def v_professionnel(spark: SparkSession, root: str) -> DataFrame:
-    return _views(spark, root)["v_professionnel"]
+    return _named_view(spark, root, "v_professionnel")
 
 
 def v_situation_exercice(spark: SparkSession, root: str) -> DataFrame:
-    return _views(spark, root)["v_situation_exercice"]
+    return _named_view(spark, root, "v_situation_exercice")
 
 
 def v_rendez_vous(spark: SparkSession, root: str) -> DataFrame:
-    return _views(spark, root)["v_rendez_vous"]
+    return _named_view(spark, root, "v_rendez_vous")
 
 
 def v_document(spark: SparkSession, root: str) -> DataFrame:
-    return _views(spark, root)["v_document"]
+    return _named_view(spark, root, "v_document")
 
 
 def v_analyse_resultat(spark: SparkSession, root: str) -> DataFrame:
-    return _views(spark, root)["v_analyse_resultat"]
+    return _named_view(spark, root, "v_analyse_resultat")
 
 
 # --- loaders ---------------------------------------------------------------
@@ -66,48 +77,73 @@ def _chain(spark: SparkSession, root: str) -> ModelChain:
     return ModelChain(read_extracts(spark, root))
 
 
+def _stored(spark: SparkSession, name: str, loaded: Loaded, id_column: str | None = "id",
+            parts: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None) -> DataFrame:
+    """Commit a loader's rows and its quarantine to a new store; returns the stored rows.
+
+    With ``parts``, the rows are also committed as the tables it derives from them.
+    """
+    store = TableStore(spark, fresh_work_dir(spark, f"load_{name}"))
+    staged = loaded.staged(lambda df: store.write_read(f"_checked_{name}", df)[1])
+    path, rows = store.write_read(name, staged.rows)
+    rejected = staged.rejected_beside(rows)
+    record = [c for c in rows.columns if c in rejected.columns]
+    paths = {part: store.write(part, derive(rows)) for part, derive in (parts or {}).items()}
+    store.commit(name, {**(paths or {name: path}), "_quarantine": store.write(
+        "_quarantine", quarantine(rejected, name, record, id_column))})
+    return rows
+
+
 def load_code_lists(spark: SparkSession, root: str) -> DataFrame:
-    return _chain(spark, root).codes.rows
+    lists = {liste: (lambda df, liste=liste: df.filter(F.col("liste") == liste).select("code", "libelle"))
+             for liste in CODE_LISTS}
+    lists[VALUE_SET] = lambda df: df.filter(F.col("liste") == VALUE_SET).select("code")
+    return _stored(spark, "nomenclature", _chain(spark, root).codes, None, lists)
 
 
 def load_legal_entities(spark: SparkSession, root: str) -> DataFrame:
-    return _chain(spark, root).entities.rows
+    return _stored(spark, "entite_juridique", _chain(spark, root).entities)
 
 
 def load_facilities(spark: SparkSession, root: str) -> DataFrame:
-    return _chain(spark, root).facilities.rows
+    return _stored(spark, "structure", _chain(spark, root).facilities)
 
 
 def load_practitioners(spark: SparkSession, root: str) -> DataFrame:
-    return _chain(spark, root).practitioners.rows
+    return _stored(spark, "professionnel", _chain(spark, root).practitioners)
 
 
 def load_patients(spark: SparkSession, root: str) -> DataFrame:
-    return _chain(spark, root).patients.rows
+    return _stored(spark, "patient", _chain(spark, root).patients)
 
 
 def load_practice_periods(spark: SparkSession, root: str) -> DataFrame:
-    return _chain(spark, root).periods.rows
+    return _stored(spark, "situation_exercice", _chain(spark, root).periods)
 
 
 def load_care_teams(spark: SparkSession, root: str) -> DataFrame:
-    return _chain(spark, root).care_teams.rows
+    return _stored(spark, "cercle_de_soin", _chain(spark, root).care_teams)
 
 
 def load_appointments(spark: SparkSession, root: str) -> DataFrame:
-    return _chain(spark, root).appointments.rows
+    return _stored(spark, "rendez_vous", _chain(spark, root).appointments)
 
 
 def load_appointment_participants(spark: SparkSession, root: str) -> DataFrame:
-    return _chain(spark, root).participants.rows
+    def part(kind: str) -> Callable[[DataFrame], DataFrame]:
+        return lambda df: df.filter(F.col("kind") == kind).select(
+            "rdv_id", F.col("participant_id").alias(f"{kind}_id"))
+
+    return _stored(spark, "participants", _chain(spark, root).participants, "rdv_id",
+                   {f"rdv_{kind}": part(kind) for kind in ("patient", "professionnel")})
 
 
 def load_documents(spark: SparkSession, root: str) -> DataFrame:
-    return _chain(spark, root).documents.rows
+    return _stored(spark, "document", _chain(spark, root).documents)
 
 
 def load_messages(spark: SparkSession, root: str) -> DataFrame:
-    return _chain(spark, root).messages.rows
+    return _stored(spark, "message", _chain(spark, root).messages)
 
 
 def load_threads(spark: SparkSession, root: str) -> DataFrame:
@@ -115,15 +151,15 @@ def load_threads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_recipients(spark: SparkSession, root: str) -> DataFrame:
-    return _chain(spark, root).recipients.rows
+    return _stored(spark, "message_destinataire", _chain(spark, root).recipients)
 
 
 def load_lab_results(spark: SparkSession, root: str) -> DataFrame:
-    return _chain(spark, root).lab_results.rows
+    return _stored(spark, "analyse_resultat", _chain(spark, root).lab_results)
 
 
 def load_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return _chain(spark, root).alerts.rows
+    return _stored(spark, "alerte", _chain(spark, root).alerts)
 
 
 # --- audits ----------------------------------------------------------------
@@ -505,3 +541,37 @@ def result_alert_coverage(spark: SparkSession, root: str) -> DataFrame:
 def open_links_without_appointment(spark: SparkSession, root: str) -> DataFrame:
     """Open care-team links with no shared appointment since they started."""
     return AN.open_links_without_appointment(_db(spark, root))
+
+
+def double_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of overlapping appointments of one practitioner."""
+    return AN.double_bookings(_db(spark, root)["rendez_vous"])
+
+
+def care_teams_with_latest_alert(spark: SparkSession, root: str) -> DataFrame:
+    """Each patient's care team beside the latest alert about the patient."""
+    db = _db(spark, root)
+    return AN.care_teams_with_latest_alert(db["cercle_de_soin"], db["alerte"])
+
+
+def apply_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """Recipients and alerts as entered, completed with the model's defaults and stored."""
+    now = utc_instant("2026-06-01T08:00:00Z")
+    store = TableStore(spark, fresh_work_dir(spark, "apply_defaults"))
+    done = {}
+    for table, source in (("message_destinataire", "destinataire_saisie"), ("alerte", "alerte_saisie")):
+        entered = spark.read.parquet(extract_path(root, source))
+        defaults = {"lu": F.lit(False), "created_at": now}
+        completed = entered.select("id", *[
+            F.when(F.array_contains("colonnes", c), F.col(c)).otherwise(
+                defaults.get(c, F.lit(None)).cast(entered.schema[c].dataType)).alias(c)
+            for c in entered.columns if c not in ("id", "colonnes")])
+        if table == "alerte":
+            completed = completed.withColumn("cible_struct_id", F.lit(None).cast("long"))
+        done[table] = store.write_read(table, completed, "defaults")
+    store.commit("defaults", {table: path for table, (path, _) in done.items()})
+    return union_all([
+        rows.select(F.lit(table).alias("table_name"), "id", "lu",
+                    (F.col("created_at") if "created_at" in rows.columns
+                     else F.lit(None).cast("timestamp")).alias("created_at"))
+        for table, (_, rows) in done.items()])

@@ -146,8 +146,9 @@ def check_unique_all(specs: Sequence[dict]) -> DataFrame:
         row_id = spec.get("row_id", "id")
         member = spec.get("member") or row_id
         rows = spec["df"] if spec.get("where") is None else spec["df"].filter(spec["where"])
-        complete = rows.filter(all_of([F.col(k).isNotNull() for k in keys])
-                               & F.col(member).isNotNull())
+        # A row without a member is reported too when its key is shared by others;
+        # minimum and maximum leave it out of the decision.
+        complete = rows.filter(all_of([F.col(k).isNotNull() for k in keys]))
         frames.append(complete.select(
             F.lit(spec["table"]).alias("table_name"), F.lit(spec.get("rule", "unique")).alias("rule"),
             F.lit(",".join(keys)).alias("column_name"),

@@ -169,8 +169,8 @@ def alert_payload_fields(alerte: DataFrame) -> DataFrame:
     A repeated key takes its last value; fields of the wrong JSON type are NULL.
     """
     parsed = (alerte.select("id", check_payload(F.col("payload_json")).alias("p"))
-              .filter(F.col("p.normalized").isNotNull())
-              .select("id", F.try_parse_json(F.col("p.normalized")).alias("v"))
+              .filter(F.col("p.plain").isNotNull())
+              .select("id", F.try_parse_json(F.col("p.plain")).alias("v"))
               .filter(F.schema_of_variant("v").startswith("OBJECT")))
     return parsed.select(
         "id",
@@ -188,8 +188,8 @@ def result_alert_coverage(db: Mapping[str, DataFrame]) -> DataFrame:
     many alerts does not multiply rows.
     """
     named = (db["alerte"].select(check_payload(F.col("payload_json")).alias("p"))
-             .filter(F.col("p.normalized").isNotNull())
-             .select(F.try_parse_json(F.col("p.normalized")).alias("v"))
+             .filter(F.col("p.plain").isNotNull())
+             .select(F.try_parse_json(F.col("p.plain")).alias("v"))
              .filter(F.schema_of_variant("v").startswith("OBJECT"))
              .select(variant_field(F.col("v"), "$.resultat_id", "integer").alias("_named"))
              .filter(F.col("_named").isNotNull()).distinct())
@@ -231,3 +231,51 @@ def open_links_without_appointment(db: Mapping[str, DataFrame]) -> DataFrame:
     return (links.join(seen, met, "left_anti")
             .select(F.col("id").alias("cercle_id"), "patient_id", "professionnel_id",
                     "role_code", "date_debut"))
+
+
+def double_bookings(rendez_vous: DataFrame) -> DataFrame:
+    """Pairs of appointments whose time slots overlap for one practitioner.
+
+    Slots are compared within each UTC day they touch, so a busy practitioner's
+    years are spread over many groups; a pair is reported on the day it begins.
+    """
+    slots = (rendez_vous.filter(F.col("date_heure_fin") > F.col("date_heure_debut"))
+             .select("id", F.col("date_heure_debut").alias("start"), F.col("date_heure_fin").alias("end"),
+                     F.explode(F.array_distinct("professionnel_ids")).alias("professionnel_id"))
+             .filter(F.col("professionnel_id").isNotNull())
+             .withColumn("day", F.explode(F.sequence(F.to_date("start"), F.to_date("end")))))
+    a, b = slots.alias("a"), slots.alias("b")
+    start = F.greatest("a.start", "b.start")
+    return (a.join(b, (F.col("a.professionnel_id") == F.col("b.professionnel_id"))
+                   & (F.col("a.day") == F.col("b.day")) & (F.col("a.id") < F.col("b.id"))
+                   & (F.col("a.start") < F.col("b.end")) & (F.col("b.start") < F.col("a.end")))
+            .filter(F.col("a.day") == F.to_date(start))
+            .select("a.professionnel_id", F.col("a.id").alias("rdv_a"), F.col("b.id").alias("rdv_b"),
+                    start.alias("overlap_start"), F.least("a.end", "b.end").alias("overlap_end")))
+
+
+def care_teams_with_latest_alert(cercle: DataFrame, alerte: DataFrame) -> DataFrame:
+    """Each patient's practitioners, ascending, and fields of the latest alert naming the patient.
+
+    Fields of another JSON type are NULL; the later alert id wins a tie in time.
+    """
+    members = (cercle.filter(F.col("patient_id").isNotNull()).groupBy("patient_id")
+               .agg(F.array_sort(F.collect_set("professionnel_id")).alias("members")))
+    parsed = (alerte.select("id", "created_at", check_payload(F.col("payload_json")).alias("p"))
+              .select("id", "created_at", F.try_parse_json(F.col("p.plain")).alias("v"))
+              .filter(F.schema_of_variant("v").startswith("OBJECT")))
+    seuils = F.try_variant_get("v", "$.niveau.seuils", "variant")
+    whole = F.schema_of_variant(seuils).isin("ARRAY<BIGINT>", "ARRAY<VOID>")
+    latest = (parsed.withColumn("patient_id", variant_field(F.col("v"), "$.patient_id", "integer"))
+              .filter(F.col("patient_id").isNotNull())
+              .select("patient_id", F.struct(
+                  "created_at", F.col("id").alias("alert_id"),
+                  variant_field(F.col("v"), "$.analyse", "string").alias("analyse"),
+                  variant_field(F.col("v"), "$.resultat_id", "integer").alias("resultat_id"),
+                  variant_field(F.col("v"), "$.niveau.code", "string").alias("niveau_code"),
+                  F.when(whole, F.try_variant_get("v", "$.niveau.seuils", "array<bigint>")).alias("seuils"))
+                  .alias("alert"))
+              .groupBy("patient_id").agg(F.max("alert").alias("alert")))
+    return members.join(latest, "patient_id", "left").select(
+        "patient_id", "members", *[f"alert.{c}" for c in (
+            "alert_id", "analyse", "resultat_id", "niveau_code", "seuils")])

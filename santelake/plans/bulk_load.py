@@ -54,11 +54,12 @@ def _load(spark: SparkSession, db, store: TableStore, batch_id: str) -> None:
         return table
 
     codes_loaded = L.load_code_lists(db["nomenclature"])
-    codes = stage("_code_lists", keep(codes_loaded, "nomenclature",
-                                      db["nomenclature"].columns, None))
+    listed = stage("_code_lists", keep(codes_loaded, "nomenclature",
+                                       db["nomenclature"].columns, None))
     for liste in CODE_LISTS:
-        put(liste, codes.filter(F.col("liste") == liste).select("code", "libelle"))
-    put(VALUE_SET, codes.filter(F.col("liste") == VALUE_SET).select("code"))
+        put(liste, listed.filter(F.col("liste") == liste).select("code", "libelle"))
+    put(VALUE_SET, listed.filter(F.col("liste") == VALUE_SET).select("code"))
+    codes = L.known_codes(db["nomenclature"])
 
     etab = db["etablissement"]
     entities = put("entite_juridique",
@@ -83,8 +84,9 @@ def _load(spark: SparkSession, db, store: TableStore, batch_id: str) -> None:
         db["rendez_vous"], appointments, patients, practitioners).staged(
         lambda df: stage("_checked_participants", df))
     staged_parts = participants.rows
-    rejected.append(quarantine(participants.rejected, "rdv_participant",
-                               ("rdv_id", "kind", "participant_id"), "rdv_id"))
+    for kind in ("patient", "professionnel"):
+        rejected.append(quarantine(participants.rejected.filter(F.col("kind") == kind), f"rdv_{kind}",
+                                   ("rdv_id", "participant_id"), "rdv_id"))
     put("rdv_patient", staged_parts.filter(F.col("kind") == "patient").select(
         "rdv_id", F.col("participant_id").alias("patient_id")))
     put("rdv_professionnel", staged_parts.filter(F.col("kind") == "professionnel").select(

@@ -26,6 +26,11 @@ MESSAGE_COLUMNS = ("id", "thread_id", "sender_role", "sender_pro_id", "sender_pa
 RECIPIENT_COLUMNS = ("id", "message_id", "role", "pro_id", "patient_id", "lu")
 
 
+def known_codes(nomenclature: DataFrame) -> DataFrame:
+    """Every code of every list once, labelled or not: what a row's code may name."""
+    return nomenclature.filter(F.col("code").isNotNull()).dropDuplicates(["liste", "code"])
+
+
 def code_keys(codes: DataFrame, liste: str) -> DataFrame:
     """The codes of one list, one row each, as column ``id`` for reference checks."""
     return codes.filter(F.col("liste") == liste).select(F.col("code").alias("id"))
@@ -77,9 +82,6 @@ def load_code_lists(nomenclature: DataFrame) -> Loaded:
     (liste, code) pair loads once.
     """
     columns = nomenclature.columns
-    # The code lists are fixed reference data (tens of rows, not growing with the
-    # data), so one partition lets the deduplication below run without a shuffle.
-    nomenclature = nomenclature.coalesce(1)
     listed = F.col("liste").isin(*CODE_LISTS, VALUE_SET)
     labelled = (F.col("liste") == VALUE_SET) | F.col("libelle").isNotNull()
     good, bad = split_checked(nomenclature, [("unknown_list", listed),

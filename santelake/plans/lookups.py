@@ -16,7 +16,7 @@ from santelake.catalog import VALUE_SET
 from santelake.functions.time import utc_instant
 from santelake.operators.lookup import by_keys, filter_equal, in_range, in_value_set
 from santelake.plans import views as V
-from santelake.plans.loaders import load_code_lists
+from santelake.plans.loaders import known_codes
 
 
 def born_in(patient: DataFrame, year: int) -> DataFrame:
@@ -104,4 +104,4 @@ def agenda_of_health_centres(db: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _codes(db: Mapping[str, DataFrame]) -> DataFrame:
-    return load_code_lists(db["nomenclature"]).rows
+    return known_codes(db["nomenclature"])

@@ -26,17 +26,21 @@ class ModelChain:
     def codes(self) -> Loaded:
         return L.load_code_lists(self.db["nomenclature"])
 
+    @cached_property
+    def known_codes(self) -> DataFrame:
+        return L.known_codes(self.db["nomenclature"])
+
     @cached_property
     def entities(self) -> Loaded:
-        return L.load_legal_entities(self.db["etablissement"], self.codes.rows)
+        return L.load_legal_entities(self.db["etablissement"], self.known_codes)
 
     @cached_property
     def facilities(self) -> Loaded:
-        return L.load_facilities(self.db["etablissement"], self.codes.rows, self.entities.rows)
+        return L.load_facilities(self.db["etablissement"], self.known_codes, self.entities.rows)
 
     @cached_property
     def practitioners(self) -> Loaded:
-        return L.load_practitioners(self.db["professionnel"], self.codes.rows)
+        return L.load_practitioners(self.db["professionnel"], self.known_codes)
 
     @cached_property
     def patients(self) -> Loaded:
@@ -48,18 +52,18 @@ class ModelChain:
 
     @cached_property
     def periods(self) -> Loaded:
-        return L.load_practice_periods(self.db["situation_exercice"], self.codes.rows,
+        return L.load_practice_periods(self.db["situation_exercice"], self.known_codes,
                                        self.practitioners.rows, self.facilities.rows)
 
     @cached_property
     def care_teams(self) -> Loaded:
-        return L.load_care_teams(self.db["cercle_de_soin"], self.codes.rows,
+        return L.load_care_teams(self.db["cercle_de_soin"], self.known_codes,
                                  self.patients.rows, self.practitioners.rows,
                                  self.conditions.rows)
 
     @cached_property
     def appointments(self) -> Loaded:
-        return L.load_appointments(self.db["rendez_vous"], self.codes.rows,
+        return L.load_appointments(self.db["rendez_vous"], self.known_codes,
                                    self.facilities.rows)
 
     @cached_property
@@ -69,7 +73,7 @@ class ModelChain:
 
     @cached_property
     def documents(self) -> Loaded:
-        return L.load_documents(self.db["document_sante"], self.codes.rows, self.patients.rows,
+        return L.load_documents(self.db["document_sante"], self.known_codes, self.patients.rows,
                                 self.practitioners.rows, self.facilities.rows)
 
     @cached_property
@@ -88,7 +92,7 @@ class ModelChain:
 
     @cached_property
     def lab_results(self) -> Loaded:
-        return L.load_lab_results(self.db["analyse_resultat"], self.codes.rows,
+        return L.load_lab_results(self.db["analyse_resultat"], self.known_codes,
                                   self.patients.rows, self.practitioners.rows,
                                   self.facilities.rows)
 

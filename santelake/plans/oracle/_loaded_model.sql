@@ -15,7 +15,7 @@ entity_candidates AS (
   SELECT * FROM etablissement
   WHERE entite_juridique_id IS NOT NULL AND ej_siret IS NOT NULL
     AND ej_raison_sociale IS NOT NULL AND ej_type_code IS NOT NULL
-    AND ej_type_code IN (SELECT code FROM codes WHERE liste = 'tre_type_entite_juridique')),
+    AND ej_type_code IN (SELECT code FROM nomenclature WHERE liste = 'tre_type_entite_juridique')),
 entity_firsts AS (
   SELECT entite_juridique_id AS id, ej_siret AS siret, ej_raison_sociale AS raison_sociale,
          ej_type_code AS type_code
@@ -29,7 +29,7 @@ facility_candidates AS (
   SELECT id, nom, type_identifiant_code, identifiant, entite_juridique_id FROM etablissement
   WHERE id IS NOT NULL AND nom IS NOT NULL AND type_identifiant_code IS NOT NULL
     AND identifiant IS NOT NULL
-    AND type_identifiant_code IN (SELECT code FROM codes
+    AND type_identifiant_code IN (SELECT code FROM nomenclature
                                   WHERE liste = 'tre_type_identifiant_structure')
     AND (entite_juridique_id IS NULL OR entite_juridique_id IN (SELECT id FROM entities))),
 facilities AS (
@@ -41,8 +41,8 @@ practitioners AS (
   SELECT id, rpps, nom, prenom, profession_code, diplome_code
   FROM (SELECT *, row_number() OVER (PARTITION BY rpps ORDER BY id) AS rn FROM professionnel
         WHERE id IS NOT NULL AND rpps IS NOT NULL AND nom IS NOT NULL AND prenom IS NOT NULL
-          AND profession_code IN (SELECT code FROM codes WHERE liste = 'tre_profession')
-          AND diplome_code IN (SELECT code FROM codes WHERE liste = 'tre_diplome'))
+          AND profession_code IN (SELECT code FROM nomenclature WHERE liste = 'tre_profession')
+          AND diplome_code IN (SELECT code FROM nomenclature WHERE liste = 'tre_diplome'))
   WHERE rn = 1),
 patient_candidates AS (
   SELECT id, ins, nom, prenom, date_naissance FROM patient
@@ -62,7 +62,7 @@ appointments AS (
   FROM rendez_vous
   WHERE id IS NOT NULL AND type_rdv_code IS NOT NULL AND date_heure_debut IS NOT NULL
     AND date_heure_fin IS NOT NULL
-    AND type_rdv_code IN (SELECT code FROM codes WHERE liste = 'tre_type_rdv')
+    AND type_rdv_code IN (SELECT code FROM nomenclature WHERE liste = 'tre_type_rdv')
     AND date_heure_fin > date_heure_debut
     AND (structure_id IS NULL OR structure_id IN (SELECT id FROM facilities))),
 feed AS (

@@ -4,7 +4,7 @@ candidates AS (
   FROM cercle_de_soin
   WHERE id IS NOT NULL AND patient_id IS NOT NULL AND professionnel_id IS NOT NULL
     AND role_code IS NOT NULL AND date_debut IS NOT NULL
-    AND role_code IN (SELECT code FROM codes WHERE liste = 'tre_role_cercle')
+    AND role_code IN (SELECT code FROM nomenclature WHERE liste = 'tre_role_cercle')
     AND (date_fin IS NULL OR date_fin >= date_debut)
     AND patient_id IN (SELECT id FROM patients)
     AND professionnel_id IN (SELECT id FROM practitioners)

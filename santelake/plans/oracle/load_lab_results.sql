@@ -8,7 +8,7 @@ SELECT id, patient_id, prescripteur_id, laboratoire_id, type_analyse_code, date_
        date_resultat, fichier_uri, resume_texte
 FROM results
 WHERE patient_id IS NOT NULL AND type_analyse_code IS NOT NULL AND date_resultat IS NOT NULL
-  AND type_analyse_code IN (SELECT code FROM codes WHERE liste = 'tre_type_analyse')
+  AND type_analyse_code IN (SELECT code FROM nomenclature WHERE liste = 'tre_type_analyse')
   AND patient_id IN (SELECT id FROM patients)
   AND (prescripteur_id IS NULL OR prescripteur_id IN (SELECT id FROM practitioners))
   AND (laboratoire_id IS NULL OR laboratoire_id IN (SELECT id FROM facilities))

@@ -4,7 +4,7 @@ candidates AS (
   FROM situation_exercice
   WHERE id IS NOT NULL AND professionnel_id IS NOT NULL AND structure_id IS NOT NULL
     AND mode_exercice_code IS NOT NULL AND date_debut IS NOT NULL
-    AND mode_exercice_code IN (SELECT code FROM codes WHERE liste = 'tre_mode_exercice')
+    AND mode_exercice_code IN (SELECT code FROM nomenclature WHERE liste = 'tre_mode_exercice')
     AND (date_fin IS NULL OR date_fin >= date_debut)
     AND professionnel_id IN (SELECT id FROM practitioners)
     AND structure_id IN (SELECT id FROM facilities))

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from santelake.plans.loaders import load_code_lists
+from santelake.plans.loaders import known_codes
 
 RDV_COLUMNS = ("id", "structure_id", "type_rdv_code", "date_heure_debut", "date_heure_fin",
                "lieu", "objet")
@@ -96,7 +96,7 @@ def v_analyse_resultat(results: DataFrame, patient: DataFrame, professionnel: Da
 
 def all_views(db: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The five views over the extracts in ``db``."""
-    codes = load_code_lists(db["nomenclature"]).rows
+    codes = known_codes(db["nomenclature"])
     return {
         "v_professionnel": v_professionnel(db["professionnel"], codes),
         "v_situation_exercice": v_situation_exercice(

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -53,17 +54,11 @@ class TableStore:
         now = datetime.now(timezone.utc)
         counts: dict[str, int] = {}
         if paths:
-            # One scan of every written file, reading footers only, counts all tables.
-            files = (self.spark.read.schema(T.StructType([])).parquet(*paths.values())
-                     .select(F.col("_metadata.file_path").alias("file"))
-                     .groupBy("file").count().collect())
-            prefixes = {name: path.rstrip("/") + "/" for name, path in paths.items()}
-            counts = {name: 0 for name in paths}
-            for row in files:
-                for name, prefix in prefixes.items():
-                    if prefix in row["file"]:
-                        counts[name] += row["count"]
-                        break
+            # One job over the written files, reading footers only, counts all tables.
+            written = [self.spark.read.schema(T.StructType([])).parquet(path)
+                       .select(F.lit(name).alias("name")) for name, path in paths.items()]
+            found = reduce(DataFrame.union, written).groupBy("name").count().collect()
+            counts = dict.fromkeys(paths, 0) | {row["name"]: row["count"] for row in found}
         rows = [(batch_id, name, path, counts[name], now) for name, path in paths.items()]
         entry = self.spark.createDataFrame(rows, LEDGER_SCHEMA)
         ledger_path = f"{self.root}/_ledger/{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
@@ -92,7 +87,9 @@ class TableStore:
     def ledger(self) -> DataFrame:
         try:
             return self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.root}/_ledger/*")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # only a store never written has no ledger
+                raise
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
     def is_committed(self, batch_id: str) -> bool:

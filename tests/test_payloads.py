@@ -26,6 +26,16 @@ CASES = [
     ('  {"é": "ü"}  ', None),
     ('[1, 2]', None),
     ('"text"', None),
+    ('{"n": 1e400}', None),
+    ('[0.12345678901234567890]', None),
+    ("9" * 5000, None),
+    ("[" * 20000 + "]" * 20000, None),
+    ("[" * 20000 + "]" * 19999, INVALID),
+    ('[1,]', INVALID),
+    ('{"a":1,}', INVALID),
+    ('[01]', INVALID),
+    ('"a\tb"', INVALID),
+    ('\u00a0{}', INVALID),
 ]
 
 
@@ -35,17 +45,28 @@ def test_inspect_payload(text, status):
 
 
 def test_repeated_key_keeps_last_value():
-    _, normalized = inspect_payload('{"analyse": "A", "analyse": "B", "x": {"y": 1, "y": 2}}')
+    _, normalized, _ = inspect_payload('{"analyse": "A", "analyse": "B", "x": {"y": 1, "y": 2}}')
     assert json.loads(normalized) == {"analyse": "B", "x": {"y": 2}}
 
 
+def test_valid_text_is_kept_as_it_stands():
+    text = '{"a": 1e400, "b": 0.12345678901234567890}'
+    assert inspect_payload(text) == (None, text, '{"a": 0.5, "b": 0.5}')
+
+
+def test_fields_beside_a_huge_number_are_found(spark):
+    rows = spark.createDataFrame([(1, '{"patient_id": 7, "x": 1e400, "y": ' + "[" * 2000 + "]" * 2000 + '}')],
+                                 "id long, payload_json string")
+    assert alert_payload_fields(rows).first()["patient_id"] == 7
+
+
 def _brute_force_violations(root):
     rows = pq.read_table(f"{root}/alerte.parquet", columns=["id", "payload_json"]).to_pylist()
     out = set()
     for row in rows:
         if row["payload_json"] is None:
             continue
-        status, _ = inspect_payload(row["payload_json"])
+        status, *_ = inspect_payload(row["payload_json"])
         if status:
             out.add(("alerte", status, "payload_json", row["id"]))
     return out
@@ -63,7 +84,7 @@ def test_alert_payload_fields_matches_python(spark, odd):
     rows = pq.read_table(f"{odd}/alerte.parquet", columns=["id", "payload_json"]).to_pylist()
     expected = set()
     for row in rows:
-        status, normalized = inspect_payload(row["payload_json"])
+        status, normalized, _ = inspect_payload(row["payload_json"])
         if normalized is None:
             continue
         doc = json.loads(normalized)
