@@ -104,7 +104,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter(sure, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in personal_data.KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed(sure), 256).alias("base_sha256"),
+    def count(kind):
+        return F.size(F.filter(sure, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed(sure), 256).alias("base_sha256"),
                         listed(F.col("found")).alias("spans"))
