@@ -83,7 +83,8 @@ def train(docs: DataFrame, toxic: DataFrame, prior: float, *, positives: int = 4
 
     At most ``positives`` and ``unlabelled`` documents, picked by a hash of their
     ids, and the ``features`` most over-represented in toxic text are used;
-    these bound what reaches the driver.  Without toxic documents every text
+    these bound what reaches the driver.  A feature must make toxicity likelier
+    than not, chance in small counts allowed for.  Without toxic documents every text
     scores ``prior``, which is kept inside (0.001, 0.499).
     """
     prior = min(max(prior, 0.001), 0.499)
@@ -105,8 +106,9 @@ def train(docs: DataFrame, toxic: DataFrame, prior: float, *, positives: int = 4
     pooled = (pos + rest) / (n_pos + n_all)
     excess = (pos / n_pos - rest / n_all) / F.sqrt(pooled * (1 - pooled) * (1 / n_pos + 1 / n_all))
     telling = (sample.select("positive", F.explode("features").alias("feature")).groupBy("feature")
-               .agg(excess.alias("excess"), (pos / n_pos / F.greatest(rest / n_all, F.lit(1e-9))).alias("ratio"))
-               .where("excess > 4 AND ratio > 2").orderBy(F.desc("excess"), "feature").limit(features))
+               .agg(excess.alias("excess"), ((pos - F.sqrt(pos)) / n_pos
+                                                    / ((rest + 1) / n_all)).alias("ratio"))
+               .where((F.col("excess") > 4) & (F.col("ratio") * prior > 0.5)).orderBy(F.desc("excess"), "feature").limit(features))
     names = np.sort(np.array([row.feature for row in telling.collect()], np.int64))
     if not len(names):
         return empty
