@@ -187,11 +187,11 @@ def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[tuple[int, int,
     return found
 
 
-def _enough_digits(text: str, kind: int) -> bool:
-    """Whether a tagged span could be of its kind: tagging errors are mostly fragments."""
+def _is_possible(text: str, kind: int) -> bool:
+    """Whether a tagged span has the digits of its kind; a card number also has a check digit."""
     count = len(_digits(text))
     return ("@" in text and "." in text, 4 <= count <= 12 and text.count(".") == 3,
-            14 <= count <= 19, 9 <= count <= 15)[kind]
+            14 <= count <= 19 and _passes_luhn(_digits(text)), 9 <= count <= 15)[kind]
 
 
 def personal_data_spans(text: Column, tagger: Tagger | None = None) -> Column:
@@ -215,7 +215,7 @@ def personal_data_spans(text: Column, tagger: Tagger | None = None) -> Column:
             for start, end, kind in tagged:
                 piece = text[start:end]
                 start, end = start + len(piece) - len(piece.lstrip()), end - len(piece) + len(piece.rstrip())
-                if (_enough_digits(text[start:end], kind)
+                if (_is_possible(text[start:end], kind)
                         and not ((taken[:, 0] < end) & (taken[:, 1] > start)).any()):
                     added.append((start, end, kind))
             out[i] = [{"start": a, "end": b, "kind": KINDS[k], "by_pattern": p} for a, b, k, p in sorted(
