@@ -7,9 +7,10 @@ those shingles in the same order; this follows edit similarity rather than share
 vocabulary.  Texts that agree on one of several sketches are candidates, and a
 banded alignment of their shingle sequences decides.
 
-Equal texts are grouped first and stand behind one representative.  Within a
-group of texts that agree on a sketch, each is compared with two leaders, never
-with all others, and links join into classes.
+Equal texts are grouped first and stand behind one representative.  Texts that
+agree on a sketch are compared with a few leaders among them, never all with all,
+and links join into classes.  As long as that finds links, it is repeated with new
+leaders wherever different classes still agree on a sketch.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ from santelake.llm.tokens import hashed_words, mix, text_groups
 #: similarity 0.8 agree on a sketch with chance 0.8 ** 3, and on none of 16 with 0.00001.
 WIDTH, KEPT, SKETCHES = 5, 3, 16
 
+#: Leaders of a sketch in each later pass.
+LEADERS = 8
+
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -154,6 +158,23 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
             .where(alike(F.col("left"), F.col("right"), least)).select("a", "b"))
 
 
+def _leader_pairs(placed: DataFrame, seeds: range) -> DataFrame:
+    """Pairs (a, b, shared) of texts in different classes that agree on sketches, b the greater id.
+
+    ``placed`` has doc_id, class, i and sketch.  Texts are paired with the leaders
+    of their sketch only, one per seed, so pairs grow with the texts.  Leaders are
+    drawn by a hash of the id, which makes the sketches of one cluster tend to agree on them.
+    """
+    leaders = placed.groupBy("i", "sketch").agg(
+        F.min("class").alias("low"), F.max("class").alias("high"),
+        F.array_distinct(F.array(*[F.min(F.struct(F.xxhash64(F.lit(seed), "doc_id").alias("draw"), F.struct(
+            F.col("doc_id").alias("leader"), F.col("class").alias("led")).alias("who")))["who"] for seed in seeds])).alias("leaders"))
+    met = placed.join(leaders.where("low <> high"), ["i", "sketch"]).select(
+        "doc_id", "class", F.explode("leaders").alias("by")).where("class <> by.led")
+    return (met.select(F.least("doc_id", "by.leader").alias("a"), F.greatest("doc_id", "by.leader").alias("b"), "doc_id")
+            .groupBy("a", "b").agg(F.count("*").alias("shared")))
+
+
 def near_duplicate_classes(docs: DataFrame, *, least: float = 0.8) -> DataFrame:
     """(doc_id, class_id) for every document: the smallest id among its near and exact copies.
 
@@ -169,30 +190,28 @@ def near_duplicate_classes(docs: DataFrame, *, least: float = 0.8) -> DataFrame:
         texts.select("doc_id", order_sketches("text").alias("sketches"))
         .join(groups.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
         .select("doc_id", F.posexplode("sketches").alias("i", "sketch")), "sketches")
-    # Two leaders of each bucket, drawn by hashes so that a cluster's buckets tend to agree on them.
-    leaders = sketches.groupBy("i", "sketch").agg(*[
-        F.min(F.struct(F.xxhash64(F.lit(seed), "doc_id"), "doc_id"))["doc_id"].alias(f"leader{seed}")
-        for seed in (0, 1)], F.count("*").alias("size")).where("size > 1")
-    pairs = saved(sketches.join(leaders, ["i", "sketch"])
-                  .select(F.col("doc_id").alias("b"), F.explode(F.array("leader0", "leader1")).alias("a"))
-                  .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                  .groupBy("a", "b").agg(F.count("*").alias("shared")), "candidates")
-    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
+    crowded = sketches.groupBy("i", "sketch").count().where("count > 1").select("i", "sketch")
+    shared = saved(sketches.join(crowded, ["i", "sketch"]), "shared-sketches")
+    wanted = saved(shared.select("doc_id").distinct(), "candidate-ids")
     kept = saved(texts.join(broadcast_if_small(wanted), "doc_id", "left_semi").dropDuplicates(["doc_id"]),
                  "candidate-texts")
-    # Most copies are settled by the one partner they share most sketches with.
-    best = pairs.groupBy("b").agg(F.max(F.struct("shared", "a"))["a"].alias("a")).select("a", "b")
+    # Most copies are settled by the one leader they share most sketches with.
+    alone = shared.withColumn("class", F.col("doc_id"))
+    best = (_leader_pairs(alone, range(2)).groupBy("b").agg(F.max(F.struct("shared", "a"))["a"].alias("a"))
+            .select("a", "b"))
     links = saved(_verified(best, kept, least), "links")
     classes = connected_classes(links)
-
-    def class_of(node: str) -> DataFrame:
-        return classes.select(F.col("node").alias(node), F.col("class").alias(f"class_{node}"))
-
-    open_pairs = (pairs.select("a", "b").join(best, ["a", "b"], "left_anti")
-                  .join(class_of("a"), "a", "left").join(class_of("b"), "b", "left")
-                  .where("class_a IS NULL OR class_b IS NULL OR class_a <> class_b").select("a", "b"))
-    more = saved(_verified(open_pairs, kept, least), "links")
-    classes = connected_classes(links.union(more))
+    # Where classes still meet on a sketch, fresh leaders look for links between them.
+    seeds = 2
+    while True:
+        placed = shared.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+            "class", F.coalesce("class", "doc_id"))
+        more = saved(_verified(_leader_pairs(placed, range(seeds, seeds + LEADERS)).select("a", "b"), kept, least),
+                     "links")
+        if more.isEmpty():
+            break
+        links, seeds = links.union(more), seeds + LEADERS
+        classes = connected_classes(links)
     grouped = groups.join(classes, groups["first"] == classes["node"], "left").select(
         "key", F.coalesce("class", "first").alias("class_id"))
     known = members.join(grouped, "key", "left").select(
