@@ -28,7 +28,7 @@ from santelake.llm.tokens import hashed_words, mix, text_groups
 WIDTH, KEPT, SKETCHES = 5, 3, 16
 
 #: Leaders of a sketch in each later pass.
-LEADERS = 8
+LEADERS = 3
 
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
