@@ -122,8 +122,10 @@ def alike(left: Column, right: Column, least: float) -> Column:
     @F.arrow_udf("boolean")
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
         with np.errstate(over="ignore"):
-            return pa.array([aligned_similarity(a, b, least) >= least
-                             for a, b in zip(_shingle_lists(left), _shingle_lists(right))], pa.bool_())
+            # A few pairs at a time, so that few shingle lists are held at once.
+            return pa.array([aligned_similarity(a, b, least) >= least for at in range(0, len(left), 64)
+                             for a, b in zip(_shingle_lists(left.slice(at, 64)),
+                                             _shingle_lists(right.slice(at, 64)))], pa.bool_())
 
     return compare(left, right)
 
