@@ -9,8 +9,9 @@ banded alignment of their shingle sequences decides.
 
 Equal texts are grouped first and stand behind one representative.  Texts that
 agree on a sketch are compared with a few leaders among them, never all with all,
-and links join into classes.  As long as that finds links, it is repeated with new
-leaders wherever different classes still agree on a sketch.
+and links join into classes.  Where different classes still meet on two sketches,
+further leaders stand for each of them, and only the likeliest pairs of two classes
+are compared, so that a cluster of thousands costs no more than as many single texts.
 """
 
 from __future__ import annotations
@@ -27,8 +28,11 @@ from santelake.llm.tokens import hashed_words, mix, text_groups
 #: similarity 0.8 agree on a sketch with chance 0.8 ** 3, and on none of 16 with 0.00001.
 WIDTH, KEPT, SKETCHES = 5, 3, 16
 
-#: Leaders of a sketch in each later pass.
-LEADERS = 3
+#: Leaders of the texts that agree on two sketches, and pairs compared for two classes in one pass.
+LEADERS, TRIES = 3, 8
+
+#: How far apart the two sketches are, for each later pass.
+STEPS = ((1,), (2, 3), (4, 5, 6))
 
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -160,21 +164,50 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
             .where(alike(F.col("left"), F.col("right"), least)).select("a", "b"))
 
 
-def _leader_pairs(placed: DataFrame, seeds: range) -> DataFrame:
-    """Pairs (a, b, shared) of texts in different classes that agree on sketches, b the greater id.
+def _settling_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of every text with the one leader that it shares most sketches with.
+
+    ``shared`` has doc_id and bucket.  The leaders of a bucket are drawn by a hash of
+    the id, which makes the buckets of one cluster tend to agree on them.
+    """
+    leaders = shared.groupBy("bucket").agg(F.array_distinct(F.array(*[
+        F.min_by("doc_id", F.xxhash64(F.lit(seed), "doc_id")) for seed in range(2)])).alias("leaders"))
+    met = shared.join(leaders, "bucket").select("doc_id", F.explode("leaders").alias("leader")).where("doc_id <> leader")
+    return (met.groupBy(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
+            .agg(F.count("*").alias("shared")).groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a"))
+            .select("a", "b"))
+
+
+def _two_sketches(sketches: Column, step: int) -> Column:
+    """One bucket for each sketch together with the one ``step`` places on."""
+    return F.transform(sketches, lambda sketch, i: F.xxhash64(sketch, F.get(sketches, (i + step) % SKETCHES)))
+
+
+def _meeting_pairs(placed: DataFrame, steps: tuple[int, ...]) -> DataFrame:
+    """Pairs (a, b) of texts in different classes: the likeliest to be alike for each two classes that meet.
 
-    ``placed`` has doc_id, class, i and sketch.  Texts are paired with the leaders
-    of their sketch only, one per seed, so pairs grow with the texts.  Leaders are
-    drawn by a hash of the id, which makes the sketches of one cluster tend to agree on them.
+    ``placed`` has doc_id, class and sketches.  Classes meet where their texts agree
+    on two sketches and one of them is a leader there.  The pairs found for two
+    classes fall into TRIES random parts, and of each part the pair that agrees on
+    most sketches is returned.
     """
-    leaders = placed.groupBy("i", "sketch").agg(
+    buckets = F.flatten(F.array(*[_two_sketches(F.col("sketches"), step) for step in steps]))
+    met = placed.select("doc_id", "class", F.explode(buckets).alias("bucket"))
+    text = F.struct(F.col("doc_id").alias("leader"), F.col("class").alias("led"))
+    leaders = met.groupBy("bucket").agg(
         F.min("class").alias("low"), F.max("class").alias("high"),
-        F.array_distinct(F.array(*[F.min(F.struct(F.xxhash64(F.lit(seed), "doc_id").alias("draw"), F.struct(
-            F.col("doc_id").alias("leader"), F.col("class").alias("led")).alias("who")))["who"] for seed in seeds])).alias("leaders"))
-    met = placed.join(leaders.where("low <> high"), ["i", "sketch"]).select(
-        "doc_id", "class", F.explode("leaders").alias("by")).where("class <> by.led")
-    return (met.select(F.least("doc_id", "by.leader").alias("a"), F.greatest("doc_id", "by.leader").alias("b"), "doc_id")
-            .groupBy("a", "b").agg(F.count("*").alias("shared")))
+        F.array_distinct(F.array(*[F.min_by(text, F.xxhash64(F.lit(seed), "bucket", "doc_id"))
+                                   for seed in range(LEADERS)])).alias("leaders"))
+    leaders = leaders.where("low <> high").select("bucket", F.inline("leaders"))
+    pairs = met.join(leaders, "bucket").where("class <> led").select(
+        F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(placed.select(F.col("doc_id").alias(side), F.col("class").alias(f"{side}_class"),
+                                         F.col("sketches").alias(f"{side}_sketches")), side)
+    agreed = F.size(F.array_intersect("a_sketches", "b_sketches"))
+    return (pairs.groupBy(F.least("a_class", "b_class"), F.greatest("a_class", "b_class"),
+                          F.pmod(F.xxhash64("a", "b"), F.lit(TRIES)))
+            .agg(F.max(F.struct(agreed, "a", "b")).alias("best")).select("best.a", "best.b"))
 
 
 def near_duplicate_classes(docs: DataFrame, *, least: float = 0.8) -> DataFrame:
@@ -190,29 +223,23 @@ def near_duplicate_classes(docs: DataFrame, *, least: float = 0.8) -> DataFrame:
     groups = saved(groups, "text-groups")
     sketches = saved(
         texts.select("doc_id", order_sketches("text").alias("sketches"))
-        .join(groups.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        .select("doc_id", F.posexplode("sketches").alias("i", "sketch")), "sketches")
-    crowded = sketches.groupBy("i", "sketch").count().where("count > 1").select("i", "sketch")
-    shared = saved(sketches.join(crowded, ["i", "sketch"]), "shared-sketches")
+        .join(groups.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]),
+        "sketches")
+    single = sketches.select("doc_id", F.explode("sketches").alias("bucket"))
+    crowded = single.groupBy("bucket").count().where("count > 1").select("bucket")
+    shared = saved(single.join(crowded, "bucket"), "shared-sketches")
     wanted = saved(shared.select("doc_id").distinct(), "candidate-ids")
     kept = saved(texts.join(broadcast_if_small(wanted), "doc_id", "left_semi").dropDuplicates(["doc_id"]),
                  "candidate-texts")
     # Most copies are settled by the one leader they share most sketches with.
-    alone = shared.withColumn("class", F.col("doc_id"))
-    best = (_leader_pairs(alone, range(2)).groupBy("b").agg(F.max(F.struct("shared", "a"))["a"].alias("a"))
-            .select("a", "b"))
-    links = saved(_verified(best, kept, least), "links")
+    links = saved(_verified(_settling_pairs(shared), kept, least), "links")
     classes = connected_classes(links)
-    # Where classes still meet on a sketch, fresh leaders look for links between them.
-    seeds = 2
-    while True:
-        placed = shared.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-            "class", F.coalesce("class", "doc_id"))
-        more = saved(_verified(_leader_pairs(placed, range(seeds, seeds + LEADERS)).select("a", "b"), kept, least),
-                     "links")
-        if more.isEmpty():
-            break
-        links, seeds = links.union(more), seeds + LEADERS
+    # Where classes still meet on two sketches, further leaders look for links between them.
+    rest = saved(sketches.join(broadcast_if_small(wanted), "doc_id", "left_semi"), "candidate-sketches")
+    for steps in STEPS:
+        placed = saved(rest.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+            "doc_id", F.coalesce("class", "doc_id").alias("class"), "sketches"), "placed")
+        links = links.union(saved(_verified(_meeting_pairs(placed, steps), kept, least), "links"))
         classes = connected_classes(links)
     grouped = groups.join(classes, groups["first"] == classes["node"], "left").select(
         "key", F.coalesce("class", "first").alias("class_id"))
