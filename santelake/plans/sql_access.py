@@ -29,21 +29,20 @@ _TOKENS = re.compile(r"""
 """, re.VERBOSE | re.DOTALL)
 
 _FORBIDDEN_CALLS = ("reflect", "java_method", "try_reflect", "identifier", "read_files")
-_STATEMENTS = ("insert", "create", "drop", "alter", "delete", "update", "merge", "truncate",
-               "set", "reset", "add", "cache", "uncache", "refresh", "msck", "load", "use",
-               "grant", "revoke", "analyze", "call", "execute", "declare", "describe",
-               "show", "explain", "overwrite", "repair")
+# A WITH clause may also precede a statement that writes; elsewhere such words are ordinary names.
+_WRITES_AFTER_WITH = re.compile(
+    r"\binsert\s+(?:into|overwrite)\b|\)\s*(?:delete\s+from|merge\s+into|update\s+\S+\s+set)\b")
 _FILE_FORMATS = ("parquet", "json", "csv", "orc", "text", "avro", "binaryfile", "delta", "xml")
 
 
-def _mask(text: str) -> str:
-    """The text with comments removed and literals replaced by placeholders.
+def _mask(text: str) -> tuple[str, int]:
+    """The text without comments and with placeholders for literals, and where its last ';' is in ``text``.
 
     Backquoted identifiers become ``Q`` (or ``P`` when they look like a
     path), so the checks below see only the query's own words.
     """
     out = []
-    pos = 0
+    pos, last = 0, -1
     while pos < len(text):
         match = _TOKENS.match(text, pos)
         if match is None:
@@ -58,19 +57,21 @@ def _mask(text: str) -> str:
             out.append(" `P` " if "/" in piece or ":" in piece else " Q ")
         else:
             out.append(piece)
+            if ";" in piece:
+                last = pos + piece.rindex(";")
         pos = match.end()
-    return "".join(out)
+    return "".join(out), last
 
 
 def check_read_only(text: str) -> str:
     """The query text, stripped of a final ';', if it is one read-only query."""
     if not text or not text.strip():
         raise NotReadOnly("empty query")
-    masked = _mask(text).strip()
+    masked, last = _mask(text)
+    masked = masked.strip()
     if masked.endswith(";"):
         masked = masked[:-1].rstrip()
-        text = text.rstrip()
-        text = text[:text.rfind(";")]
+        text = text[:last]
     if ";" in masked:
         raise NotReadOnly("more than one statement")
     words = re.findall(r"[A-Za-z_][A-Za-z_0-9]*", masked.lower())
@@ -84,9 +85,8 @@ def check_read_only(text: str) -> str:
         raise NotReadOnly("external scripts are not allowed")
     if "`p`" in lowered or re.search(rf"\b({'|'.join(_FILE_FORMATS)})\s*\.\s*(`p`|q\b)", lowered):
         raise NotReadOnly("reading files by path is not allowed")
-    for word in _STATEMENTS:
-        if word in words:
-            raise NotReadOnly(f"{word.upper()} is not allowed in a read-only query")
+    if words[0] == "with" and _WRITES_AFTER_WITH.search(lowered):
+        raise NotReadOnly("only SELECT may follow a WITH clause")
     return text
 
 

@@ -16,6 +16,8 @@ ACCEPTED = [
     "/* block */ SELECT 'a;b' AS text",
     "SELECT id FROM patient p JOIN cercle_de_soin c ON c.patient_id = p.id",
     "SELECT collect_set(id) FROM patient",
+    "SELECT count(*) AS load FROM patient",
+    "WITH p AS (SELECT 1 AS use) SELECT use AS show FROM p",
 ]
 REFUSED = [
     "",
@@ -25,6 +27,7 @@ REFUSED = [
     "INSERT INTO patient SELECT * FROM patient",
     "SELECT 1; SELECT 2",
     "WITH p AS (SELECT 1) INSERT INTO patient SELECT * FROM p",
+    "WITH p AS (SELECT 1 AS id) FROM p INSERT INTO patient SELECT id",
     "SELECT reflect('java.lang.System', 'exit', '0')",
     "SELECT java_method('java.lang.Math', 'abs', -1)",
     "SELECT TRANSFORM(id) USING 'cat' FROM patient",
@@ -46,6 +49,25 @@ def test_refuses(text):
         check_read_only(text)
 
 
+def test_drops_final_semicolon_before_a_comment():
+    assert check_read_only("SELECT 1; -- done; ok") == "SELECT 1"
+
+
+@pytest.mark.parametrize("text", [
+    "WITH p AS (SELECT 1 AS id) DELETE FROM patient",
+    "WITH p AS (SELECT 1 AS id) FROM p INSERT INTO patient SELECT id",
+    "(SELECT 1) DROP TABLE patient",
+])
+def test_parser_refuses_statements_that_write(spark, small, text):
+    with pytest.raises(NotReadOnly):
+        read_only_sql(spark, read_extracts(spark, small), text)
+
+
+def test_alias_may_be_a_statement_word(spark, small):
+    df = read_only_sql(spark, read_extracts(spark, small), "SELECT count(*) AS load FROM patient")
+    assert df.columns == ["load"]
+
+
 def test_runs_over_views(spark, small):
     df = read_only_sql(spark, read_extracts(spark, small),
                        "SELECT count(*) AS n FROM v_analyse_resultat;")
