@@ -7,11 +7,11 @@ those shingles in the same order; this follows edit similarity rather than share
 vocabulary.  Texts that agree on one of several sketches are candidates, and a
 banded alignment of their shingle sequences decides.
 
-Equal texts are grouped first and stand behind one representative.  Texts that
-agree on a sketch are compared with a few leaders among them, never all with all,
-and links join into classes.  Where different classes still meet on two sketches,
-further leaders stand for each of them, and only the likeliest pairs of two classes
-are compared, so that a cluster of thousands costs no more than as many single texts.
+Equal texts are grouped first and stand behind one representative.  Most copies are
+settled by one comparison each, with a leader among the texts that agree on a sketch,
+and links join into classes.  Wherever texts of different classes still agree on a
+sketch, all of them are compared, in blocks of bounded size: first by the shingles they
+share, counted for a whole block at once, and then by alignment where that can suffice.
 """
 
 from __future__ import annotations
@@ -28,11 +28,8 @@ from santelake.llm.tokens import hashed_words, mix, text_groups
 #: similarity 0.8 agree on a sketch with chance 0.8 ** 3, and on none of 16 with 0.00001.
 WIDTH, KEPT, SKETCHES = 5, 3, 16
 
-#: Leaders of the texts that agree on two sketches, and pairs compared for two classes in one pass.
-LEADERS, TRIES = 3, 8
-
-#: How far apart the two sketches are, for each later pass.
-STEPS = ((1,), (2, 3), (4, 5, 6))
+#: Bytes of text on each side of a block of comparisons, and what a text counts besides its own bytes.
+BLOCK_BYTES, TEXT_BYTES = 4 << 20, 8 << 10
 
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -89,6 +86,11 @@ def order_sketches(texts: pa.Array) -> pa.Array:
         return pa.array([_sketches(s) for s in _shingle_lists(texts)], pa.list_(pa.int64()))
 
 
+def _needed(total: np.ndarray | int, least: float) -> np.ndarray:
+    """Shingles that two texts with ``total`` shingles must share for a similarity of ``least``."""
+    return np.ceil(total * least / (1 + least) - 1e-9).astype(int)
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     """Shingles that two sequences share in order, over all their shingles; 0 if surely below ``least``.
 
@@ -97,7 +99,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     matched pair cannot be further apart than that, which gives the band.
     """
     total = len(a) + len(b)
-    need = int(np.ceil(total * least / (1 + least) - 1e-9))
+    need = int(_needed(total, least))
     if len(np.intersect1d(a, b, assume_unique=True)) < need:
         return 0.0
     short = min(len(a), len(b))
@@ -178,36 +180,89 @@ def _settling_pairs(shared: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
-def _two_sketches(sketches: Column, step: int) -> Column:
-    """One bucket for each sketch together with the one ``step`` places on."""
-    return F.transform(sketches, lambda sketch, i: F.xxhash64(sketch, F.get(sketches, (i + step) % SKETCHES)))
-
-
-def _meeting_pairs(placed: DataFrame, steps: tuple[int, ...]) -> DataFrame:
-    """Pairs (a, b) of texts in different classes: the likeliest to be alike for each two classes that meet.
-
-    ``placed`` has doc_id, class and sketches.  Classes meet where their texts agree
-    on two sketches and one of them is a leader there.  The pairs found for two
-    classes fall into TRIES random parts, and of each part the pair that agrees on
-    most sketches is returned.
+def _shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each text on the left shares with each one on the right."""
+    both = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    common = np.zeros((len(left), len(right)), np.float32)
+    if not len(both):
+        return common
+    places = []
+    for side in (left, right):
+        shingles = np.concatenate(side)
+        column = np.minimum(np.searchsorted(both, shingles), len(both) - 1)
+        known = both[column] == shingles
+        places.append((np.repeat(np.arange(len(side)), [len(s) for s in side])[known], column[known]))
+    for start in range(0, len(both), 4096):
+        width = min(4096, len(both) - start)
+        marks = []
+        for side, (row, column) in zip((left, right), places):
+            here = (column >= start) & (column < start + width)
+            marks.append(np.zeros((len(side), width), np.float32))
+            marks[-1][row[here], column[here] - start] = 1
+        common += marks[0] @ marks[1].T
+    return common
+
+
+def _block_links(block: pa.Table, least: float) -> pa.Table:
+    """Links (a, b) that join all classes with alike texts on the two sides of a block.
+
+    Two classes that earlier links of the block have joined need no further one.
+    """
+    sides = [block.filter(pc.equal(block["minor"], minor)) for minor in (True, False)]
+    links = []
+    if all(len(side) for side in sides):
+        with np.errstate(over="ignore"):
+            left, right = (_shingle_lists(side["text"].combine_chunks()) for side in sides)
+        ids = [side["doc_id"].to_pylist() for side in sides]
+        classes = [side["class"].to_pylist() for side in sides]
+        joined: dict = {}
+
+        def whole(part):
+            while part in joined:
+                part = joined[part]
+            return part
+
+        total = np.add.outer([len(s) for s in left], [len(s) for s in right])
+        for i, j in np.argwhere(_shared_shingles(left, right) >= _needed(total, least)).tolist():
+            a, b = whole(classes[0][i]), whole(classes[1][j])
+            if a != b and aligned_similarity(left[i], right[j], least) >= least:
+                joined[max(a, b)] = min(a, b)
+                links.append((ids[0][i], ids[1][j]))
+    return pa.table({name: pa.array([link[at] for link in links], block.schema.field("doc_id").type)
+                     for at, name in enumerate("ab")})
+
+
+def _links_between(shared: DataFrame, classes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) between all classes with alike texts that agree on a sketch.
+
+    ``shared`` has doc_id and bucket.  Texts of a bucket's largest class need no
+    comparison with each other, so one side of its blocks holds the other texts only.
+    Both sides are scattered over as many parts as their size asks for.
     """
-    buckets = F.flatten(F.array(*[_two_sketches(F.col("sketches"), step) for step in steps]))
-    met = placed.select("doc_id", "class", F.explode(buckets).alias("bucket"))
-    text = F.struct(F.col("doc_id").alias("leader"), F.col("class").alias("led"))
-    leaders = met.groupBy("bucket").agg(
-        F.min("class").alias("low"), F.max("class").alias("high"),
-        F.array_distinct(F.array(*[F.min_by(text, F.xxhash64(F.lit(seed), "bucket", "doc_id"))
-                                   for seed in range(LEADERS)])).alias("leaders"))
-    leaders = leaders.where("low <> high").select("bucket", F.inline("leaders"))
-    pairs = met.join(leaders, "bucket").where("class <> led").select(
-        F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
-    for side in ("a", "b"):
-        pairs = pairs.join(placed.select(F.col("doc_id").alias(side), F.col("class").alias(f"{side}_class"),
-                                         F.col("sketches").alias(f"{side}_sketches")), side)
-    agreed = F.size(F.array_intersect("a_sketches", "b_sketches"))
-    return (pairs.groupBy(F.least("a_class", "b_class"), F.greatest("a_class", "b_class"),
-                          F.pmod(F.xxhash64("a", "b"), F.lit(TRIES)))
-            .agg(F.max(F.struct(agreed, "a", "b")).alias("best")).select("best.a", "best.b"))
+    sizes = texts.select("doc_id", (F.octet_length("text") + TEXT_BYTES).cast("long").alias("size"))
+    placed = saved(shared.join(sizes, "doc_id").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                   .withColumn("class", F.coalesce("class", "doc_id")), "placed")
+    buckets = (placed.groupBy("bucket", "class").agg(F.sum("size").alias("size")).groupBy("bucket")
+               .agg(F.max(F.struct("size", "class")).alias("main"), F.sum("size").alias("size"))
+               .where("size > main.size").select(
+                   "bucket", F.col("main.class").alias("main"),
+                   F.ceil((F.col("size") - F.col("main.size")) / BLOCK_BYTES).alias("minor_parts"),
+                   F.ceil(F.col("size") / BLOCK_BYTES).alias("parts")))
+    met = placed.join(buckets, "bucket")
+
+    def own(parts):
+        return F.pmod(F.xxhash64("doc_id"), F.col(parts))
+
+    def every(parts):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
+
+    minors = met.where("class <> main").select(
+        "doc_id", "class", "bucket", F.lit(True).alias("minor"), own("minor_parts").alias("i"), every("parts").alias("j"))
+    others = met.select(
+        "doc_id", "class", "bucket", F.lit(False).alias("minor"), every("minor_parts").alias("i"), own("parts").alias("j"))
+    node = texts.schema["doc_id"].dataType.simpleString()
+    return (minors.union(others).join(texts, "doc_id").groupBy("bucket", "i", "j")
+            .applyInArrow(lambda block: _block_links(block, least), f"a {node}, b {node}"))
 
 
 def near_duplicate_classes(docs: DataFrame, *, least: float = 0.8) -> DataFrame:
@@ -234,13 +289,9 @@ def near_duplicate_classes(docs: DataFrame, *, least: float = 0.8) -> DataFrame:
     # Most copies are settled by the one leader they share most sketches with.
     links = saved(_verified(_settling_pairs(shared), kept, least), "links")
     classes = connected_classes(links)
-    # Where classes still meet on two sketches, further leaders look for links between them.
-    rest = saved(sketches.join(broadcast_if_small(wanted), "doc_id", "left_semi"), "candidate-sketches")
-    for steps in STEPS:
-        placed = saved(rest.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "doc_id", F.coalesce("class", "doc_id").alias("class"), "sketches"), "placed")
-        links = links.union(saved(_verified(_meeting_pairs(placed, steps), kept, least), "links"))
-        classes = connected_classes(links)
+    # Where classes still meet on a sketch, all their texts are compared.
+    links = links.union(saved(_links_between(shared, classes, kept, least), "links"))
+    classes = connected_classes(links)
     grouped = groups.join(classes, groups["first"] == classes["node"], "left").select(
         "key", F.coalesce("class", "first").alias("class_id"))
     known = members.join(grouped, "key", "left").select(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +75,26 @@ def test_near_copies_share_a_class(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: first[g] for i, g in group.items()}
 
 
+def test_large_group_of_borderline_copies_matches_all_pairs(spark):
+    # Made-up copies of one text, each with a few words replaced.
+    rng = random.Random(1)
+    base = [f"word{i}" for i in range(150)]
+    rows = []
+    for i in range(500):
+        words = list(base)
+        for at in rng.sample(range(150), rng.choice((2, 3, 3, 4))):
+            words[at] = f"other{rng.randrange(10 ** 6)}"
+        rows.append((i, " ".join(words)))
+    shingles = near_duplicates._shingle_lists(pa.array([text for _, text in rows]))
+    expected = list(range(len(rows)))
+    for a, b in itertools.combinations(range(len(rows)), 2):
+        low, high = sorted((expected[a], expected[b]))
+        if low != high and near_duplicates.aligned_similarity(shingles[a], shingles[b], 0.8) >= 0.8:
+            expected = [low if c == high else c for c in expected]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert dict(near_duplicates.near_duplicate_classes(docs).collect()) == dict(enumerate(expected))
+
+
 def test_whole_benchmark_passages_are_found(spark, medium, texts):
     def plain(text):
         return " ".join(re.findall(r"[^\W_]+", (text or "").lower()))
