@@ -17,17 +17,18 @@ def shuffled_shards(docs: DataFrame, shards: int, *, seed: int = 0, bucket_bytes
     """Every record of ``docs`` with its ``shard`` and ``slot`` (from 0, without gaps).
 
     Null and empty texts count as records like any other, and repeated rows
-    stay.  Rows are scattered by doc_id, so only rows with one id share a bucket
-    by design.  Every run deals out all records evenly; the order inside a
-    bucket may differ between runs that partition the data differently.  Input
-    columns named shard or slot are replaced.
+    stay.  Rows are scattered by doc_id, text and their place in the input, so
+    rows without an id or with a repeated one fill all buckets evenly too.  Every
+    run deals out all records evenly; the order may differ between runs that
+    partition the data differently.  Input columns named shard or slot are replaced.
     """
     docs = docs.drop("shard", "slot")
     total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     buckets = total // bucket_bytes + 1
     record = F.struct(F.xxhash64(F.lit(seed), "doc_id").alias("_order"), *docs.columns)
-    gathered = (docs.groupBy(F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(buckets)).alias("bucket"))
-                .agg(F.sort_array(F.collect_list(record)).alias("records")))
+    scattered = F.xxhash64(F.lit(seed + 1), "doc_id", "text", F.monotonically_increasing_id())
+    gathered = (docs.select(F.pmod(scattered, F.lit(buckets)).alias("bucket"), record.alias("record")).groupBy("bucket")
+                .agg(F.sort_array(F.collect_list("record")).alias("records")))
     mixed = saved(gathered.select("bucket", F.posexplode(F.shuffle("records", F.lit(seed)))
                                   .alias("at", "record")).select("bucket", "at", "record.*").drop("_order"),
                   "shuffled")

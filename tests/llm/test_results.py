@@ -147,6 +147,20 @@ def test_shards_are_even_and_without_gaps(spark, medium):
     assert max(map(len, places.values())) - min(map(len, places.values())) <= 1
 
 
+def test_rows_without_an_id_fill_all_buckets(spark, monkeypatch):
+    tables = {}
+
+    def keep(df, purpose, save=sharding.saved):
+        tables[purpose] = save(df, purpose)
+        return tables[purpose]
+
+    monkeypatch.setattr(sharding, "saved", keep)
+    docs = spark.range(2000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("same text").alias("text"))
+    assert sharding.shuffled_shards(docs, 4, bucket_bytes=14600).select("shard", "slot").distinct().count() == 2000
+    rows = [r["count"] for r in tables["shuffled"].groupBy("bucket").count().collect()]
+    assert len(rows) == 11 and max(rows) < 300
+
+
 def test_bad_hosts_are_blocked_and_rare_ones_follow_their_domain(spark):
     rows = [("spam.bad.com", True)] * 60 + [(f"h{i}.bad.com", True) for i in range(30)] + [
         (f"h{i}.good.com", False) for i in range(60)] + [("new.bad.com", None), ("new.good.com", None)]
