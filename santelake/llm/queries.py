@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from santelake.llm import (
-    decontamination, line_spread, mixing, near_duplicates as near_duplicate_model,
-    personal_data, rule_cascade, sharding, site_quality, toxicity as toxicity_model,
+    decontamination, exact_copies as exact_copy_model, line_spread, mixing, near_duplicates as near_duplicate_model,
+    personal_data, ranked_search, rule_cascade, sharding, site_quality, toxicity as toxicity_model,
     url_reputation)
 from santelake.llm.url_reputation import UrlRule
 
@@ -109,3 +109,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed(sure), 256).alias("base_sha256"),
                         listed(F.col("found")).alias("spans"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the copy that stays in its place."""
+    return exact_copy_model.exact_copies(_table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents most like each benchmark item."""
+    return ranked_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
