@@ -31,8 +31,12 @@ from santelake.llm.tokens import WORD_BYTES, Words, hashed_words, mix, text_grou
 #: Occurrences of a term at which a document reaches the next level.
 LEVELS = np.array([1, 2, 3, 5, 9])
 
-#: Places for each entry of a signature, places set by an entry, and documents in a block.
-PLACES, HASHES, BLOCK = 12, 3, 1024
+#: Places for each entry of a signature, places set by an entry, documents in a block, and
+#: entries of its largest document over those of its smallest.
+PLACES, HASHES, BLOCK, SPREAD = 12, 3, 1024, 1.25
+
+#: Documents with the highest bounds that are scored first, for each one wanted.
+LIKELY = 5
 
 #: Queries answered in one pass over the index; their terms are sent to every task.
 QUERIES = 2000
@@ -75,8 +79,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [np.zeros(0, np.uint64), *(t for t, _ in counted)]), return_counts=True)
             first = 0
             while first < len(order):
-                # Up to twice the entries of the smallest document, so that no signature is much too wide.
-                last = min(first + BLOCK, int(np.searchsorted(entries[order], 2 * entries[order[first]], "right")))
+                last = min(first + BLOCK, int(np.searchsorted(entries[order], SPREAD * entries[order[first]], "right")))
                 rows = order[first:last]
                 width = PLACES * int(entries[rows[-1]])
                 bits = np.zeros((width, -(-len(rows) // 8) * 8), bool)
@@ -151,7 +154,7 @@ def _bounds(queries: Queries, ids: pa.Array, lengths: np.ndarray, slices: bytes)
     reach = np.append(queries.gain(LEVELS[1:] - 1, int(lengths.min())), _MOST)
     steps = np.diff(reach, prepend=0).astype(np.float32)
     for of, weights in zip(queries.of, queries.weights):
-        bits = np.unpackbits(present[of].reshape(len(of) * len(LEVELS), -1), axis=1, count=len(ids))
+        bits = np.unpackbits(present[of].reshape(len(of) * len(LEVELS), table.shape[1]), axis=1, count=len(ids))
         share = np.outer(weights.astype(np.float32), steps).ravel()
         yield (share @ bits.astype(np.float32)) * np.float32(1.0001)
 
@@ -240,7 +243,8 @@ def rank_documents(docs: DataFrame, items: DataFrame, *, top: int = 20, index: D
         asked = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).collect() if documents else []
         queries = _weighted(index, [tuple(row) for row in asked], documents, length) if asked else None
         if queries and len(queries.terms):
-            likely = _best(blocks.mapInArrow(_candidates(queries, top, None), kind), [F.desc("bound")], top)
+            first = LIKELY * top
+            likely = _best(blocks.mapInArrow(_candidates(queries, first, None), kind), [F.desc("bound")], first)
             reached = _best(_scored(docs, likely, queries), [F.desc("score")], top).where(F.col("rank") == top)
             least = [1] * len(asked)
             for row in reached.collect():
