@@ -87,7 +87,7 @@ def _stored(spark: SparkSession, name: str, loaded: Loaded, id_column: str | Non
     staged = loaded.staged(lambda df: store.write_read(f"_checked_{name}", df)[1])
     path, rows = store.write_read(name, staged.rows)
     rejected = staged.rejected_beside(rows)
-    record = [c for c in rows.columns if c in rejected.columns]
+    record = [c for c in rejected.columns if not c.startswith("_")]
     paths = {part: store.write(part, derive(rows)) for part, derive in (parts or {}).items()}
     store.commit(name, {**(paths or {name: path}), "_quarantine": store.write(
         "_quarantine", quarantine(rejected, name, record, id_column))})

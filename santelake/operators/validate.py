@@ -24,63 +24,107 @@ class Loaded:
 
     A loader either gives both frames directly, or gives its ``checked``
     frame (every input row with ``_reason``, NULL when no check failed) plus
-    the business key on which the first row wins.  The second form lets a
+    the rules by which good rows exclude each other.  The second form lets a
     bulk load write the checked rows once and derive the table and its
     quarantine from that copy, instead of computing the checks twice.
+
+    With ``per_id``, an id may stand in several rows: the first by these
+    columns stays.  Then the first row by id wins per business key ``keys``,
+    among the rows that meet ``where``.  ``identity`` names the columns that
+    tell stored rows apart.
     """
 
     def __init__(self, rows: DataFrame | None = None, rejected: DataFrame | None = None, *,
                  checked: DataFrame | None = None, keys: Sequence[str] = (),
                  where: Column | None = None, columns: Sequence[str] | None = None,
-                 finish: Callable[[DataFrame], DataFrame] | None = None):
+                 finish: Callable[[DataFrame], DataFrame] | None = None,
+                 per_id: Sequence[str] = (), identity: Sequence[str] = ("id",)):
         self._rows, self._rejected = rows, rejected
         self.checked, self.keys, self.where = checked, tuple(keys), where
         self.columns = tuple(columns) if columns else None
-        self.finish = finish
+        self.finish, self.per_id, self.identity = finish, tuple(per_id), tuple(identity)
+
+    def _with_checked(self, checked: DataFrame) -> "Loaded":
+        return Loaded(checked=checked, keys=self.keys, where=self.where, columns=self.columns,
+                      finish=self.finish, per_id=self.per_id, identity=self.identity)
 
-    def _kept_and_dropped(self) -> tuple[DataFrame, DataFrame | None]:
+    def _good(self) -> tuple[DataFrame, DataFrame | None]:
+        """Rows that pass every check, one for each id, and the other rows of their ids."""
         good = self.checked.filter(F.col(REASON).isNull()).drop(REASON)
-        kept, dropped = (keep_first(good, self.keys, where=self.where) if self.keys
-                         else (good, None))
+        if not self.per_id:
+            return good, None
+        first = (good.groupBy("id").agg(F.min_by(F.struct(*good.columns), F.struct(*self.per_id))
+                                        .alias("_row")).select("_row.*"))
+        repeated = (good.join(first.select("id", *self.per_id), ["id", *self.per_id], "left_anti")
+                    .withColumn(REASON, F.lit("duplicate:id")))
+        return first, repeated
+
+    def _finished(self, kept: DataFrame) -> DataFrame:
         if self.finish is not None:
             kept = self.finish(kept)
-        return kept.select(*(self.columns or kept.columns)), dropped
+        return kept.select(*(self.columns or kept.columns))
 
     @property
     def rows(self) -> DataFrame:
         if self._rows is not None:
             return self._rows
-        return self._kept_and_dropped()[0]
+        good, _ = self._good()
+        return self._finished(keep_first(good, self.keys, where=self.where)[0] if self.keys
+                              else good)
 
     @property
     def rejected(self) -> DataFrame:
+        """Rejected rows, each with the first rule it broke."""
         if self._rejected is not None:
             return self._rejected
-        bad = self.checked.filter(F.col(REASON).isNotNull())
-        _, dropped = self._kept_and_dropped()
-        return bad if dropped is None else bad.unionByName(dropped.select(*bad.columns))
+        return self._all_rejected(lambda good: keep_first(good, self.keys, where=self.where)[1])
+
+    def _all_rejected(self, losers: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        out = self.checked.filter(F.col(REASON).isNotNull())
+        good, repeated = self._good()
+        if repeated is not None:
+            out = out.unionByName(repeated)
+        return out.unionByName(losers(good)) if self.keys else out
 
     def staged(self, write: Callable[[DataFrame], DataFrame]) -> "Loaded":
         """The same loader over a written copy of its checked rows."""
-        if self.checked is None:
-            return self
-        return Loaded(checked=write(self.checked), keys=self.keys, where=self.where,
-                      columns=self.columns, finish=self.finish)
+        return self if self.checked is None else self._with_checked(write(self.checked))
 
-    def rejected_beside(self, kept: DataFrame, unique: str = "id") -> DataFrame:
+    def rejected_beside(self, kept: DataFrame) -> DataFrame:
         """Rejected rows given the written kept rows.
 
         Rows that passed every check but are not among the kept rows lost
         to an earlier row on the key; they are found by an anti join on the
         row id, which no hot key can skew.
         """
-        if self.checked is None or not self.keys:
+        if self.checked is None:
             return self.rejected
-        bad = self.checked.filter(F.col(REASON).isNotNull())
-        good = self.checked.filter(F.col(REASON).isNull())
-        lost = (good.join(kept.select(unique), unique, "left_anti")
-                .withColumn(REASON, F.lit("duplicate:" + ",".join(self.keys))))
-        return bad.unionByName(lost.select(*bad.columns))
+        return self._all_rejected(
+            lambda good: good.join(kept.select("id"), "id", "left_anti")
+            .withColumn(REASON, F.lit("duplicate:" + ",".join(self.keys))))
+
+    def beside(self, stored: DataFrame | None) -> "Loaded":
+        """The same loader where ``stored`` rows, of earlier deliveries, come first.
+
+        A row that has the identity or the business key of a stored row is
+        rejected, whatever its id; only the others compete with each other.
+        """
+        if stored is None:
+            return self
+        columns = self.checked.columns
+        free = F.lit(True) if self.where is None else F.coalesce(self.where, F.lit(False))
+        checked = self.checked
+        for names, of in ((self.identity, F.lit(True)), (self.keys, free)):
+            if not names:
+                continue
+            taken = (stored.filter(of & all_of([F.col(c).isNotNull() for c in names]))
+                     .select(*[F.col(c).alias(f"_stored_{c}") for c in names]).distinct()
+                     .withColumn("_taken", F.lit(True)))
+            same = all_of([F.col(c) == F.col(f"_stored_{c}") for c in names])
+            lost = F.when(of & F.col("_taken"), F.lit("stored:" + ",".join(names)))
+            checked = (checked.join(taken, same, "left")
+                       .withColumn(REASON, F.coalesce(F.col(REASON), lost)).select(*columns))
+        return self._with_checked(checked)
 
 
 def all_of(conditions: Sequence[Column]) -> Column:

@@ -1,21 +1,28 @@
-"""Bulk load of all twelve extracts into the 26 model tables.
+"""Loading extracts into the 26 model tables, in one delivery or several.
 
 Tables are written parents first, each child checked against the parents
 read back from the store, so lineage stays short and nothing is computed
 twice.  Rejected rows and elements go to a quarantine table with their
-reason.  One ledger entry written after the last table commits the batch
-and marks it complete: a second run of the same batch does nothing, and a
-run stopped before the marker reruns from scratch into fresh folders, so no
+reason.  One ledger entry written after the last table commits the delivery
+and marks it complete: loading the same delivery again does nothing, and a
+load stopped before the marker reruns from scratch into fresh folders, so no
 row is duplicated.
+
+A later delivery only adds rows.  Whatever is stored stays: a new row with
+the id or the business key of a stored one is skipped, a reference may name
+a row of any delivery, and the lists of messages and appointments that are
+already stored are tried again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from santelake.catalog import CODE_LISTS, VALUE_SET
-from santelake.operators.validate import QUARANTINE_COLUMNS, Loaded, quarantine
+from santelake.catalog import CODE_LISTS, MODEL_TABLES, VALUE_SET
+from santelake.operators.validate import QUARANTINE_COLUMNS, REASON, Loaded, quarantine
 from santelake.plans import loaders as L
 from santelake.sources.extracts import read_extracts
 from santelake.sources.store import TableStore
@@ -24,14 +31,26 @@ from santelake.sources.store import TableStore
 def bulk_load_model(spark: SparkSession, extracts_root: str, store_root: str,
                     batch_id: str = "initial") -> DataFrame:
     """Load the model once; returns (table_name, rows_loaded) of the 26 tables."""
-    store = TableStore(spark, store_root)
+    return load_delivery(read_extracts(spark, extracts_root), TableStore(spark, store_root),
+                         batch_id)
+
+
+def load_delivery(db: Mapping[str, DataFrame], store: TableStore, batch_id: str) -> DataFrame:
+    """Add a delivery of the twelve extracts to the model tables of ``store``, unless it is there.
+
+    Returns (table_name, rows_loaded): the rows that the delivery added to each table.
+    """
     if not store.is_committed(batch_id):
-        _load(spark, read_extracts(spark, extracts_root), store, batch_id)
-    return (store.batch(batch_id).filter(~F.col("table_name").startswith("_"))
+        paths = _write_delivery(db, store, batch_id)
+        store.commit(batch_id, paths, appended=list(paths))
+    return (store.batch(batch_id).filter(F.col("table_name").isin(*MODEL_TABLES))
             .select("table_name", "rows_loaded"))
 
 
-def _load(spark: SparkSession, db, store: TableStore, batch_id: str) -> None:
+def _write_delivery(db: Mapping[str, DataFrame], store: TableStore, batch_id: str
+                    ) -> dict[str, str]:
+    """Write what the delivery adds to each table, and its quarantine; returns the folders."""
+    stored = store.snapshot(MODEL_TABLES)
     paths: dict[str, str] = {}
     rejected: list[DataFrame] = []
 
@@ -42,79 +61,103 @@ def _load(spark: SparkSession, db, store: TableStore, batch_id: str) -> None:
     def stage(name: str, df: DataFrame) -> DataFrame:
         return store.write_read(name, df, batch_id)[1]
 
-    def keep(loaded: Loaded, table: str, columns, id_column: str | None = "id") -> DataFrame:
-        rejected.append(quarantine(loaded.rejected, table, columns, id_column))
-        return loaded.rows
+    def reject(rows: DataFrame, loaded: Loaded, table: str, id_column: str | None = "id") -> None:
+        """Rows that are stored already are no rejects, they were only delivered again."""
+        again = "stored:" + ",".join(loaded.identity)
+        record = [c for c in rows.columns if not c.startswith("_")]
+        rejected.append(quarantine(rows.filter(F.col(REASON) != again), table, record, id_column))
+
+    def with_stored(name: str, new: DataFrame) -> DataFrame:
+        return stored[name].unionByName(new) if name in stored else new
 
-    def load(name: str, loaded: Loaded, columns) -> DataFrame:
-        """Write the checked rows once, then the table and its rejects from that copy."""
+    def load(name: str, loaded: Loaded, before: DataFrame | None = None) -> DataFrame:
+        """Write the checked rows once, then the table and its rejects from that copy.
+
+        Returns the whole table, earlier deliveries included.
+        """
+        loaded = loaded.beside(stored.get(name) if before is None else before)
         staged = loaded.staged(lambda df: stage(f"_checked_{name}", df))
+        checked[name] = staged.checked
         table = put(name, staged.rows)
-        rejected.append(quarantine(staged.rejected_beside(table), name, columns))
-        return table
+        reject(staged.rejected_beside(table), loaded, name)
+        return with_stored(name, table)
 
+    checked: dict[str, DataFrame] = {}
     codes_loaded = L.load_code_lists(db["nomenclature"])
-    listed = stage("_code_lists", keep(codes_loaded, "nomenclature",
-                                       db["nomenclature"].columns, None))
-    for liste in CODE_LISTS:
-        put(liste, listed.filter(F.col("liste") == liste).select("code", "libelle"))
-    put(VALUE_SET, listed.filter(F.col("liste") == VALUE_SET).select("code"))
+    reject(codes_loaded.rejected, codes_loaded, "nomenclature", None)
+    listed = stage("_code_lists", codes_loaded.rows)
     codes = L.known_codes(db["nomenclature"])
+    for liste in (*CODE_LISTS, VALUE_SET):
+        new = listed.filter(F.col("liste") == liste).select(
+            "code", *([] if liste == VALUE_SET else ["libelle"]))
+        if liste in stored:
+            new = new.join(stored[liste].select("code"), "code", "left_anti")
+            codes = codes.unionByName(stored[liste].select(F.lit(liste).alias("liste"), "code"),
+                                      allowMissingColumns=True)
+        put(liste, new)
+    codes = codes.dropDuplicates(["liste", "code"])
 
     etab = db["etablissement"]
-    entities = put("entite_juridique",
-                   keep(L.load_legal_entities(etab, codes), "entite_juridique",
-                        ("id", "siret", "raison_sociale", "type_code")))
-    facilities = load("structure", L.load_facilities(etab, codes, entities), L.FACILITY_COLUMNS)
-    pro_cols = db["professionnel"].columns
-    practitioners = load("professionnel", L.load_practitioners(db["professionnel"], codes),
-                         pro_cols)
-    patients = load("patient", L.load_patients(db["patient"]), db["patient"].columns)
-    conditions = load("pathologie", L.load_conditions(db["pathologie"]),
-                      db["pathologie"].columns)
+    entities = load("entite_juridique", L.load_legal_entities(etab, codes))
+    facilities = load("structure", L.load_facilities(etab, codes, entities))
+    practitioners = load("professionnel", L.load_practitioners(db["professionnel"], codes))
+    patients = load("patient", L.load_patients(db["patient"]))
+    conditions = load("pathologie", L.load_conditions(db["pathologie"]))
     load("situation_exercice",
-         L.load_practice_periods(db["situation_exercice"], codes, practitioners, facilities),
-         db["situation_exercice"].columns)
+         L.load_practice_periods(db["situation_exercice"], codes, practitioners, facilities))
     load("cercle_de_soin",
-         L.load_care_teams(db["cercle_de_soin"], codes, patients, practitioners, conditions),
-         db["cercle_de_soin"].columns)
-    appointments = load("rendez_vous", L.load_appointments(db["rendez_vous"], codes, facilities),
-                        L.RDV_COLUMNS)
-    participants = L.load_appointment_participants(
-        db["rendez_vous"], appointments, patients, practitioners).staged(
-        lambda df: stage("_checked_participants", df))
-    staged_parts = participants.rows
+         L.load_care_teams(db["cercle_de_soin"], codes, patients, practitioners, conditions))
+
+    appointments = load("rendez_vous", L.load_appointments(db["rendez_vous"], codes, facilities))
+    participants = L.load_appointment_participants(checked["rendez_vous"], appointments, patients,
+                                                   practitioners)
+    if "rdv_patient" in stored:
+        participants = participants.beside(
+            stored["rdv_patient"].select("rdv_id", F.lit("patient").alias("kind"),
+                                         F.col("patient_id").alias("participant_id"))
+            .union(stored["rdv_professionnel"].select("rdv_id", F.lit("professionnel"),
+                                                      "professionnel_id")))
+    participants = participants.staged(lambda df: stage("_checked_participants", df))
     for kind in ("patient", "professionnel"):
-        rejected.append(quarantine(participants.rejected.filter(F.col("kind") == kind), f"rdv_{kind}",
-                                   ("rdv_id", "participant_id"), "rdv_id"))
-    put("rdv_patient", staged_parts.filter(F.col("kind") == "patient").select(
-        "rdv_id", F.col("participant_id").alias("patient_id")))
-    put("rdv_professionnel", staged_parts.filter(F.col("kind") == "professionnel").select(
-        "rdv_id", F.col("participant_id").alias("professionnel_id")))
-    load("document", L.load_documents(db["document_sante"], codes, patients, practitioners,
-                                      facilities), db["document_sante"].columns)
-
-    feed = db["msg_message"]
-    loaded_messages = L.load_messages(feed, practitioners, patients).staged(
-        lambda df: stage("_checked_message", df))
-    staged_messages = stage("_messages", loaded_messages.rows)
-    rejected.append(quarantine(loaded_messages.rejected, "message", feed.columns))
-    put("msg_thread", L.load_threads(feed, staged_messages).rows)
-    messages = put("message", staged_messages)
-    load("message_destinataire", L.load_recipients(feed, messages, practitioners, patients),
-         L.RECIPIENT_COLUMNS)
+        reject(participants.rejected.filter(F.col("kind") == kind), participants, f"rdv_{kind}",
+               "rdv_id")
+        put(f"rdv_{kind}", participants.rows.filter(F.col("kind") == kind).select(
+            "rdv_id", F.col("participant_id").alias(f"{kind}_id")))
+    load("document",
+         L.load_documents(db["document_sante"], codes, patients, practitioners, facilities))
+
+    # The wide message feed is read once: threads and recipients come from its checked copy.
+    messages = load("message", L.load_messages(db["msg_message"], practitioners, patients))
+    feed = checked["message"]
+    feed = (feed.join(messages.select("id"), "id", "left_semi") if "message" in stored
+            else feed.filter(F.col(REASON).isNull()))
+    load("msg_thread", L.threads_of(feed))
+    known = stored.get("message_destinataire")
+    load("message_destinataire", L.check_recipients(feed, practitioners, patients),
+         None if known is None else known.withColumn("_target", L.recipient_target()))
     load("analyse_resultat",
-         L.load_lab_results(db["analyse_resultat"], codes, patients, practitioners, facilities),
-         db["analyse_resultat"].columns)
-    load("alerte", L.load_alerts(db["alerte"], practitioners, facilities), db["alerte"].columns)
+         L.load_lab_results(db["analyse_resultat"], codes, patients, practitioners, facilities))
+    load("alerte", L.load_alerts(db["alerte"], practitioners, facilities))
 
     all_rejected = rejected[0]
     for frame in rejected[1:]:
         all_rejected = all_rejected.unionByName(frame)
-    paths["_quarantine"] = store.write("_quarantine", all_rejected.select(*QUARANTINE_COLUMNS),
-                                       batch_id)
-    store.commit(batch_id, paths)
-
+    paths["_quarantine"] = store.write("_quarantine", all_rejected.select(
+        *QUARANTINE_COLUMNS, F.lit(batch_id).alias("batch_id")), batch_id)
+    return paths
+
+
+def rows_by_delivery(store: TableStore) -> DataFrame:
+    """(table_name, row_id, batch_id) of every row in the model tables that have an id."""
+    with_id = [name for name in MODEL_TABLES
+               if name not in (*CODE_LISTS, VALUE_SET, "rdv_patient", "rdv_professionnel")]
+    current = store.current_paths(with_id)
+    folder = r"/([^/]+)/([^/]+)-[0-9a-f]{12}/[^/]+$"
+    path = F.col("_metadata.file_path")
+    return (store.spark.read.schema("id bigint").parquet(*[p for ps in current.values() for p in ps])
+            .select(F.regexp_extract(path, folder, 1).alias("table_name"),
+                    F.col("id").alias("row_id"),
+                    F.regexp_extract(path, folder, 2).alias("batch_id")))
 
 
 def quarantine_summary(spark: SparkSession, store_root: str, batch_id: str = "initial"

@@ -9,12 +9,12 @@ joins onto parent keys.  Rejected rows carry their reason to quarantine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from santelake.catalog import ALERT_TYPES, CODE_LISTS, SENDER_ROLES, VALUE_SET, VALUE_SET_OF
 from santelake.functions.json_payload import INVALID, check_payload
-from santelake.operators.validate import (REASON, Loaded, flag_reference, keep_first,
+from santelake.operators.validate import (REASON, Loaded, flag_reference,
                                           mark_failures, not_null, one_per_id,
                                           split_checked)
 
@@ -110,18 +110,12 @@ def load_legal_entities(etablissement: DataFrame, codes: DataFrame) -> Loaded:
     first = (good.groupBy("entite_juridique_id")
              .agg(F.min(F.struct("id", "ej_siret", "ej_raison_sociale", "ej_type_code"))
                   .alias("f"))
-             .select(F.col("entite_juridique_id").alias("id"),
-                     F.col("f.ej_siret").alias("siret"),
-                     F.col("f.ej_raison_sociale").alias("raison_sociale"),
-                     F.col("f.ej_type_code").alias("type_code")))
-    rows, dropped = keep_first(first, ["siret"])
-    rejected = _union_rejected(
-        bad.select(F.col("entite_juridique_id").alias("id"),
-                   F.col("ej_siret").alias("siret"),
-                   F.col("ej_raison_sociale").alias("raison_sociale"),
-                   F.col("ej_type_code").alias("type_code"), REASON),
-        dropped)
-    return Loaded(rows, rejected)
+             .select("entite_juridique_id", "f.*", F.lit(None).cast("string").alias(REASON)))
+    checked = first.unionByName(bad.select(*first.columns)).select(
+        F.col("entite_juridique_id").alias("id"), F.col("ej_siret").alias("siret"),
+        F.col("ej_raison_sociale").alias("raison_sociale"),
+        F.col("ej_type_code").alias("type_code"), REASON)
+    return Loaded(checked=checked, keys=("siret",))
 
 
 def load_facilities(etablissement: DataFrame, codes: DataFrame,
@@ -192,12 +186,11 @@ def load_care_teams(cercle: DataFrame, codes: DataFrame, patients: DataFrame,
 def load_appointments(rendez_vous: DataFrame, codes: DataFrame,
                       facilities: DataFrame) -> Loaded:
     """Appointments with a known type, a strictly positive slot and a known or no facility."""
-    base = rendez_vous.select(*RDV_COLUMNS)
     refs = [("type_rdv_code", code_keys(codes, "tre_type_rdv"), "code_rdv"),
             ("structure_id", facilities.select("id"), "fk_fac")]
     slot = ("time_slot", F.col("date_heure_fin") > F.col("date_heure_debut"))
     required = ("id", "type_rdv_code", "date_heure_debut", "date_heure_fin")
-    return Loaded(checked=_checked(base, required, refs, [slot]))
+    return Loaded(checked=_checked(rendez_vous, required, refs, [slot]), columns=RDV_COLUMNS)
 
 
 def _participants(rendez_vous: DataFrame, appointments: DataFrame, column: str, kind: str,
@@ -216,8 +209,8 @@ def load_appointment_participants(rendez_vous: DataFrame, appointments: DataFram
     patients_in = _participants(rendez_vous, appointments, "patient_ids", "patient", patients)
     practitioners_in = _participants(rendez_vous, appointments, "professionnel_ids",
                                      "professionnel", practitioners)
-    return Loaded(checked=patients_in.unionByName(practitioners_in),
-                  columns=("rdv_id", "kind", "participant_id"))
+    key = ("rdv_id", "kind", "participant_id")
+    return Loaded(checked=patients_in.unionByName(practitioners_in), columns=key, identity=key)
 
 
 def load_documents(document: DataFrame, codes: DataFrame, patients: DataFrame,
@@ -257,48 +250,57 @@ def loaded_feed(feed: DataFrame, messages: DataFrame) -> DataFrame:
         messages.select("id"), "id", "left_semi")
 
 
+def threads_of(feed: DataFrame) -> Loaded:
+    """One thread per thread of ``feed``, which has one row per loaded message.
+
+    The smallest message describes the thread.
+    """
+    threads = (feed.groupBy("thread_id")
+               .agg(F.min(F.struct("id", "thread_sujet", "thread_created_at")).alias("f"))
+               .select(F.col("thread_id").alias("id"), F.col("f.thread_sujet").alias("sujet"),
+                       F.col("f.thread_created_at").alias("created_at")))
+    return Loaded(checked=threads.withColumn(REASON, F.lit(None).cast("string")))
+
+
 def load_threads(feed: DataFrame, messages: DataFrame) -> Loaded:
-    """One thread per thread of a loaded message, described by its smallest message."""
-    rows = (loaded_feed(feed, messages)
-            .groupBy("thread_id")
-            .agg(F.min(F.struct("id", "thread_sujet", "thread_created_at")).alias("f"))
-            .select(F.col("thread_id").alias("id"), F.col("f.thread_sujet").alias("sujet"),
-                    F.col("f.thread_created_at").alias("created_at")))
-    empty = rows.limit(0).select("id", F.lit(None).cast("string").alias(REASON))
-    return Loaded(rows, empty)
+    """The threads of the loaded messages in ``feed``."""
+    return threads_of(loaded_feed(feed, messages))
 
 
-def load_recipients(feed: DataFrame, messages: DataFrame, practitioners: DataFrame,
-                    patients: DataFrame) -> Loaded:
-    """Recipients of loaded messages, with the one-target rule and one row per target.
+def recipient_target() -> Column:
+    """The practitioner or patient that a recipient row names."""
+    return F.coalesce("pro_id", "patient_id")
+
+
+def check_recipients(feed: DataFrame, practitioners: DataFrame, patients: DataFrame) -> Loaded:
+    """Recipients in the lists of ``feed``, which has one row per loaded message.
 
-    An omitted read flag becomes false.  Each recipient id loads once; when
-    it appears under two messages the smaller message id wins.
+    A recipient names exactly the target of its role.  An id that stands in
+    several places counts where the message id is smallest, first in the list.
+    Of the recipients then left with one target in a message, the smallest id
+    loads.  An omitted read flag becomes false.
     """
-    elements = (loaded_feed(feed, messages)
-                .select(F.col("id").alias("message_id"), F.explode("destinataires").alias("e"))
-                .select(F.col("e.id").alias("id"), "message_id", F.col("e.role").alias("role"),
-                        F.col("e.pro_id").alias("pro_id"),
-                        F.col("e.patient_id").alias("patient_id"), F.col("e.lu").alias("lu")))
+    elements = (feed.select(F.col("id").alias("message_id"),
+                            F.posexplode("destinataires").alias("_position", "e"))
+                .select("e.id", "message_id", "_position", "e.role", "e.pro_id", "e.patient_id",
+                        "e.lu"))
     pro_target = ((F.col("role") == "professionnel") & F.col("pro_id").isNotNull()
                   & F.col("patient_id").isNull())
     pat_target = ((F.col("role") == "patient") & F.col("patient_id").isNotNull()
                   & F.col("pro_id").isNull())
     refs = [("pro_id", practitioners.select("id"), "fk_pro"),
             ("patient_id", patients.select("id"), "fk_patient")]
-    targeted = elements.withColumn("_target", F.coalesce("pro_id", "patient_id"))
-    checked = _checked(targeted, ("id", "role"), refs,
+    checked = _checked(elements.withColumn("_target", recipient_target()), ("id", "role"), refs,
                        [("one_target", pro_target | pat_target)])
+    return Loaded(checked=checked, per_id=("message_id", "_position"),
+                  keys=("message_id", "role", "_target"), columns=RECIPIENT_COLUMNS,
+                  finish=lambda kept: kept.withColumn("lu", F.coalesce("lu", F.lit(False))))
 
-    def one_per_recipient(kept: DataFrame) -> DataFrame:
-        return (kept.groupBy("id")
-                .agg(F.min(F.struct("message_id", "role", "pro_id", "patient_id", "lu"))
-                     .alias("r"))
-                .select("id", "r.message_id", "r.role", "r.pro_id", "r.patient_id",
-                        F.coalesce(F.col("r.lu"), F.lit(False)).alias("lu")))
 
-    return Loaded(checked=checked, keys=("message_id", "role", "_target"),
-                  columns=RECIPIENT_COLUMNS, finish=one_per_recipient)
+def load_recipients(feed: DataFrame, messages: DataFrame, practitioners: DataFrame,
+                    patients: DataFrame) -> Loaded:
+    """Recipients of the loaded messages in ``feed``, as ``check_recipients`` has them."""
+    return check_recipients(loaded_feed(feed, messages), practitioners, patients)
 
 
 # ---------------------------------------------------------------------------

@@ -6,11 +6,15 @@ the last table, which is also the batch's completion marker: a run stopped
 before it leaves only unreferenced folders, and rerunning the batch writes
 fresh ones, so no row is ever duplicated.  Nothing is ever deleted or
 overwritten in place.  Assumes a single writer per store.
+
+A batch either replaces its tables or appends to them.  A table then is its
+latest replacement and all that was appended since.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -25,6 +29,7 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("rows_loaded", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("appends", T.BooleanType()),
 ])
 
 
@@ -49,8 +54,13 @@ class TableStore:
         path = self.write(name, df, batch_id)
         return path, self.spark.read.schema(df.schema).parquet(path)
 
-    def commit(self, batch_id: str, paths: dict[str, str]) -> DataFrame:
-        """Record the written versions of a batch; this entry marks it complete."""
+    def commit(self, batch_id: str, paths: dict[str, str], appended: Sequence[str] = ()
+               ) -> DataFrame:
+        """Record the written versions of a batch; this entry marks it complete.
+
+        The tables named in ``appended`` keep their earlier rows.  Readers see
+        all tables of the batch change at once.
+        """
         now = datetime.now(timezone.utc)
         counts: dict[str, int] = {}
         if paths:
@@ -59,7 +69,8 @@ class TableStore:
                        .select(F.lit(name).alias("name")) for name, path in paths.items()]
             found = reduce(DataFrame.union, written).groupBy("name").count().collect()
             counts = dict.fromkeys(paths, 0) | {row["name"]: row["count"] for row in found}
-        rows = [(batch_id, name, path, counts[name], now) for name, path in paths.items()]
+        rows = [(batch_id, name, path, counts[name], now, name in appended)
+                for name, path in paths.items()]
         entry = self.spark.createDataFrame(rows, LEDGER_SCHEMA)
         ledger_path = f"{self.root}/_ledger/{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         entry.coalesce(1).write.mode("errorifexists").parquet(ledger_path)
@@ -99,16 +110,30 @@ class TableStore:
         """The ledger entries of one batch: (table_name, rows_loaded, path)."""
         return self.ledger().filter(F.col("batch_id") == batch_id)
 
-    def current_paths(self) -> dict[str, str]:
-        """Latest committed path of every table (ledger metadata only)."""
-        latest = {}
-        for row in (self.ledger().select("table_name", "path", "committed_at")
-                    .orderBy("committed_at").collect()):
-            latest[row["table_name"]] = row["path"]
-        return latest
+    def current_paths(self, names: Sequence[str] | None = None) -> dict[str, list[str]]:
+        """The committed folders that make up each table (ledger metadata only)."""
+        ledger = self.ledger()
+        if names is not None:
+            ledger = ledger.filter(F.col("table_name").isin(*names))
+        latest = F.array_max(F.transform(F.filter("entries", lambda e: ~e["appends"]),
+                                         lambda e: e["committed_at"]))
+        current = (ledger.groupBy("table_name")
+                   .agg(F.sort_array(F.collect_list(F.struct("committed_at", "path", "appends")))
+                        .alias("entries"))
+                   .withColumn("since", latest)
+                   .select("table_name", F.filter("entries", lambda e: F.col("since").isNull() | (
+                       e["committed_at"] >= F.col("since"))).alias("entries")))
+        return {row["table_name"]: [entry["path"] for entry in row["entries"]]
+                for row in current.collect()}
 
     def read(self, name: str) -> DataFrame:
-        paths = self.current_paths()
-        if name not in paths:
+        """The table's rows as of now; later commits don't change the returned frame."""
+        paths = self.current_paths([name]).get(name)
+        if not paths:
             raise KeyError(f"table {name} has no committed version in {self.root}")
-        return self.spark.read.parquet(paths[name])
+        return self.spark.read.parquet(*paths)
+
+    def snapshot(self, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Those of the named tables that were ever committed, all as of one moment."""
+        return {name: self.spark.read.parquet(*paths)
+                for name, paths in self.current_paths(names).items()}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from santelake.catalog import EXTRACT_SCHEMAS
-from santelake.operators.validate import QUARANTINE_COLUMNS, quarantine
+from santelake.operators.validate import REASON, quarantine
 from santelake.plans import loaders as L
 from santelake.sources.store import TableStore
 
@@ -41,12 +41,13 @@ def stream_extract(spark: SparkSession, root: str, name: str,
 
 
 def _run(query_df: DataFrame, store: TableStore, write_batch, output_mode: str) -> None:
+    """Run to the end of the input; appended batches add to their tables, others replace them."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         tag = f"stream-{batch_id:012d}"
         if store.is_committed(tag):
             return
         paths = write_batch(batch, tag)
-        store.commit(tag, paths)
+        store.commit(tag, paths, appended=list(paths) if output_mode == "append" else ())
 
     query = (query_df.writeStream.outputMode(output_mode)
              .option("checkpointLocation", f"{store.root}/_checkpoint")
@@ -106,14 +107,6 @@ def stream_lab_results_per_lab_day(spark: SparkSession, root: str, work: str) ->
 # Continuous loading of the message feed
 # ---------------------------------------------------------------------------
 
-def _parts(store: TableStore, name: str) -> DataFrame | None:
-    """Union of the committed parts ``name.<batch>`` of an appended table."""
-    paths = [p for t, p in store.current_paths().items() if t.startswith(f"{name}.")]
-    if not paths:
-        return None
-    return store.spark.read.parquet(*paths)
-
-
 def stream_load_messages(spark: SparkSession, root: str, work: str,
                          practitioners: DataFrame, patients: DataFrame,
                          files_per_batch: int = 1) -> DataFrame:
@@ -124,55 +117,42 @@ def stream_load_messages(spark: SparkSession, root: str, work: str,
     The stream drops repeated message ids with Spark's checkpointed
     deduplication state, so a re-delivery never creates a second row
     whichever batch it falls in, and each batch only sees new ids.
+
+    Messages are appended batch by batch.  Which message describes a thread and
+    which recipient row wins can change with every later message, so those two
+    tables are replaced at the end of each run.
     """
     store = TableStore(spark, work)
-    if "professionnel" not in store.current_paths():
+    if not store.is_committed("parents"):
         store.commit("parents", {"professionnel": store.write("professionnel", practitioners),
                                  "patient": store.write("patient", patients)})
     pros, pats = store.read("professionnel"), store.read("patient")
 
     def write(batch: DataFrame, tag: str) -> dict[str, str]:
-        _, feed = store.write_read("_feed", batch, tag)
-        messages = L.load_messages(feed, pros, pats)
-        message_path = store.write(f"message.{tag}", messages.rows, tag)
-        loaded = spark.read.parquet(message_path)
-        threads = (L.loaded_feed(feed, loaded)
-                   .select(F.col("thread_id").alias("id"), F.col("id").alias("first_message_id"),
-                           F.col("thread_sujet").alias("sujet"),
-                           F.col("thread_created_at").alias("created_at")))
-        recipients = L.load_recipients(feed, loaded, pros, pats)
-        rejected = (quarantine(messages.rejected, "message", L.MESSAGE_COLUMNS)
-                    .unionByName(quarantine(recipients.rejected, "message_destinataire",
-                                            L.RECIPIENT_COLUMNS))
-                    .select(*QUARANTINE_COLUMNS))
-        return {f"message.{tag}": message_path,
-                f"msg_thread.{tag}": store.write(f"msg_thread.{tag}", threads, tag),
-                f"message_destinataire.{tag}": store.write(
-                    f"message_destinataire.{tag}", recipients.rows, tag),
-                f"_quarantine.{tag}": store.write(f"_quarantine.{tag}", rejected, tag)}
+        checked = L.load_messages(batch, pros, pats).staged(
+            lambda df: store.write_read("_checked_message", df, tag)[1])
+        loaded = checked.checked.filter(F.col(REASON).isNull()).drop(REASON)
+        return {"message": store.write("message", checked.rows, tag),
+                "_loaded_feed": store.write("_loaded_feed", loaded, tag),
+                "_rejected_messages": store.write("_rejected_messages", quarantine(
+                    checked.rejected, "message", batch.columns), tag)}
 
     feed = stream_extract(spark, root, "msg_message", files_per_batch).dropDuplicates(["id"])
     _run(feed, store, write, "append")
-    return streamed_messages(store)
-
-
-def streamed_messages(store: TableStore) -> DataFrame:
-    parts = _parts(store, "message")
-    return parts.select(*L.MESSAGE_COLUMNS) if parts is not None else None
-
-
-def streamed_threads(store: TableStore) -> DataFrame:
-    """One row per thread, described by its smallest loaded message across batches."""
-    parts = _parts(store, "msg_thread")
-    return (parts.groupBy("id")
-            .agg(F.min(F.struct("first_message_id", "sujet", "created_at")).alias("f"))
-            .select("id", F.col("f.sujet").alias("sujet"),
-                    F.col("f.created_at").alias("created_at")))
-
-
-def streamed_recipients(store: TableStore) -> DataFrame:
-    """Recipients across batches; a recipient id loads once, smallest message first."""
-    parts = _parts(store, "message_destinataire")
-    return (parts.groupBy("id")
-            .agg(F.min(F.struct("message_id", "role", "pro_id", "patient_id", "lu")).alias("r"))
-            .select("id", "r.message_id", "r.role", "r.pro_id", "r.patient_id", "r.lu"))
+    _write_message_parts(store, pros, pats)
+    return store.read("message")
+
+
+def _write_message_parts(store: TableStore, practitioners: DataFrame, patients: DataFrame) -> None:
+    """Replace the thread and recipient tables by those of all messages loaded so far."""
+    feed = store.read("_loaded_feed")
+    recipients = L.check_recipients(feed, practitioners, patients).staged(
+        lambda df: store.write_read("_checked_recipients", df)[1])
+    path, rows = store.write_read("message_destinataire", recipients.rows)
+    rejected = quarantine(recipients.rejected_beside(rows), "message_destinataire",
+                          L.RECIPIENT_COLUMNS)
+    store.commit("message-parts", {
+        "msg_thread": store.write("msg_thread", L.threads_of(feed).rows),
+        "message_destinataire": path,
+        "_quarantine": store.write("_quarantine",
+                                   store.read("_rejected_messages").unionByName(rejected))})

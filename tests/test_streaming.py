@@ -72,5 +72,5 @@ def test_stream_load_messages_equals_batch_load(spark, odd, scratch):
                                        chain.patients.rows)
     store = TableStore(spark, work)
     assert _rows(messages) == _rows(chain.messages.rows)
-    assert _rows(ST.streamed_threads(store)) == _rows(chain.threads.rows)
-    assert _rows(ST.streamed_recipients(store)) == _rows(chain.recipients.rows)
+    assert _rows(store.read("msg_thread")) == _rows(chain.threads.rows)
+    assert _rows(store.read("message_destinataire")) == _rows(chain.recipients.rows)
