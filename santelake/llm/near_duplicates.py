@@ -8,14 +8,19 @@ vocabulary.  Texts that agree on one of several sketches are candidates, and a
 banded alignment of their shingle sequences decides.
 
 Equal texts are grouped first and stand behind one representative.  Most copies are
-settled by one comparison each, with a leader among the texts that agree on a sketch,
-and links join into classes.  Wherever texts of different classes still agree on a
-sketch, all of them are compared, in blocks of bounded size: first by the shingles they
-share, counted for a whole block at once, and then by alignment where that can suffice.
+settled by a few comparisons each, with a leader of the largest class among the texts that
+agree on a sketch.  Links join into classes, and as long as that pays, the texts left over
+meet fresh leaders.  Wherever texts of different classes still agree on a sketch, all of
+them are compared, in blocks of bounded size: first by the shingles they share, counted
+for a whole block at once, and then by alignment where that can suffice.  Classes are
+joined after a first share of the blocks, so that the many blocks of a large group are
+mostly settled before their turn and the links stay in proportion to the texts.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,6 +33,9 @@ from santelake.llm.tokens import hashed_words, mix, text_groups
 #: similarity 0.8 agree on a sketch with chance 0.8 ** 3, and on none of 16 with 0.00001.
 WIDTH, KEPT, SKETCHES = 5, 3, 16
 
+#: Leaders are drawn again while more than this share of the comparisons with them find copies.
+WORTHWHILE = 0.05
+
 #: Bytes of text on each side of a block of comparisons, and what a text counts besides its own bytes.
 BLOCK_BYTES, TEXT_BYTES = 4 << 20, 8 << 10
 
@@ -94,9 +102,10 @@ def _needed(total: np.ndarray | int, least: float) -> np.ndarray:
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     """Shingles that two sequences share in order, over all their shingles; 0 if surely below ``least``.
 
-    The longest common subsequence is built with one bit per shingle of ``a``.
-    At most so many shingles may stay unmatched for ``least`` to be reached, and a
-    matched pair cannot be further apart than that, which gives the band.
+    No shingle repeats, so the longest common subsequence is the longest rising run of
+    places in ``a`` as they come in ``b``.  At most so many shingles may stay unmatched for
+    ``least`` to be reached, and a matched pair cannot be further apart than that, which
+    gives the band.
     """
     total = len(a) + len(b)
     need = int(_needed(total, least))
@@ -112,14 +121,13 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     a, b = a[:len(a) - tail].tolist(), b[:len(b) - tail].tolist()
     place = {shingle: i for i, shingle in enumerate(a)}
     band = total - 2 * need
-    full = (1 << len(a)) - 1
-    row = full
+    lowest_ends: list[int] = []  # by length, the lowest place in ``a`` where a run of that length ends
     for i, shingle in enumerate(b):
         at = place.get(shingle)
         if at is not None and abs(at - i) <= band:
-            match = row & (1 << at)
-            row = ((row + match) | (row - match)) & full
-    common = head + tail + len(a) - row.bit_count()
+            length = bisect_left(lowest_ends, at)
+            lowest_ends[length:length + 1] = [at]
+    common = head + tail + len(lowest_ends)
     return common / (total - common)
 
 
@@ -158,26 +166,48 @@ def connected_classes(links: DataFrame) -> DataFrame:
             return classes
 
 
+def joined_classes(classes: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``classes`` (node, class) after links (a, b) between classes; a node that is in none is its own."""
+    merged = connected_classes(links)
+    if classes is None:
+        return merged
+    onto = merged.select(F.col("node").alias("class"), F.col("class").alias("merged"))
+    known = classes.join(onto, "class", "left").select("node", F.coalesce("merged", "class").alias("class"))
+    return saved(known.union(merged.join(classes, "node", "left_anti")), "classes")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) whose texts are alike."""
-    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left"))
-    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right"))
-    return (pairs.join(right, "b").join(left, "a")
-            .where(alike(F.col("left"), F.col("right"), least)).select("a", "b"))
+    """Links (a, b) between the classes of those pairs whose texts are alike."""
+    left = texts.select("doc_id", F.col("text").alias("left"))
+    right = texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("right"))
+    return (pairs.join(right, "leader").join(left, "doc_id")
+            .where(alike(F.col("left"), F.col("right"), least)).select(F.col("class").alias("a"), F.col("main").alias("b")))
 
 
-def _settling_pairs(shared: DataFrame) -> DataFrame:
-    """Pairs (a, b) of every text with the one leader that it shares most sketches with.
+def _placed(shared: DataFrame, classes: DataFrame | None) -> DataFrame:
+    """``shared`` (doc_id, bucket) with each text's class; one that is in none is its own."""
+    if classes is None:
+        return shared.withColumn("class", F.col("doc_id"))
+    return (shared.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .withColumn("class", F.coalesce("class", "doc_id")))
 
-    ``shared`` has doc_id and bucket.  The leaders of a bucket are drawn by a hash of
-    the id, which makes the buckets of one cluster tend to agree on them.
+
+def _settling_pairs(placed: DataFrame, seed: int) -> DataFrame:
+    """(doc_id, class, leader, main): texts outside the largest class of a bucket with a leader from it.
+
+    ``placed`` has doc_id, bucket and class.  Each text meets the one leader that it shares
+    most sketches with.  Leaders are drawn by a hash, so that the buckets of one cluster tend
+    to agree on them.
     """
-    leaders = shared.groupBy("bucket").agg(F.array_distinct(F.array(*[
-        F.min_by("doc_id", F.xxhash64(F.lit(seed), "doc_id")) for seed in range(2)])).alias("leaders"))
-    met = shared.join(leaders, "bucket").select("doc_id", F.explode("leaders").alias("leader")).where("doc_id <> leader")
-    return (met.groupBy(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
-            .agg(F.count("*").alias("shared")).groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a"))
-            .select("a", "b"))
+    drawn = F.xxhash64(F.lit(seed), "class")
+    largest = (placed.groupBy("bucket", "class").agg(
+        F.count("*").alias("size"), F.min_by("doc_id", F.xxhash64(F.lit(seed), "doc_id")).alias("leader"))
+        .groupBy("bucket").agg(F.max(F.struct("size", drawn, "class", "leader")).alias("main"), F.count("*").alias("classes"))
+        .where("classes > 1").select("bucket", "main.leader", F.col("main.class").alias("main")))
+    return (placed.join(largest, "bucket").where("class <> main").groupBy("doc_id", "class", "leader", "main")
+            .agg(F.count("*").alias("shared")).groupBy("doc_id", "class")
+            .agg(F.max_by(F.struct("leader", "main"), F.struct("shared", "leader")).alias("met"))
+            .select("doc_id", "class", "met.*"))
 
 
 def _shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -204,7 +234,7 @@ def _shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndar
 
 
 def _block_links(block: pa.Table, least: float) -> pa.Table:
-    """Links (a, b) that join all classes with alike texts on the two sides of a block.
+    """Links (a, b) between all classes with alike texts on the two sides of a block.
 
     Two classes that earlier links of the block have joined need no further one.
     """
@@ -213,7 +243,6 @@ def _block_links(block: pa.Table, least: float) -> pa.Table:
     if all(len(side) for side in sides):
         with np.errstate(over="ignore"):
             left, right = (_shingle_lists(side["text"].combine_chunks()) for side in sides)
-        ids = [side["doc_id"].to_pylist() for side in sides]
         classes = [side["class"].to_pylist() for side in sides]
         joined: dict = {}
 
@@ -227,44 +256,61 @@ def _block_links(block: pa.Table, least: float) -> pa.Table:
             a, b = whole(classes[0][i]), whole(classes[1][j])
             if a != b and aligned_similarity(left[i], right[j], least) >= least:
                 joined[max(a, b)] = min(a, b)
-                links.append((ids[0][i], ids[1][j]))
+                links.append((a, b))
     return pa.table({name: pa.array([link[at] for link in links], block.schema.field("doc_id").type)
                      for at, name in enumerate("ab")})
 
 
-def _links_between(shared: DataFrame, classes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Links (a, b) between all classes with alike texts that agree on a sketch.
+def _crowds(placed: DataFrame) -> DataFrame:
+    """(bucket, anchor, parts) of the buckets that hold several classes.
 
-    ``shared`` has doc_id and bucket.  Texts of a bucket's largest class need no
-    comparison with each other, so one side of its blocks holds the other texts only.
-    Both sides are scattered over as many parts as their size asks for.
+    The anchor is the largest class.  ``placed`` has doc_id, bucket, class and size; a bucket
+    has as many parts as its size asks for.
     """
-    sizes = texts.select("doc_id", (F.octet_length("text") + TEXT_BYTES).cast("long").alias("size"))
-    placed = saved(shared.join(sizes, "doc_id").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                   .withColumn("class", F.coalesce("class", "doc_id")), "placed")
-    buckets = (placed.groupBy("bucket", "class").agg(F.sum("size").alias("size")).groupBy("bucket")
-               .agg(F.max(F.struct("size", "class")).alias("main"), F.sum("size").alias("size"))
-               .where("size > main.size").select(
-                   "bucket", F.col("main.class").alias("main"),
-                   F.ceil((F.col("size") - F.col("main.size")) / BLOCK_BYTES).alias("minor_parts"),
-                   F.ceil(F.col("size") / BLOCK_BYTES).alias("parts")))
-    met = placed.join(buckets, "bucket")
-
-    def own(parts):
-        return F.pmod(F.xxhash64("doc_id"), F.col(parts))
-
-    def every(parts):
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
-
-    minors = met.where("class <> main").select(
-        "doc_id", "class", "bucket", F.lit(True).alias("minor"), own("minor_parts").alias("i"), every("parts").alias("j"))
-    others = met.select(
-        "doc_id", "class", "bucket", F.lit(False).alias("minor"), every("minor_parts").alias("i"), own("parts").alias("j"))
+    return (placed.groupBy("bucket", "class").agg(F.sum("size").alias("size")).groupBy("bucket")
+            .agg(F.max(F.struct("size", "class")).alias("main"), F.sum("size").alias("size"), F.count("*").alias("classes"))
+            .where("classes > 1")
+            .select("bucket", F.col("main.class").alias("anchor"), F.ceil(F.col("size") / BLOCK_BYTES).alias("parts")))
+
+
+def _links_between(placed: DataFrame, crowds: DataFrame, texts: DataFrame, first: int, last: int,
+                   least: float) -> DataFrame:
+    """Links (a, b) between classes with alike texts in blocks ``first`` to ``last`` - 1 of each part.
+
+    ``crowds`` has the anchor's present class as ``main``.  Its texts need no comparison with
+    each other, so one side of a block holds a part of the other texts, and the other side a
+    part of all.  Block k of part i holds part i + k.  Over all blocks, texts whose classes
+    stay apart meet at least once, since one of them is never in the anchor's class.
+    """
+    met = (placed.join(crowds, "bucket").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+           .withColumn("k", F.explode(F.sequence(F.lit(first), F.least(F.lit(last), "parts") - 1))))
+    minors = met.where("class <> main").select("doc_id", "class", "bucket", F.lit(True).alias("minor"), "part", "k")
+    open_blocks = minors.select("bucket", "part", "k").distinct()
+    others = (met.select("doc_id", "class", "bucket", F.lit(False).alias("minor"),
+                         F.pmod(F.col("part") - F.col("k"), F.col("parts")).alias("part"), "k")
+              .join(open_blocks, ["bucket", "part", "k"], "left_semi")
+              .select("doc_id", "class", "bucket", "minor", "part", "k"))
     node = texts.schema["doc_id"].dataType.simpleString()
-    return (minors.union(others).join(texts, "doc_id").groupBy("bucket", "i", "j")
+    return (minors.union(others).join(texts, "doc_id").groupBy("bucket", "part", "k")
             .applyInArrow(lambda block: _block_links(block, least), f"a {node}, b {node}"))
 
 
+def _compared(shared: DataFrame, classes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """``classes`` after comparing all texts of different classes that share a bucket."""
+    sizes = texts.select("doc_id", (F.octet_length("text") + TEXT_BYTES).cast("long").alias("size"))
+    sized = saved(shared.join(sizes, "doc_id"), "sized")
+    crowds = saved(_crowds(_placed(sized, classes)), "crowds")
+    first, last = 0, 1
+    while not crowds.where(F.col("parts") > first).isEmpty():
+        main = F.coalesce("class", "anchor").alias("main")
+        now = (crowds.where(F.col("parts") > first).join(classes, crowds["anchor"] == classes["node"], "left")
+               .select("bucket", "parts", main))
+        links = saved(_links_between(_placed(sized, classes), now, texts, first, last, least).distinct(), "links")
+        classes = joined_classes(classes, links)
+        first, last = last, 2 * last
+    return classes
+
+
 def near_duplicate_classes(docs: DataFrame, *, least: float = 0.8) -> DataFrame:
     """(doc_id, class_id) for every document: the smallest id among its near and exact copies.
 
@@ -286,12 +332,15 @@ def near_duplicate_classes(docs: DataFrame, *, least: float = 0.8) -> DataFrame:
     wanted = saved(shared.select("doc_id").distinct(), "candidate-ids")
     kept = saved(texts.join(broadcast_if_small(wanted), "doc_id", "left_semi").dropDuplicates(["doc_id"]),
                  "candidate-texts")
-    # Most copies are settled by the one leader they share most sketches with.
-    links = saved(_verified(_settling_pairs(shared), kept, least), "links")
-    classes = connected_classes(links)
-    # Where classes still meet on a sketch, all their texts are compared.
-    links = links.union(saved(_links_between(shared, classes, kept, least), "links"))
-    classes = connected_classes(links)
+    classes, seed = None, 0
+    while True:
+        pairs = saved(_settling_pairs(_placed(shared, classes), seed), "pairs")
+        links = saved(_verified(pairs, kept, least), "links")
+        classes = joined_classes(classes, links)
+        seed += 1
+        if links.count() <= WORTHWHILE * pairs.count():
+            break
+    classes = _compared(shared, classes, kept, least)
     grouped = groups.join(classes, groups["first"] == classes["node"], "left").select(
         "key", F.coalesce("class", "first").alias("class_id"))
     known = members.join(grouped, "key", "left").select(
