@@ -82,6 +82,9 @@ EXTRACT_SCHEMAS: dict[str, T.StructType] = {
 
 EXTRACTS = tuple(EXTRACT_SCHEMAS)
 
+# Text columns that hold a JSON document.
+JSON_COLUMNS = ("payload_json",)
+
 # Name used for the nested recipient elements of the message feed.
 RECIPIENTS = "msg_message.destinataires"
 
@@ -191,6 +194,27 @@ MODEL_TABLES = (
     "analyse_resultat", "alerte",
 )
 
+# Schema of each model table.
+MODEL_SCHEMAS: dict[str, T.StructType] = {
+    **{liste: _struct("code:string", "libelle:string") for liste in CODE_LISTS},
+    VALUE_SET: _struct("code:string"),
+    "entite_juridique": _struct("id:long", "siret:string", "raison_sociale:string",
+                                "type_code:string"),
+    "structure": T.StructType(EXTRACT_SCHEMAS["etablissement"].fields[:5]),
+    "rendez_vous": T.StructType(EXTRACT_SCHEMAS["rendez_vous"].fields[:7]),
+    "rdv_patient": _struct("rdv_id:long", "patient_id:long"),
+    "rdv_professionnel": _struct("rdv_id:long", "professionnel_id:long"),
+    "document": EXTRACT_SCHEMAS["document_sante"],
+    "msg_thread": _struct("id:long", "sujet:string", "created_at:timestamp"),
+    "message": _struct("id:long", "thread_id:long", "sender_role:string", "sender_pro_id:long",
+                       "sender_patient_id:long", "contenu:string", "created_at:timestamp"),
+    "message_destinataire": _struct("id:long", "message_id:long", "role:string", "pro_id:long",
+                                    "patient_id:long", "lu:boolean"),
+    **{name: EXTRACT_SCHEMAS[name] for name in (
+        "professionnel", "patient", "pathologie", "situation_exercice", "cercle_de_soin",
+        "analyse_resultat", "alerte")},
+}
+
 
 @dataclass(frozen=True)
 class Edge:

@@ -1,23 +1,45 @@
-"""Strict conversion of text columns to the declared types."""
+"""Strict conversion of text columns to the declared types.
+
+Spark's own casts are lenient: they accept '2024' as a date or a timestamp,
+blanks around a number and several words for a boolean.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from santelake.catalog import EXTRACT_SCHEMAS
+from santelake.catalog import EXTRACT_SCHEMAS, JSON_COLUMNS
+from santelake.functions.json_payload import INVALID, check_payload
 
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DAY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?Z\z"
 
+#: The only texts that convert, by type.
+_SHAPES = {
+    T.LongType: r"\A-?[0-9]+\z",
+    T.DateType: _DAY + r"\z",
+    T.TimestampType: _DAY + _TIME,
+    T.BooleanType: r"\A(?:true|false)\z",
+}
 
-def strict_date(text: Column) -> Column:
-    """A 'YYYY-MM-DD' text as a date; NULL for any other shape or an impossible day.
 
-    A plain cast is lenient (it accepts '2024' and '2024-01-01 junk'); this
-    requires the exact shape and a real calendar day, so '2023-02-29' fails.
+def strict_value(text: Column, dtype: T.DataType) -> Column:
+    """``text`` as a value of ``dtype``; NULL if it does not convert.
+
+    Numbers are digits with an optional minus sign, dates 'YYYY-MM-DD' from year 1,
+    timestamps such a day with 'hh:mm:ss', at most six decimals and 'Z', booleans 'true'
+    or 'false'.  Nothing may stand before or after, and the day must exist.
     """
-    return F.when(text.rlike(_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+    if isinstance(dtype, T.StringType):
+        return text
+    good = text.rlike(_SHAPES[type(dtype)])
+    if isinstance(dtype, (T.DateType, T.TimestampType)):
+        good = good & (text >= "0001")
+    return F.when(good, text.try_cast(dtype))
 
 
 def coerce_types(df: DataFrame, table: str) -> tuple[DataFrame, Column]:
@@ -27,21 +49,32 @@ def coerce_types(df: DataFrame, table: str) -> tuple[DataFrame, Column]:
     non-NULL input converted; rows where it is FALSE hold a bad value, the
     column set to NULL, and belong in quarantine.
     """
-    schema = EXTRACT_SCHEMAS[table]
-    converted, ok = [], []
-    for field in schema.fields:
-        if field.name not in df.columns:
-            continue
-        src = F.col(field.name)
-        if isinstance(field.dataType, T.DateType):
-            value = strict_date(src.cast("string"))
-        elif isinstance(field.dataType, (T.ArrayType, T.StructType)):
-            value = src
-        else:
-            value = src.try_cast(field.dataType)
-        converted.append(value.alias(field.name))
-        ok.append(src.isNull() | value.isNotNull())
-    good = F.lit(True)
-    for flag in ok:
-        good = good & flag
-    return df.select(*converted, good.alias("_converted")), F.col("_converted")
+    fields = [f for f in EXTRACT_SCHEMAS[table].fields if f.name in df.columns]
+    values = {f.name: strict_value(F.col(f.name), f.dataType) for f in fields}
+    good = reduce(lambda a, b: a & b, [F.col(name).isNull() | value.isNotNull()
+                                       for name, value in values.items()], F.lit(True))
+    return (df.select(*[value.alias(name) for name, value in values.items()],
+                      good.alias("_converted")), F.col("_converted"))
+
+
+def bad_values(staged: DataFrame, table_column: str) -> DataFrame:
+    """Add ``_bad``: the (column_name, value) pairs of each line that do not convert.
+
+    ``staged`` holds lines of several extracts as text, each named in
+    ``table_column``; a column counts only in lines of the extracts that have it.
+    JSON columns must hold one valid document.
+    """
+    checks = []
+    for name in staged.columns:
+        holders = {table: schema[name].dataType for table, schema in EXTRACT_SCHEMAS.items()
+                   if name in schema.names}
+        for dtype in set(holders.values()):
+            value = (F.when(check_payload(F.col(name))["status"].eqNullSafe(INVALID), F.lit(None))
+                     .otherwise(F.col(name)) if name in JSON_COLUMNS
+                     else strict_value(F.col(name), dtype))
+            if isinstance(dtype, T.StringType) and name not in JSON_COLUMNS:
+                continue
+            own = F.col(table_column).isin([t for t, kind in holders.items() if kind == dtype])
+            checks.append(F.when(own & F.col(name).isNotNull() & value.isNull(), F.struct(
+                F.lit(name).alias("column_name"), F.col(name).alias("value"))))
+    return staged.withColumn("_bad", F.array_compact(F.array(*checks)))

@@ -27,7 +27,9 @@ from santelake.plans import audits as A
 from santelake.plans import bulk_load as BL
 from santelake.plans import deletes as D
 from santelake.plans import lookups as LK
+from santelake.plans import merging as MG
 from santelake.plans import sql_access as SQ
+from santelake.plans import staging as SG
 from santelake.plans import views as V
 from santelake.plans.model import ModelChain
 from santelake.session import fresh_work_dir
@@ -502,6 +504,36 @@ def delete_legal_entities(spark: SparkSession, root: str) -> DataFrame:
     return _delete(spark, root, "entite_juridique", cohort, "delete_legal_entities")
 
 
+def delete_from_model(spark: SparkSession, root: str) -> DataFrame:
+    """Old patients, podiatrists and facilities without an entity, deleted from a loaded model at once."""
+    store = TableStore(spark, fresh_work_dir(spark, "delete_from_model"))
+    BL.load_delivery(_db(spark, root), store, "initial")
+    return D.delete_from_store(store, {
+        "patient": D.patients_born_before(store.read("patient"), "1940-01-01"),
+        "professionnel": D.practitioners_with_profession(store.read("professionnel"), "PODO"),
+        "structure": D.facilities_without_entity(store.read("structure"))})
+
+
+def merge_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Patient rows with one identity number merged, and every reference to them repointed."""
+    return MG.merge_patients(_db(spark, root), TableStore(spark, fresh_work_dir(spark, "merge_patients")))
+
+
+def coerce_types(spark: SparkSession, root: str) -> DataFrame:
+    """The values of the text copies that do not convert to their declared types."""
+    return SG.convert_staged(spark.read.parquet(extract_path(root, "extrait_texte")),
+                             TableStore(spark, fresh_work_dir(spark, "coerce_types")))
+
+
+def facility_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Professions practising at each facility, asked by SQL over a loaded model."""
+    store = TableStore(spark, fresh_work_dir(spark, "facility_directory"))
+    db = _db(spark, root)
+    BL.load_delivery({name: db[name] for name in (
+        "nomenclature", "etablissement", "professionnel", "situation_exercice")}, store, "directory")
+    return SQ.read_only_model_sql(store, SQ.FACILITY_DIRECTORY)
+
+
 # --- bulk load and streams ---------------------------------------------------
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from santelake.catalog import EDGES, Edge, row_id_column, row_key
@@ -28,23 +28,27 @@ def _hits(child: DataFrame, table: str, edge: Edge, removed: DataFrame) -> DataF
                     F.col(row_id_column(table)).cast("long").alias("row_id"),
                     F.col("_root").alias("parent_id"),
                     F.lit("delete" if edge.action == "cascade" else "set_null").alias("action"),
-                    F.lit(edge.column).alias("column"),
-                    F.col(edge.column).cast("long").alias("ref")))
+                    _participant(table)))
+
+
+def _participant(table: str) -> Column:
+    """The second key column of a bridge row; NULL for other tables, whose id tells rows apart."""
+    key = row_key(table)
+    return (F.col(key[1]) if len(key) > 1 else F.lit(None)).cast("long").alias("participant_id")
 
 
 def propagate(frames: Mapping[str, DataFrame], table: str, cohort: DataFrame,
               edges: Sequence[Edge] = EDGES) -> DataFrame:
     """All rows affected by deleting the rows of ``table`` whose id is in ``cohort``.
 
-    Returns (table_name, row_id, parent_id, action, column, ref): ``column``
-    and ``ref`` name the reference that matched, which identifies a bridge
-    row and the column a ``set_null`` clears.
+    Returns (table_name, row_id, parent_id, action, participant_id); a bridge
+    row is told by its row_id and participant_id.
     """
     ids = cohort.select(F.col("id").alias("_cohort"))
     roots = (frames[table].join(ids, frames[table]["id"] == ids["_cohort"], "left_semi")
              .select(F.lit(table).alias("table_name"), F.col("id").cast("long").alias("row_id"),
                      F.col("id").cast("long").alias("parent_id"), F.lit("delete").alias("action"),
-                     F.lit("id").alias("column"), F.col("id").cast("long").alias("ref")))
+                     _participant(table)))
     parts = [roots]
     frontier = [(table, roots)]
     while frontier:
@@ -86,14 +90,10 @@ def apply_deletes(frames: Mapping[str, DataFrame], affected: DataFrame,
             dead = gone.select(F.col("row_id").alias("_gone")).distinct()
             df = df.join(dead, df[key[0]] == dead["_gone"], "left_anti")
         else:
-            # A bridge row goes when its own pair matched, or its first column's parent went.
-            by_pair = gone.filter(F.col("column") != key[0]).select(
-                F.col("row_id").alias("_a"), F.col("ref").alias("_b")).distinct()
-            df = df.join(by_pair, (df[key[0]] == by_pair["_a"]) & (df[key[1]] == by_pair["_b"]),
+            dead = gone.select(F.col("row_id").alias("_a"), F.col("participant_id").alias("_b"))
+            dead = dead.distinct()
+            df = df.join(dead, (df[key[0]] == dead["_a"]) & (df[key[1]] == dead["_b"]),
                          "left_anti")
-            by_first = gone.filter(F.col("column") == key[0]).select(
-                F.col("row_id").alias("_a")).distinct()
-            df = df.join(by_first, df[key[0]] == by_first["_a"], "left_anti")
         for edge in edges:
             if edge.child != table or edge.action != "set_null":
                 continue
@@ -101,7 +101,8 @@ def apply_deletes(frames: Mapping[str, DataFrame], affected: DataFrame,
                                             & (F.col("action") == "delete"))
                             .select(F.col("row_id").alias("_dead")).distinct())
             flagged = df.join(dead_parents, df[edge.column] == dead_parents["_dead"], "left")
-            cleared = {c: F.when(F.col("_dead").isNull(), F.col(c)) for c in edge.cleared}
+            cleared = {c: F.when(F.col("_dead").isNull(), F.col(c))
+                       for c in edge.cleared if c in columns}
             df = flagged.withColumns(cleared).select(*columns)
         out[table] = df.select(*columns)
     return out

@@ -21,7 +21,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from santelake.catalog import CODE_LISTS, MODEL_TABLES, VALUE_SET
+from santelake.catalog import CODE_LISTS, MODEL_SCHEMAS, MODEL_TABLES, VALUE_SET
 from santelake.operators.validate import QUARANTINE_COLUMNS, REASON, Loaded, quarantine
 from santelake.plans import loaders as L
 from santelake.sources.extracts import read_extracts
@@ -36,8 +36,9 @@ def bulk_load_model(spark: SparkSession, extracts_root: str, store_root: str,
 
 
 def load_delivery(db: Mapping[str, DataFrame], store: TableStore, batch_id: str) -> DataFrame:
-    """Add a delivery of the twelve extracts to the model tables of ``store``, unless it is there.
+    """Add a delivery of extracts to the model tables of ``store``, unless it is there.
 
+    A delivery has the code lists and any of the other extracts.
     Returns (table_name, rows_loaded): the rows that the delivery added to each table.
     """
     if not store.is_committed(batch_id):
@@ -97,47 +98,68 @@ def _write_delivery(db: Mapping[str, DataFrame], store: TableStore, batch_id: st
         put(liste, new)
     codes = codes.dropDuplicates(["liste", "code"])
 
-    etab = db["etablissement"]
-    entities = load("entite_juridique", L.load_legal_entities(etab, codes))
-    facilities = load("structure", L.load_facilities(etab, codes, entities))
-    practitioners = load("professionnel", L.load_practitioners(db["professionnel"], codes))
-    patients = load("patient", L.load_patients(db["patient"]))
-    conditions = load("pathologie", L.load_conditions(db["pathologie"]))
-    load("situation_exercice",
-         L.load_practice_periods(db["situation_exercice"], codes, practitioners, facilities))
-    load("cercle_de_soin",
-         L.load_care_teams(db["cercle_de_soin"], codes, patients, practitioners, conditions))
-
-    appointments = load("rendez_vous", L.load_appointments(db["rendez_vous"], codes, facilities))
-    participants = L.load_appointment_participants(checked["rendez_vous"], appointments, patients,
-                                                   practitioners)
-    if "rdv_patient" in stored:
-        participants = participants.beside(
-            stored["rdv_patient"].select("rdv_id", F.lit("patient").alias("kind"),
-                                         F.col("patient_id").alias("participant_id"))
-            .union(stored["rdv_professionnel"].select("rdv_id", F.lit("professionnel"),
-                                                      "professionnel_id")))
-    participants = participants.staged(lambda df: stage("_checked_participants", df))
-    for kind in ("patient", "professionnel"):
-        reject(participants.rejected.filter(F.col("kind") == kind), participants, f"rdv_{kind}",
-               "rdv_id")
-        put(f"rdv_{kind}", participants.rows.filter(F.col("kind") == kind).select(
-            "rdv_id", F.col("participant_id").alias(f"{kind}_id")))
-    load("document",
-         L.load_documents(db["document_sante"], codes, patients, practitioners, facilities))
-
-    # The wide message feed is read once: threads and recipients come from its checked copy.
-    messages = load("message", L.load_messages(db["msg_message"], practitioners, patients))
-    feed = checked["message"]
-    feed = (feed.join(messages.select("id"), "id", "left_semi") if "message" in stored
-            else feed.filter(F.col(REASON).isNull()))
-    load("msg_thread", L.threads_of(feed))
-    known = stored.get("message_destinataire")
-    load("message_destinataire", L.check_recipients(feed, practitioners, patients),
-         None if known is None else known.withColumn("_target", L.recipient_target()))
-    load("analyse_resultat",
-         L.load_lab_results(db["analyse_resultat"], codes, patients, practitioners, facilities))
-    load("alerte", L.load_alerts(db["alerte"], practitioners, facilities))
+    def whole(name: str) -> DataFrame:
+        """A parent table as of now; one that was never written is empty."""
+        if name not in loaded:
+            loaded[name] = (stored[name] if name in stored
+                            else store.spark.createDataFrame([], MODEL_SCHEMAS[name]))
+        return loaded[name]
+
+    loaded: dict[str, DataFrame] = {}
+    if "etablissement" in db:
+        etab = db["etablissement"]
+        entities = load("entite_juridique", L.load_legal_entities(etab, codes))
+        loaded["structure"] = load("structure", L.load_facilities(etab, codes, entities))
+    if "professionnel" in db:
+        loaded["professionnel"] = load("professionnel",
+                                       L.load_practitioners(db["professionnel"], codes))
+    if "patient" in db:
+        loaded["patient"] = load("patient", L.load_patients(db["patient"]))
+    if "pathologie" in db:
+        loaded["pathologie"] = load("pathologie", L.load_conditions(db["pathologie"]))
+    facilities, practitioners, patients, conditions = map(
+        whole, ("structure", "professionnel", "patient", "pathologie"))
+    if "situation_exercice" in db:
+        load("situation_exercice", L.load_practice_periods(
+            db["situation_exercice"], codes, practitioners, facilities))
+    if "cercle_de_soin" in db:
+        load("cercle_de_soin", L.load_care_teams(
+            db["cercle_de_soin"], codes, patients, practitioners, conditions))
+    if "rendez_vous" in db:
+        appointments = load("rendez_vous", L.load_appointments(
+            db["rendez_vous"], codes, facilities))
+        participants = L.load_appointment_participants(
+            checked["rendez_vous"], appointments, patients, practitioners)
+        if "rdv_patient" in stored:
+            participants = participants.beside(
+                stored["rdv_patient"].select("rdv_id", F.lit("patient").alias("kind"),
+                                             F.col("patient_id").alias("participant_id"))
+                .union(stored["rdv_professionnel"].select("rdv_id", F.lit("professionnel"),
+                                                          "professionnel_id")))
+        participants = participants.staged(lambda df: stage("_checked_participants", df))
+        for kind in ("patient", "professionnel"):
+            reject(participants.rejected.filter(F.col("kind") == kind), participants,
+                   f"rdv_{kind}", "rdv_id")
+            put(f"rdv_{kind}", participants.rows.filter(F.col("kind") == kind).select(
+                "rdv_id", F.col("participant_id").alias(f"{kind}_id")))
+    if "document_sante" in db:
+        load("document", L.load_documents(db["document_sante"], codes, patients, practitioners,
+                                          facilities))
+    if "msg_message" in db:
+        # The wide feed is read once: threads and recipients come from its checked copy.
+        messages = load("message", L.load_messages(db["msg_message"], practitioners, patients))
+        feed = checked["message"]
+        feed = (feed.join(messages.select("id"), "id", "left_semi") if "message" in stored
+                else feed.filter(F.col(REASON).isNull()))
+        load("msg_thread", L.threads_of(feed))
+        known = stored.get("message_destinataire")
+        load("message_destinataire", L.check_recipients(feed, practitioners, patients),
+             None if known is None else known.withColumn("_target", L.recipient_target()))
+    if "analyse_resultat" in db:
+        load("analyse_resultat", L.load_lab_results(
+            db["analyse_resultat"], codes, patients, practitioners, facilities))
+    if "alerte" in db:
+        load("alerte", L.load_alerts(db["alerte"], practitioners, facilities))
 
     all_rejected = rejected[0]
     for frame in rejected[1:]:

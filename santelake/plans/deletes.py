@@ -13,8 +13,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from santelake.catalog import VALUE_SET, VALUE_SET_OF
+from santelake.catalog import CODE_LISTS, MODEL_TABLES, VALUE_SET, VALUE_SET_OF
 from santelake.operators.delete import apply_deletes, propagate, report
+from santelake.operators.integrity import union_all
 from santelake.plans.audits import recipient_elements
 from santelake.plans.loaders import MESSAGE_COLUMNS, RDV_COLUMNS
 from santelake.sources.store import TableStore
@@ -75,6 +76,25 @@ def delete_cascade(db: Mapping[str, DataFrame], table: str, cohort: DataFrame,
     return store.spark.read.parquet(paths["_delete_report"])
 
 
+def delete_from_store(store: TableStore, cohorts: Mapping[str, DataFrame], batch_id: str = "delete"
+                      ) -> DataFrame:
+    """Delete rows (ids by table) from the stored model, with all that depends on them.
+
+    New versions of every table touched are committed at once, so readers see all of
+    the deletion or none.  Returns one row (table_name, row_id, participant_id, action) per
+    affected row; one that is to be deleted and to lose a reference is deleted.
+    """
+    frames = store.snapshot([name for name in MODEL_TABLES if name not in (*CODE_LISTS, VALUE_SET)])
+    _, affected = store.write_read("_delete_affected", union_all(
+        [propagate(frames, table, ids) for table, ids in cohorts.items()]), batch_id)
+    paths = {name: store.write(name, df, batch_id)
+             for name, df in apply_deletes(frames, affected).items()}
+    paths["_delete_report"] = store.write("_delete_report", affected.groupBy(
+        "table_name", "row_id", "participant_id").agg(F.min("action").alias("action")), batch_id)
+    store.commit(batch_id, paths)
+    return store.read("_delete_report")
+
+
 # --- cohorts ---------------------------------------------------------------
 
 def patients_born_before(patient: DataFrame, day: str) -> DataFrame:

@@ -14,7 +14,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from santelake.catalog import MODEL_SCHEMAS, MODEL_TABLES
 from santelake.plans.views import register_views
+from santelake.sources.store import TableStore
 
 
 class NotReadOnly(ValueError):
@@ -113,6 +115,39 @@ def read_only_sql(spark: SparkSession, db: Mapping[str, DataFrame], text: str) -
     return spark.sql(query)
 
 
+def read_only_model_sql(store: TableStore, text: str) -> DataFrame:
+    """Run one caller-supplied SELECT over the stored model tables.
+
+    All 26 tables are registered as of one moment; one that was never written is
+    empty.
+    """
+    query = check_read_only(text)
+    _parse_as_query(store.spark, query)
+    stored = store.snapshot(MODEL_TABLES)
+    for name, schema in MODEL_SCHEMAS.items():
+        table = stored[name] if name in stored else store.spark.createDataFrame([], schema)
+        table.createOrReplaceTempView(name)
+    return store.spark.sql(query)
+
+
+FACILITY_DIRECTORY = """
+WITH practising AS (
+  SELECT e.structure_id, p.profession_code, count(DISTINCT p.id) AS n_practitioners
+  FROM situation_exercice e JOIN professionnel p ON p.id = e.professionnel_id
+  WHERE e.date_debut <= DATE'2026-01-01' AND (e.date_fin IS NULL OR e.date_fin >= DATE'2026-01-01')
+  GROUP BY e.structure_id, p.profession_code)
+SELECT s.id AS structure_id, s.nom AS structure_nom, j.raison_sociale AS entite_nom,
+       t.libelle AS entite_type, n.profession_code, c.libelle AS profession_libelle,
+       a.code IS NOT NULL AS authorized, n.n_practitioners
+FROM practising n
+JOIN structure s ON s.id = n.structure_id
+LEFT JOIN entite_juridique j ON j.id = s.entite_juridique_id
+LEFT JOIN tre_type_entite_juridique t ON t.code = j.type_code
+LEFT JOIN tre_profession c ON c.code = n.profession_code
+LEFT JOIN jdv_profession_autorisee a ON a.code = n.profession_code
+"""
+
+
 # ---------------------------------------------------------------------------
 # SQL capability queries: each is one read-only query over the registered views.
 # ---------------------------------------------------------------------------

@@ -42,10 +42,11 @@ class TableStore:
 
     # -- writing ----------------------------------------------------------
 
-    def write(self, name: str, df: DataFrame, batch_id: str = "adhoc") -> str:
+    def write(self, name: str, df: DataFrame, batch_id: str = "adhoc",
+              partition_by: Sequence[str] = ()) -> str:
         """Write ``df`` to a new, unreferenced version folder; returns its path."""
         path = f"{self.root}/{name}/{batch_id}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return path
 
     def write_read(self, name: str, df: DataFrame, batch_id: str = "adhoc"

@@ -19,7 +19,7 @@ JSON_COLUMNS = {"payload_json", "json"}
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in EXTRACTS:
+    for name in (*EXTRACTS, "extrait_texte"):
         path = os.path.join(root, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     frame = con.execute(sql).df()
