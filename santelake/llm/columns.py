@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 #: The blanks that part words: space, tab, line feed, vertical tab, form feed, return.
 BLANKS = r"[\x20\x09-\x0D]+"
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 
 
+def packed(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of ``docs`` beside ``row``, a struct of all its columns.
+
+    Working columns can then have any name; ``select("row.*")`` brings the rows back.
+    """
+    return docs.select(*columns, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+
+
 def blank_separated_words(text: Column) -> Column:
     """The words of a text in order; none for a null text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANKS), "")

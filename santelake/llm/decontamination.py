@@ -10,6 +10,8 @@ Documents found this way are then compared shingle by shingle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, functions as F
 
 from santelake.llm.columns import normal_words, windows_hashed
@@ -34,14 +36,26 @@ def item_sketches(items: DataFrame, least: float) -> DataFrame:
         F.slice(F.sort_array("shingles"), F.lit(1), length)).alias("shingle"))
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, *, width: int = 5, least: float = 0.8) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, *, width: int = 5, least: float = 0.8,
+                       fewest_words: int = 1) -> DataFrame:
     """Pairs (doc_id, item_id, containment) where a document holds at least ``least`` of an item.
 
-    Case and punctuation don't count.  Texts with fewer than ``width`` words, null
-    ones included, have no shingles and match nothing.  Repeated rows of either
-    table give one pair.  ``benchmark`` has the columns item_id and text.
+    Case and punctuation don't count.  An item with fewer than ``width`` words is one
+    shingle of its own length; items with fewer than ``fewest_words``, null and empty ones
+    included, match nothing.  Repeated rows of either table give one pair.
+    ``benchmark`` has the columns item_id and text.
     """
-    items = saved(_shingles(benchmark.where("item_id IS NOT NULL"), "item_id", width), "benchmark-shingles")
+    words = F.least(F.size(normal_words(F.col("text"))), F.lit(width))
+    items = saved(benchmark.where("item_id IS NOT NULL").select("item_id", "text", words.alias("width"))
+                  .where(F.col("width") >= max(1, fewest_words)), "benchmark-items")
+    widths = sorted(row.width for row in items.select("width").distinct().collect()) or [width]
+    return reduce(DataFrame.union, [
+        _find_shingled(docs, items.where(F.col("width") == w), w, least) for w in widths]).groupBy(
+            "doc_id", "item_id").agg(F.max("containment").alias("containment"))
+
+
+def _find_shingled(docs: DataFrame, benchmark: DataFrame, width: int, least: float) -> DataFrame:
+    items = saved(_shingles(benchmark, "item_id", width), "benchmark-shingles")
     sketches = saved(item_sketches(items, least).select("shingle").distinct(), "benchmark-sketches")
     searched = _shingles(docs, "doc_id", width).select("doc_id", F.explode_outer("shingles").alias("shingle"))
     found = saved(searched.join(broadcast_if_small(sketches), "shingle", "left_semi")
@@ -55,8 +69,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, width: int = 5,
             .where(F.col("containment") >= least).select("doc_id", "item_id", "containment"))
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, *, width: int = 5, least: float = 0.8) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; rows with a null doc_id stay."""
-    bad = saved(find_contamination(docs, benchmark, width=width, least=least).select("doc_id").distinct(),
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, *, width: int = 5, least: float = 0.8,
+                        fewest_words: int = 3) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item; rows with a null doc_id stay.
+
+    Items of one or two words stand in many documents by chance, so they remove none by default.
+    """
+    bad = saved(find_contamination(docs, benchmark, width=width, least=least, fewest_words=fewest_words).select("doc_id").distinct(),
                 "contaminated")
     return docs.join(broadcast_if_small(bad), "doc_id", "left_anti").select(*docs.columns)

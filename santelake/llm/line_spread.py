@@ -53,14 +53,16 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int, *, site: str = "sou
     """``docs`` without the lines found on ``min_sites`` sites, and ``removed_lines``, their number.
 
     Every document stays, with its other lines unchanged and in order; a text of
-    boilerplate alone becomes empty and a null text stays null.  Documents are
-    told apart by doc_id; an input column named removed_lines is replaced.
+    boilerplate alone becomes empty and a null text stays null.  Rows without an id
+    or with a repeated one are treated each by its own text; an input column named
+    removed_lines is replaced.
     """
     docs = docs.drop("removed_lines")
+    row_key = F.xxhash64("doc_id", "text").alias("_row")
     boilerplate = saved(widespread_lines(docs, min_sites, site=site), "boilerplate")
-    places = (_lines(docs.select("doc_id", "text"), "doc_id").join(broadcast_if_small(boilerplate), "line", "left_semi")
-              .groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("_removed")))
-    marked = docs.join(broadcast_if_small(saved(places, "line-places")), "doc_id", "left").withColumn(
+    places = (_lines(docs.select(row_key, "text"), "_row").join(broadcast_if_small(boilerplate), "line", "left_semi")
+              .groupBy("_row").agg(F.sort_array(F.collect_set("at")).alias("_removed")))
+    marked = docs.withColumn("_row", row_key).join(broadcast_if_small(saved(places, "line-places")), "_row", "left").withColumn(
         "_lines", F.when(F.col("_removed").isNotNull(), F.split("text", "\n")))
     # The kept lines lie between neighbouring removed ones.
     bounds = F.concat(F.array(F.lit(-1)), F.col("_removed"))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from santelake.llm.columns import word_count
+from santelake.llm.columns import packed, word_count
 from santelake.llm.storage import saved
 
 
@@ -47,26 +47,25 @@ def copies(doc_id: Column, rate: Column, seed: int) -> Column:
 
 def plan_mix(docs: DataFrame, weights: Sequence[float], *, share: float = 1.5, most: float = 2.0,
              seed: int = 0) -> DataFrame:
-    """Add size (words), source_size, target and copies to every document.
+    """Add size (words), source_size, target and copies to every document; input columns so named are replaced.
 
     A null or wordless text has size 0.  The draw depends on doc_id and seed
     alone, so reruns agree, and rows with one id are repeated alike.  Sources are
     counted with map-side sums, so a dominant source costs no more than others.
     """
-    sized = docs.withColumn("size", word_count(F.col("text")))
+    sized = docs.drop("source_size", "target", "copies", "_source").withColumn("size", word_count(F.col("text")))
     sources = saved(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
     targets = source_targets(sources, weights, share=share, most=most).select(
-        F.col("source").alias("target_source"), "source_size", "target")
+        F.col("source").alias("_source"), "source_size", "target")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     return (sized.join(F.broadcast(targets) if sources.count() <= 100_000 else targets,
-                       F.col("source").eqNullSafe(F.col("target_source")), "left")
-            .drop("target_source").withColumn("copies", copies(F.col("doc_id"), rate, seed)))
+                       F.col("source").eqNullSafe(F.col("_source")), "left")
+            .drop("_source").withColumn("copies", copies(F.col("doc_id"), rate, seed)))
 
 
 def mix(docs: DataFrame, weights: Sequence[float], *, share: float = 1.5, most: float = 2.0,
         seed: int = 0) -> DataFrame:
     """The documents of the mix, each as often as it was drawn, with the columns of ``docs``."""
-    planned = plan_mix(docs, weights, share=share, most=most, seed=seed)
+    planned = plan_mix(packed(docs, "doc_id", "text", "source"), weights, share=share, most=most, seed=seed)
     return (planned.where("copies > 0")
-            .select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
-            .drop("copy"))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))

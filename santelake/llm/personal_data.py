@@ -32,6 +32,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Characters the tagger reads before and after a digit or ``@``, and per window.
 AROUND, WINDOW = 24, 80
 
+#: Characters, padding included, that are decoded at once.
+GROUP_CHARS = 1 << 15
+
 _CLASSES = "@.-+() _%/:=\"[]'\n#"
 
 
@@ -160,14 +163,21 @@ def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[tuple[int, int,
         chars = _classes(text)
         marks = np.flatnonzero((chars == 0) | (chars == 4))
         if len(marks):
-            cuts = np.flatnonzero(np.diff(marks) > 2 * AROUND)
-            for a, b in zip(marks[np.r_[0, cuts + 1]], marks[np.r_[cuts, len(marks) - 1]]):
+            # A stretch goes on to the next blank, so that it ends inside no address.
+            blanks = np.append(np.flatnonzero((chars == _TABLE[32]) | (chars == _TABLE[10])), len(chars))
+            ends = blanks[np.minimum(np.searchsorted(blanks, marks + AROUND), len(blanks) - 1)]
+            cuts = np.flatnonzero(ends[:-1] <= marks[1:] - AROUND)
+            for a, end in zip(marks[np.r_[0, cuts + 1]], ends[np.r_[cuts, len(marks) - 1]]):
                 start = max(0, a - AROUND)
-                stretches.append((row, start, chars[start:b + AROUND + 1]))
-    # Stretches of like length are decoded together, at most 256 at a time.
+                stretches.append((row, start, chars[start:end + 1]))
+    # Stretches of like length are decoded together, up to about GROUP_CHARS at a time.
     stretches.sort(key=lambda s: len(s[2]))
-    for first in range(0, len(stretches), 256):
-        group = stretches[first:first + 256]
+    last = 0
+    while last < len(stretches):
+        first = last
+        while last < len(stretches) and (last == first or (last - first + 1) * len(stretches[last][2]) <= GROUP_CHARS):
+            last += 1
+        group = stretches[first:last]
         longest = max(len(group[-1][2]), WINDOW)
         # Short stretches end in line feeds, which no kind holds.
         padded = np.full((len(group), longest), _TABLE[10], np.int8)

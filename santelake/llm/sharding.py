@@ -25,19 +25,19 @@ def shuffled_shards(docs: DataFrame, shards: int, *, seed: int = 0, bucket_bytes
     docs = docs.drop("shard", "slot")
     total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     buckets = total // bucket_bytes + 1
-    record = F.struct(F.xxhash64(F.lit(seed), "doc_id").alias("_order"), *docs.columns)
+    record = F.struct(F.xxhash64(F.lit(seed), "doc_id").alias("order"), F.struct(*docs.columns).alias("row"))
     scattered = F.xxhash64(F.lit(seed + 1), "doc_id", "text", F.monotonically_increasing_id())
     gathered = (docs.select(F.pmod(scattered, F.lit(buckets)).alias("bucket"), record.alias("record")).groupBy("bucket")
                 .agg(F.sort_array(F.collect_list("record")).alias("records")))
     mixed = saved(gathered.select("bucket", F.posexplode(F.shuffle("records", F.lit(seed)))
-                                  .alias("at", "record")).select("bucket", "at", "record.*").drop("_order"),
+                                  .alias("at", "record")).select("bucket", "at", "record.row"),
                   "shuffled")
     # One row per bucket: where it starts in the whole order.
     starts = (mixed.groupBy("bucket").agg(F.count("*").alias("rows"))
               .select("bucket", (F.sum("rows").over(Window.orderBy("bucket")) - F.col("rows")).alias("start")))
     place = F.col("start") + F.col("at")
     return mixed.join(broadcast_if_small(saved(starts, "bucket-starts")), "bucket").select(
-        *docs.columns, (place % shards).cast("int").alias("shard"),
+        "row.*", (place % shards).cast("int").alias("shard"),
         F.floor(place / shards).cast("long").alias("slot"))
 
 

@@ -105,8 +105,9 @@ def score_documents(docs: DataFrame, model: QualityModel, *, site: str = "source
     docs = docs.drop("quality_score")
     site_key = F.xxhash64(F.coalesce(F.col(site).cast("string"), F.lit("\0")))
     path_key = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in (site, *path)])
-    judged = docs.withColumns({"_path": path_key, "_text": text_quality(F.col("text"), model)})
-    counts = saved(judged.withColumn("_site", site_key).groupBy("_path", "_site").agg(
+    judged = docs.select(path_key.alias("_path"), site_key.alias("_site"), text_quality(F.col("text"), model).alias("_text"),
+                         F.struct(*docs.columns).alias("row"))
+    counts = saved(judged.groupBy("_path", "_site").agg(
         F.count("*").alias("labelled"), F.sum(1 - F.col("_text")).alias("bad")), "path-counts")
     total = counts.agg(F.sum("labelled").alias("n"), F.sum("bad").alias("bad")).first()
     mean = ((total.bad or 0) + 0.5) / ((total.n or 0) + 1)
@@ -121,7 +122,7 @@ def score_documents(docs: DataFrame, model: QualityModel, *, site: str = "source
     evidence = odds(F.col("_text")) / F.lit(model.good_share / (1 - model.good_share))
     posterior = evidence * prior
     rates = broadcast_if_small(saved(paths.select("_path", "mean"), "path-rates"))
-    return judged.join(rates, "_path", "left").select(*docs.columns, F.when(
+    return judged.join(rates, "_path", "left").select("row.*", F.when(
         F.col("_text") == 0, 0.0).otherwise(posterior / (1 + posterior)).alias("quality_score"))
 
 

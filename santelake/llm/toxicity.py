@@ -94,7 +94,7 @@ def train(docs: DataFrame, toxic: DataFrame, prior: float, *, positives: int = 4
             "positive", F.lit(positive))
 
     chosen = picked(toxic.select("doc_id").distinct(), positives, True).unionByName(
-        picked(docs.select("doc_id"), unlabelled, False))
+        picked(docs.select("doc_id").distinct(), unlabelled, False))
     sample = saved(docs.select("doc_id", "text").join(F.broadcast(saved(chosen, "toxicity-ids")), "doc_id")
                    .select("positive", _distinct_features("text").alias("features")), "toxicity-sample")
     sizes = {row.positive: row["count"] for row in sample.groupBy("positive").count().collect()}
@@ -104,7 +104,8 @@ def train(docs: DataFrame, toxic: DataFrame, prior: float, *, positives: int = 4
         return empty
     pos, rest = F.count_if("positive"), F.count_if(~F.col("positive"))
     pooled = (pos + rest) / (n_pos + n_all)
-    excess = (pos / n_pos - rest / n_all) / F.sqrt(pooled * (1 - pooled) * (1 / n_pos + 1 / n_all))
+    # A feature of every text says nothing: its spread is 0.
+    excess = F.try_divide(pos / n_pos - rest / n_all, F.sqrt(pooled * (1 - pooled) * (1 / n_pos + 1 / n_all)))
     telling = (sample.select("positive", F.explode("features").alias("feature")).groupBy("feature")
                .agg(excess.alias("excess"), ((pos - F.sqrt(pos)) / n_pos
                                                     / ((rest + 1) / n_all)).alias("ratio"))

@@ -19,6 +19,10 @@ ROWS = [
 ]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard int, removed_lines int"
 
+#: Names of working columns.
+CLASHING = ("copy", "target", "source_size", "size", "copies", "mean", "_text", "_path", "bucket", "at", "start", "row",
+            "order", "class", "part", "k", "_row")
+
 
 @pytest.fixture(scope="module", params=["odd", "repeated", "empty"])
 def docs(request, spark):
@@ -71,3 +75,45 @@ def test_urls_without_a_host(spark):
     assert {(r.page_id, r.host, r.path, r.rule, r.verdict) for r in judged.collect()} == {
         (1, "", "", None, "allow"), (2, "", "", None, "allow"), (3, "", "", None, "allow"),
         (4, "", "", None, "allow"), (5, "a.net", "", None, "allow")}
+
+
+def test_extra_columns_of_any_name_keep_their_values(spark):
+    docs = spark.createDataFrame(ROWS, SCHEMA).drop("shard", "removed_lines").withColumns(
+        {name: F.concat(F.lit(name), F.coalesce("doc_id", F.lit(0))) for name in CLASHING})
+    labels = spark.createDataFrame([(1, 1), (7, 0)], "doc_id long, quality int")
+    bench = spark.createDataFrame([(1, "no such words here")], "item_id long, text string")
+    rows = {r.doc_id: r for r in docs.collect()}
+    for done in (mixing.mix(docs, (5, 2, 1)), site_quality.keep_good(docs, labels, least=0.0), sharding.shuffled_shards(docs, 4),
+                 near_duplicates.drop_near_duplicates(docs), decontamination.remove_contaminated(docs, bench)):
+        found = done.select(*docs.columns).collect()
+        assert found and all(r == rows[r.doc_id] for r in found)
+
+
+def test_rows_with_one_id_lose_only_their_own_boilerplate(spark):
+    # Made up: "shared" stands on three sites, and two of the rows have one id or none.
+    rows = [(1, "shared\nfirst", "a"), (1, "second\nshared", "b"), (None, "shared\nthird", "c")]
+    left = line_spread.remove_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"), 3)
+    assert sorted(r.text for r in left.collect()) == ["first", "second", "third"]
+
+
+def test_short_benchmark_items_are_found(spark):
+    docs = spark.createDataFrame([(1, "The answer is forty two."), (2, "Two and forty.")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "forty two"), (2, "is Forty-two"), (3, "")], "item_id long, text string")
+    assert {tuple(r) for r in decontamination.find_contamination(docs, bench).collect()} == {(1, 1, 1.0), (1, 2, 1.0)}
+    assert _ids(decontamination.remove_contaminated(docs, bench)) == [2]
+
+
+def test_one_id_on_many_rows_stays_linear(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(toxicity, "saved", lambda df, purpose, save=toxicity.saved: (
+        sizes.append((purpose, df.count())), save(df, purpose))[1])
+    docs = spark.range(400).select(F.lit(1).alias("doc_id"), F.lit("some text").alias("text"))
+    toxicity.train(docs, docs.limit(1).select("doc_id"), 0.1)
+    assert dict(sizes)["toxicity-sample"] <= 800
+
+
+def test_a_long_address_is_tagged_whole(spark):
+    text = "write to ann@long-company-department-name[.]com today"  # made up
+    (row,) = spark.createDataFrame([(text,)], "text string").select(
+        personal_data.personal_data_spans(F.col("text")).alias("s")).collect()
+    assert [(text[s.start:s.end], s.kind) for s in row.s] == [("ann@long-company-department-name[.]com", "email")]
