@@ -132,7 +132,7 @@ def test_delete_from_model_matches_duckdb(spark, small, monkeypatch):
     assert {action for *_, action in report} == {"delete", "set_null"}
 
     def size(table):
-        return con.execute(f"SELECT count(*) FROM {table}").fetchone()[0]
+        return con.execute(f"SELECT count(*) FROM {table}").fetchall()[0][0]
 
     sizes = {table: size(table) for table in seen["before"]}
     after = seen["store"].current_paths()
