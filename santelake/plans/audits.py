@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from santelake.catalog import (ALERT_TYPES, CODE_REFS, EXTRACT_SCHEMAS, ID_REFS, NULLABLE,
                                RECIPIENT_REQUIRED, RECIPIENT_ROLES, RECIPIENTS, SENDER_ROLES,
-                               UNIQUE_KEYS)
+                               UNIQUE_KEYS,
+                               VALUE_SET, VALUE_SET_OF)
 from santelake.functions.json_payload import INVALID, REPEATED, check_payload
 from santelake.operators import integrity as I
 
@@ -116,7 +117,12 @@ def audit_foreign_keys(db: Mapping[str, DataFrame], dedupe: bool = True) -> Data
         db[table].select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                          F.col("id").alias("row_id"), F.lit(liste).alias("parent"),
                          F.col(column).alias("ref"))
-        for table, column, liste in CODE_REFS])
+        for table, column, liste in CODE_REFS] + [
+        # The value set may only name codes of its own list; its rows have no id.
+        db["nomenclature"].filter(F.col("liste") == VALUE_SET).select(
+            F.lit("nomenclature").alias("table_name"), F.lit("code").alias("column_name"),
+            F.lit(None).cast("long").alias("row_id"), F.lit(VALUE_SET_OF).alias("parent"),
+            F.col("code").alias("ref"))])
     parents = sorted({r.parent for r in ID_REFS})
     id_refs = I.union_all([_reference_frames(db, parent).withColumn("parent", F.lit(parent))
                            for parent in parents])

@@ -85,4 +85,7 @@ WHERE e.pro_id IS NOT NULL AND e.pro_id NOT IN (SELECT id FROM professionnel WHE
 UNION ALL
 SELECT 'msg_message.destinataires', 'patient_id', e.id FROM (SELECT unnest(destinataires) AS e FROM msg_message)
 WHERE e.patient_id IS NOT NULL AND e.patient_id NOT IN (SELECT id FROM patient WHERE id IS NOT NULL)
+UNION ALL
+SELECT 'nomenclature', 'code', NULL FROM nomenclature
+WHERE liste = 'jdv_profession_autorisee' AND code NOT IN (SELECT code FROM nomenclature WHERE liste = 'tre_profession' AND code IS NOT NULL)
 )

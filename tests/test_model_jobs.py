@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from santelake import jobs
 from santelake.plans import deletes as D
+from santelake.plans.audits import audit_foreign_keys
 from santelake.plans.merging import merge_patients
 from santelake.plans.sql_access import NotReadOnly, read_only_model_sql
 from santelake.plans.staging import convert_staged
@@ -25,6 +26,13 @@ def test_model_tables_answer_sql_even_if_never_written(spark, scratch):
         read_only_model_sql(store, "DROP TABLE structure")
 
 
+def test_a_value_set_code_outside_its_list_is_reported(spark):
+    db = made_up_extracts(spark, nomenclature=[
+        ("tre_profession", "C", "label"), ("jdv_profession_autorisee", "C", None), ("jdv_profession_autorisee", "X", None),
+        ("jdv_profession_autorisee", "Y", None)])
+    assert [tuple(r) for r in audit_foreign_keys(db).collect()] == [("nomenclature", "foreign_key", "code", None)]
+
+
 # Made-up values, each beside whether it converts.
 VALUES = {
     "id": [("1", True), ("-0012", True), ("9223372036854775807", True), ("9223372036854775808", False),
