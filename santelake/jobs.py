@@ -8,13 +8,15 @@ folder and return what they read back.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import os
+import secrets
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from santelake.catalog import CODE_LISTS, VALUE_SET
+from santelake.catalog import CODE_LISTS, MODEL_TABLES, VALUE_SET
 from santelake.functions.json_payload import json_object
 from santelake.functions.time import schedule_slot as slot
 from santelake.functions.time import utc_instant
@@ -28,6 +30,8 @@ from santelake.plans import bulk_load as BL
 from santelake.plans import deletes as D
 from santelake.plans import lookups as LK
 from santelake.plans import merging as MG
+from santelake.plans import records as RC
+from santelake.plans import research as RS
 from santelake.plans import sql_access as SQ
 from santelake.plans import staging as SG
 from santelake.plans import views as V
@@ -525,15 +529,52 @@ def coerce_types(spark: SparkSession, root: str) -> DataFrame:
                              TableStore(spark, fresh_work_dir(spark, "coerce_types")))
 
 
+def _loaded_model(spark: SparkSession, root: str, purpose: str, extracts: Sequence[str]) -> TableStore:
+    """A new store with the model tables that come from the code lists and the given extracts."""
+    store = TableStore(spark, fresh_work_dir(spark, purpose))
+    db = _db(spark, root)
+    BL.load_delivery({name: db[name] for name in ("nomenclature", *extracts)}, store, "initial")
+    return store
+
+
 def facility_directory(spark: SparkSession, root: str) -> DataFrame:
     """Professions practising at each facility, asked by SQL over a loaded model."""
-    store = TableStore(spark, fresh_work_dir(spark, "facility_directory"))
-    db = _db(spark, root)
-    BL.load_delivery({name: db[name] for name in (
-        "nomenclature", "etablissement", "professionnel", "situation_exercice")}, store, "directory")
+    store = _loaded_model(spark, root, "facility_directory", (
+        "etablissement", "professionnel", "situation_exercice"))
     return SQ.read_only_model_sql(store, SQ.FACILITY_DIRECTORY)
 
 
+def patient_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Each patient's care links, appointments, documents, messages and results in time order."""
+    return RC.patient_timeline(_db(spark, root), TableStore(spark, fresh_work_dir(spark, "patient_timeline")))
+
+
+def patient_record_export(spark: SparkSession, root: str) -> DataFrame:
+    """Each patient's care record from a loaded model as one nested row, also written as JSON lines."""
+    store = _loaded_model(spark, root, "patient_records", (
+        "etablissement", "professionnel", "patient", "pathologie", "cercle_de_soin", "rendez_vous",
+        "document_sante", "analyse_resultat"))
+    return RC.export_patient_records(store.snapshot(MODEL_TABLES), store, fresh_work_dir(spark, "records_json"))
+
+
+def research_export(spark: SparkSession, root: str) -> DataFrame:
+    """Lab results, and care-team links beside them, in which no person can be recognised.
+
+    The environment variable SANTELAKE_RESEARCH_SECRET holds the secret of the
+    persons' keys.  Without it each run draws a new one and forgets it.
+    """
+    store = _loaded_model(spark, root, "research_model", (
+        "etablissement", "professionnel", "patient", "pathologie", "cercle_de_soin", "analyse_resultat"))
+    secret = os.environ.get("SANTELAKE_RESEARCH_SECRET") or secrets.token_hex(32)
+    return RS.research_export(store.snapshot(MODEL_TABLES),
+                              TableStore(spark, fresh_work_dir(spark, "research_export")), secret)
+
+
+def shared_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of practitioners by the patients they care for at the same time."""
+    return AN.shared_patients(_chain(spark, root).care_teams.rows)
+
+
 # --- bulk load and streams ---------------------------------------------------
 
 

@@ -1,4 +1,4 @@
-"""Surrogate ids at scale: consecutive numbers without a single-partition sort.
+"""Consecutive numbers at scale, over a table or within groups, without a single-partition sort.
 
 A global ``row_number()`` runs in one task.  Instead rows are cut into
 buckets at approximate quantiles of the leading sort column, numbered inside
@@ -12,10 +12,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from santelake.sources.store import TableStore
+
 
 def _bucketed(df: DataFrame, column: str, bounds: list[float]) -> DataFrame:
     """Add ``_bucket``, found by binary search over the sorted bounds (JVM side)."""
@@ -54,3 +56,24 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], after: int, name: str = "
     return (numbered.join(F.broadcast(offset_frame), "_bucket")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_bucket", "_local", "_offset"))
+
+
+def number_within(df: DataFrame, group: str, order_by: Sequence[Column], store: TableStore,
+                  name: str = "position") -> DataFrame:
+    """Number the rows of each group from 1 in the order of ``order_by``, which must leave no ties.
+
+    Rows are cut into key ranges of like size and stored, so a group of any size
+    is numbered by many tasks.  Only the groups that go on from an earlier range
+    need an offset, and each range begins with at most one of them.
+    """
+    ranged = (df.repartitionByRange(F.col(group), *order_by)
+              .withColumn("_range", F.spark_partition_id()))
+    _, rows = store.write_read("_ranges", ranged)
+    sizes = rows.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (sizes.withColumn("_before", F.sum("_size").over(earlier))
+               .filter("_before IS NOT NULL").drop("_size"))
+    place = F.row_number().over(Window.partitionBy(group, "_range").orderBy(*order_by))
+    return (rows.withColumn("_place", place).join(F.broadcast(offsets), [group, "_range"], "left")
+            .withColumn(name, (F.col("_place") + F.coalesce("_before", F.lit(0))).cast("int"))
+            .select(*df.columns, name))

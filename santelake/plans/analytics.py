@@ -279,3 +279,23 @@ def care_teams_with_latest_alert(cercle: DataFrame, alerte: DataFrame) -> DataFr
     return members.join(latest, "patient_id", "left").select(
         "patient_id", "members", *[f"alert.{c}" for c in (
             "alert_id", "analyse", "resultat_id", "niveau_code", "seuils")])
+
+
+def shared_patients(links: DataFrame) -> DataFrame:
+    """Pairs of practitioners who care for a patient on a common day, with the number of such patients.
+
+    ``since`` is the first day on which a pair shared any patient.  Repeated links
+    are reduced to one per patient, practitioner and start before they are paired.
+    """
+    periods = (links.groupBy("patient_id", "professionnel_id", "date_debut")
+               .agg(F.max(F.coalesce("date_fin", F.lit("9999-12-31").cast("date"))).alias("date_fin")))
+    a, b = periods.alias("a"), periods.alias("b")
+    together = a.join(b, (F.col("a.patient_id") == F.col("b.patient_id"))
+                      & (F.col("a.professionnel_id") < F.col("b.professionnel_id"))
+                      & (F.col("a.date_debut") <= F.col("b.date_fin"))
+                      & (F.col("b.date_debut") <= F.col("a.date_fin")))
+    return (together.groupBy(F.col("a.professionnel_id").alias("pro_a"), F.col("b.professionnel_id").alias("pro_b"),
+                             F.col("a.patient_id").alias("patient_id"))
+            .agg(F.min(F.greatest("a.date_debut", "b.date_debut")).alias("since"))
+            .groupBy("pro_a", "pro_b")
+            .agg(F.count(F.lit(1)).alias("n_patients"), F.min("since").alias("since")))

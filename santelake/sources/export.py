@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 
 def row_json(df: DataFrame) -> Column:
-    """One JSON object per row with every column as a key; NULLs kept as JSON null."""
-    return F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    """One JSON object per row with every column as a key; NULLs kept as JSON null.
+
+    Instants keep their microseconds.
+    """
+    return F.to_json(F.struct(*[F.col(c) for c in df.columns]), {
+        "ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
 
 
 def rows_as_json(df: DataFrame) -> DataFrame:
