@@ -30,6 +30,7 @@ from santelake.plans import bulk_load as BL
 from santelake.plans import deletes as D
 from santelake.plans import lookups as LK
 from santelake.plans import merging as MG
+from santelake.plans import preparation as PR
 from santelake.plans import records as RC
 from santelake.plans import research as RS
 from santelake.plans import sql_access as SQ
@@ -570,6 +571,16 @@ def research_export(spark: SparkSession, root: str) -> DataFrame:
                               TableStore(spark, fresh_work_dir(spark, "research_export")), secret)
 
 
+def prepare_appointments(spark: SparkSession, root: str) -> DataFrame:
+    """What to know before each appointment of January 2026, from a loaded model stored by lookup key."""
+    loaded = _loaded_model(spark, root, "appointments_model", (
+        "etablissement", "professionnel", "patient", "pathologie", "cercle_de_soin", "rendez_vous",
+        "document_sante", "analyse_resultat", "alerte"))
+    store = TableStore(spark, fresh_work_dir(spark, "prepare_appointments"))
+    PR.store_for_preparation(loaded.snapshot(MODEL_TABLES), store)
+    return PR.prepare_appointments(store, utc_instant("2026-01-01T00:00:00Z"), utc_instant("2026-02-01T00:00:00Z"))
+
+
 def shared_patients(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of practitioners by the patients they care for at the same time."""
     return AN.shared_patients(_chain(spark, root).care_teams.rows)
