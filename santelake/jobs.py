@@ -32,6 +32,7 @@ from santelake.plans import lookups as LK
 from santelake.plans import merging as MG
 from santelake.plans import preparation as PR
 from santelake.plans import records as RC
+from santelake.plans import repair as RP
 from santelake.plans import research as RS
 from santelake.plans import sql_access as SQ
 from santelake.plans import staging as SG
@@ -519,6 +520,13 @@ def delete_from_model(spark: SparkSession, root: str) -> DataFrame:
         "structure": D.facilities_without_entity(store.read("structure"))})
 
 
+def repair_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that a loaded model had rejected and that load once misspelt codes and roles are repaired."""
+    db, store = _db(spark, root), TableStore(spark, fresh_work_dir(spark, "repair_rejects"))
+    BL.load_delivery(db, store, "initial")
+    return RP.repair_rejects(db, store)
+
+
 def merge_patients(spark: SparkSession, root: str) -> DataFrame:
     """Patient rows with one identity number merged, and every reference to them repointed."""
     return MG.merge_patients(_db(spark, root), TableStore(spark, fresh_work_dir(spark, "merge_patients")))
@@ -610,6 +618,12 @@ def stream_lab_results_per_lab_day(spark: SparkSession, root: str) -> DataFrame:
                                              fresh_work_dir(spark, "stream_lab_results"))
 
 
+def stream_result_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """An alert to the prescriber of each streamed lab result that no loaded alert names."""
+    return ST.stream_result_alerts(spark, root, fresh_work_dir(spark, "stream_result_alerts"),
+                                   _chain(spark, root))
+
+
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     """A bulk load into a new store, then its rejected rows by table and reason."""
     store_root = fresh_work_dir(spark, "bulk_load")

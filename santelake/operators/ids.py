@@ -41,7 +41,7 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], after: int, name: str = "
     n = buckets or max(2, spark.sparkContext.defaultParallelism * 2)
     lead = order_by[0]
     probes = [i / n for i in range(1, n)]
-    bounds = sorted(set(df.approxQuantile(lead, probes, 0.001))) if n > 1 else []
+    bounds = sorted(set(df.approxQuantile(lead, probes, 0.001))) or [0.0]  # no quantiles without rows
     bucketed = _bucketed(df, lead, bounds)
     ordered = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first()
                                                      for c in order_by])

@@ -179,6 +179,19 @@ def alert_payload_fields(alerte: DataFrame) -> DataFrame:
         variant_field(F.col("v"), "$.niveau.code", "string").alias("niveau_code"))
 
 
+def results_named(alerts: DataFrame) -> DataFrame:
+    """The result ids that alert payloads hold as the integer ``resultat_id``, each once.
+
+    A key that repeats counts with its last value.
+    """
+    return (alerts.select(check_payload(F.col("payload_json")).alias("p"))
+            .filter(F.col("p.plain").isNotNull())
+            .select(F.try_parse_json(F.col("p.plain")).alias("v"))
+            .filter(F.schema_of_variant("v").startswith("OBJECT"))
+            .select(variant_field(F.col("v"), "$.resultat_id", "integer").alias("resultat_id"))
+            .filter(F.col("resultat_id").isNotNull()).distinct())
+
+
 def result_alert_coverage(db: Mapping[str, DataFrame]) -> DataFrame:
     """Per analysis type: distinct results, and those named by an alert payload.
 
@@ -187,17 +200,12 @@ def result_alert_coverage(db: Mapping[str, DataFrame]) -> DataFrame:
     The referenced ids are deduplicated before the join, so a result named by
     many alerts does not multiply rows.
     """
-    named = (db["alerte"].select(check_payload(F.col("payload_json")).alias("p"))
-             .filter(F.col("p.plain").isNotNull())
-             .select(F.try_parse_json(F.col("p.plain")).alias("v"))
-             .filter(F.schema_of_variant("v").startswith("OBJECT"))
-             .select(variant_field(F.col("v"), "$.resultat_id", "integer").alias("_named"))
-             .filter(F.col("_named").isNotNull()).distinct())
+    named = results_named(db["alerte"])
     results = one_per_id(db["analyse_resultat"].filter(F.col("id").isNotNull()))
-    flagged = results.join(named, F.col("id") == F.col("_named"), "left")
+    flagged = results.join(named, F.col("id") == F.col("resultat_id"), "left")
     return (flagged.groupBy("type_analyse_code")
             .agg(F.count(F.lit(1)).alias("n_results"),
-                 F.count("_named").alias("n_alerted")))
+                 F.count("resultat_id").alias("n_alerted")))
 
 
 def appointment_pairs(rendez_vous: DataFrame) -> DataFrame:

@@ -109,9 +109,14 @@ def _reference_frames(db: Mapping[str, DataFrame], parent: str) -> DataFrame:
     return I.union_all(frames)
 
 
-def audit_foreign_keys(db: Mapping[str, DataFrame], dedupe: bool = True) -> DataFrame:
-    """Orphan references, all code references in one anti join and all ids in another."""
-    codes = db["nomenclature"].select(F.col("liste").alias("parent"),
+def audit_foreign_keys(db: Mapping[str, DataFrame], dedupe: bool = True,
+                       referenced: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Orphan references, all code references in one anti join and all ids in another.
+
+    The codes and ids that may be named are those in ``referenced``, by default ``db`` itself.
+    """
+    referenced = referenced or db
+    codes = referenced["nomenclature"].select(F.col("liste").alias("parent"),
                                       F.col("code").alias("id"))
     code_refs = I.union_all([
         db[table].select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
@@ -126,7 +131,7 @@ def audit_foreign_keys(db: Mapping[str, DataFrame], dedupe: bool = True) -> Data
     parents = sorted({r.parent for r in ID_REFS})
     id_refs = I.union_all([_reference_frames(db, parent).withColumn("parent", F.lit(parent))
                            for parent in parents])
-    ids = I.union_all([db[parent].select(F.lit(parent).alias("parent"), "id")
+    ids = I.union_all([referenced[parent].select(F.lit(parent).alias("parent"), "id")
                        for parent in parents])
     return _once(I.union_all([I.check_references(code_refs, codes, parent="parent"),
                               I.check_references(id_refs, ids, parent="parent")]), dedupe)
@@ -173,13 +178,17 @@ AUDITS = (audit_not_null, audit_primary_keys, audit_unique_keys, audit_partial_u
           validate_alert_payloads)
 
 
-def integrity_audit(db: Mapping[str, DataFrame]) -> DataFrame:
+def integrity_audit(db: Mapping[str, DataFrame],
+                    referenced: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """All audits in one violations table, one row per distinct quadruple.
 
+    References may name the rows of ``referenced``, by default those of ``db``.
+
     The audits' rows are deduplicated once, together, not audit by audit, and
     all key rules share one aggregation.
     """
     keys = I.check_unique_all(_unique_specs(db) + _partial_unique_specs(db))
+    orphans = audit_foreign_keys(db, False, referenced)
     others = [audit(db, dedupe=False) for audit in AUDITS
-              if audit not in (audit_unique_keys, audit_partial_unique)]
-    return I.union_all([keys, *others]).distinct()
+              if audit not in (audit_unique_keys, audit_partial_unique, audit_foreign_keys)]
+    return I.union_all([keys, orphans, *others]).distinct()

@@ -42,13 +42,13 @@ def load_delivery(db: Mapping[str, DataFrame], store: TableStore, batch_id: str)
     Returns (table_name, rows_loaded): the rows that the delivery added to each table.
     """
     if not store.is_committed(batch_id):
-        paths = _write_delivery(db, store, batch_id)
+        paths = write_delivery(db, store, batch_id)
         store.commit(batch_id, paths, appended=list(paths))
     return (store.batch(batch_id).filter(F.col("table_name").isin(*MODEL_TABLES))
             .select("table_name", "rows_loaded"))
 
 
-def _write_delivery(db: Mapping[str, DataFrame], store: TableStore, batch_id: str
+def write_delivery(db: Mapping[str, DataFrame], store: TableStore, batch_id: str
                     ) -> dict[str, str]:
     """Write what the delivery adds to each table, and its quarantine; returns the folders."""
     stored = store.snapshot(MODEL_TABLES)

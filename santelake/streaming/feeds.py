@@ -9,12 +9,19 @@ bounds the state, which is why the session uses the RocksDB state store.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from santelake.catalog import EXTRACT_SCHEMAS
+from santelake.catalog import ALERT_TYPES, EXTRACT_SCHEMAS, MODEL_SCHEMAS
+from santelake.functions.json_payload import json_object
+from santelake.operators.ids import assign_ids
 from santelake.operators.validate import REASON, quarantine
+from santelake.operators.writes import apply_defaults
 from santelake.plans import loaders as L
+from santelake.plans.analytics import results_named
+from santelake.plans.model import ModelChain
 from santelake.sources.store import TableStore
 
 
@@ -156,3 +163,54 @@ def _write_message_parts(store: TableStore, practitioners: DataFrame, patients:
         "message_destinataire": path,
         "_quarantine": store.write("_quarantine",
                                    store.read("_rejected_messages").unionByName(rejected))})
+
+
+# ---------------------------------------------------------------------------
+# Alerts about lab results
+# ---------------------------------------------------------------------------
+
+RESULT_ALERT = "resultat_id long, cible_pro_id long, patient string, analyse string, id long"
+
+
+def stream_result_alerts(spark: SparkSession, root: str, work: str, model: ModelChain,
+                         files_per_batch: int = 1) -> DataFrame:
+    """Alert the prescriber of each lab result that no stored alert names, as results arrive.
+
+    The loaded parents and alerts of ``model`` are written once to the store.
+    New alerts are appended to its ``alerte`` table, unread and with the next
+    free ids; a result delivered again raises none.  Returns (resultat_id,
+    cible_pro_id, patient, analyse) of the alerts raised so far.
+    """
+    store = TableStore(spark, work)
+    if not store.is_committed("model"):
+        path, alerts = store.write_read("alerte", model.alerts.rows)
+        store.commit("model", {
+            "alerte": path, "_named": store.write("_named", results_named(alerts)),
+            "result_alert": store.write("result_alert", spark.createDataFrame([], RESULT_ALERT)),
+            **{name: store.write(name, rows) for name, rows in (
+                ("codes", model.known_codes), ("patient", model.patients.rows),
+                ("professionnel", model.practitioners.rows), ("structure", model.facilities.rows))}})
+    parents = [store.read(name) for name in ("codes", "patient", "professionnel", "structure")]
+    patients, named = parents[1], store.read("_named")
+
+    def write(batch: DataFrame, tag: str) -> dict[str, str]:
+        results = L.load_lab_results(batch, *parents).rows.filter("prescripteur_id IS NOT NULL")
+        missing = (results.join(named, F.col("id") == F.col("resultat_id"), "left_anti")
+                   .select(F.col("id").alias("resultat_id"), F.col("prescripteur_id").alias("cible_pro_id"),
+                           "patient_id", F.col("type_analyse_code").alias("analyse"))
+                   .join(patients.select(F.col("id").alias("patient_id"), F.col("nom").alias("patient")),
+                         "patient_id")
+                   .select("resultat_id", "cible_pro_id", "patient", "analyse"))
+        _, missing = store.write_read("_missing_alerts", missing, tag)
+        last = store.read("alerte").agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        path, raised = store.write_read("result_alert", assign_ids(missing, ["resultat_id"], last, "id"), tag)
+        alerts = raised.select("id", F.lit(ALERT_TYPES[0]).alias("type_code"), "cible_pro_id", json_object(
+            patient=F.col("patient"), analyse=F.col("analyse"), resultat_id=F.col("resultat_id"))
+            .alias("payload_json"))
+        now = f"{datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
+        return {"result_alert": path, "alerte": store.write(
+            "alerte", apply_defaults(alerts, "alerte", now, MODEL_SCHEMAS["alerte"]), tag)}
+
+    _run(stream_extract(spark, root, "analyse_resultat", files_per_batch).dropDuplicates(["id"]),
+         store, write, "append")
+    return store.read("result_alert").drop("id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pyarrow.parquet as pq
@@ -74,3 +75,31 @@ def test_stream_load_messages_equals_batch_load(spark, odd, scratch):
     assert _rows(messages) == _rows(chain.messages.rows)
     assert _rows(store.read("msg_thread")) == _rows(chain.threads.rows)
     assert _rows(store.read("message_destinataire")) == _rows(chain.recipients.rows)
+
+
+def _named_result(payload: str) -> int | None:
+    value = json.loads(payload)
+    named = value.get("resultat_id") if isinstance(value, dict) else None
+    return named if type(named) is int else None
+
+
+def test_result_alerts_are_raised_once_for_each_unnamed_result(spark, odd, scratch):
+    source, work = os.path.join(scratch, "source"), os.path.join(scratch, "work")
+    arrive_later = _split(odd, "analyse_resultat", source, 4, written=2)
+    model = ModelChain(read_extracts(spark, odd))
+    ST.stream_result_alerts(spark, source, work, model)
+    arrive_later()
+    raised = ST.stream_result_alerts(spark, source, work, model).collect()
+    known = model.alerts.rows.collect()
+    named = {_named_result(a.payload_json) for a in known}
+    names = {p.id: p.nom for p in model.patients.rows.collect()}
+    expected = {(r.id, r.prescripteur_id, names[r.patient_id], r.type_analyse_code)
+                for r in model.lab_results.rows.collect() if r.prescripteur_id is not None and r.id not in named}
+    assert set(map(tuple, raised)) == expected and len(raised) == len(expected)
+
+    alerts = TableStore(spark, work).read("alerte").collect()
+    assert len({a.id for a in alerts}) == len(alerts) == len(known) + len(raised)
+    old = {a.id for a in known}
+    written = {(p["resultat_id"], a.cible_pro_id, p["patient"], p["analyse"]) for a in alerts if a.id not in old
+               for p in [json.loads(a.payload_json)] if a.type_code == "ANALYSE_RESULTAT" and a.lu is False}
+    assert written == expected
