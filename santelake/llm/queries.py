@@ -17,6 +17,10 @@ URL_RULES = [
     UrlRule("org", "/fr/", "allow"),
 ]
 
+# A page that names one of these trades, in its text or its links, counts as a bad outcome for its host.
+UNWANTED_TRADES = ("casino", "poker", "betting", "pills", "viagra", "adult", "porn", "escort")
+TOLERATED_BAD_PAGES = 0.25
+
 MIX_WEIGHTS = (5, 2, 1)
 
 
@@ -25,13 +29,19 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdict on every page url; a page's outcome is bad when its markup holds mostly noise."""
+    """Verdict on every page url.
+
+    A page's outcome is bad when its markup holds mostly noise or names an
+    unwanted trade, and unknown when there is no markup.
+    """
     pages = _table(spark, folder, "pages")
     words = F.regexp_count("html", F.lit(" "))
     noise = F.regexp_count("html", F.lit(r"(?:[#*$%&|]{3}|!!)(?=\s|<)"))
+    unwanted = F.col("html").rlike(rf"(?i)\b(?:{'|'.join(UNWANTED_TRADES)})\b")
     outcomes = pages.select(url_reputation.url_host(F.col("url")).alias("host"),
-                            F.when(words > 0, noise > 0.3 * words).alias("bad"))
-    return url_reputation.judge_urls(pages, url_reputation.host_reputation(outcomes), URL_RULES)
+                            F.when(words > 0, (noise > 0.3 * words) | unwanted).alias("bad"))
+    return url_reputation.judge_urls(pages, url_reputation.host_reputation(outcomes), URL_RULES,
+                                     tolerated=TOLERATED_BAD_PAGES)
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -181,3 +181,14 @@ def test_scores_agree_with_held_out_labels(spark, data_root):
     assert kept[1, True] > 0.98 * (kept[1, True] + kept[1, False])
     assert kept[0, False] > 0.9 * (kept[0, True] + kept[0, False])
     assert labels.where(F.col("toxic") == 1).count() > 100
+
+
+def test_hosts_of_unwanted_trades_are_blocked(spark, scratch):
+    # Made-up pages: one host links to its casino throughout, another names one once.
+    hosts = ["win.example.com"] * 30 + [f"{name}.example.com" for name in ("news", "blog", "shop") for _ in range(30)]
+    pages = [(n, f"https://{host}/{n}", f"<p>page {n} of <a>{'Casino' if n < 31 else 'house'}</a></p>")
+             for n, host in enumerate(hosts)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    judged = queries.url_filter(spark, scratch).collect()
+    assert {row.host for row in judged if row.verdict == "block"} == {"win.example.com"}
+    assert sum(row.verdict == "block" for row in judged) == 30
