@@ -4,11 +4,13 @@ Progress lives in a checkpoint folder, and every micro-batch writes its
 output to the versioned store and commits it under the batch's id.  A batch
 replayed after a stop finds its commit and does nothing, so restarts never
 lose or double-count rows.  Late rows are never dropped: no watermark
-bounds the state, which is why the session uses the RocksDB state store.
+bounds the state, which is why new streams keep it in the RocksDB state store.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +24,12 @@ from santelake.operators.writes import apply_defaults
 from santelake.plans import loaders as L
 from santelake.plans.analytics import results_named
 from santelake.plans.model import ModelChain
+from santelake.session import DEFAULT_CONF
 from santelake.sources.store import TableStore
 
+# What one micro-batch reads at most, unless a single file is larger.
+BATCH_BYTES = 512 * 1024 ** 2
+
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -33,20 +39,34 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def stream_extract(spark: SparkSession, root: str, name: str,
-                   files_per_batch: int = 1) -> DataFrame:
+                   files_per_batch: int | None = None) -> DataFrame:
     """An extract read as a stream of its files, in file order.
 
-    An extract stored as one file is streamed from its folder, filtered to
-    that file's name.
+    Every batch has a fixed cost, so a batch takes as many files as fit in
+    ``BATCH_BYTES``, or ``files_per_batch`` files if given.  An extract stored
+    as one file is streamed from its folder, filtered to that file's name.
     """
-    reader = (spark.readStream.schema(EXTRACT_SCHEMAS[name])
-              .option("maxFilesPerTrigger", files_per_batch))
+    limit = (("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None
+             else ("maxFilesPerTrigger", files_per_batch))
+    reader = spark.readStream.schema(EXTRACT_SCHEMAS[name]).option(*limit)
     path = f"{root.rstrip('/')}/{name}.parquet"
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, whatever the session is set to."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, DEFAULT_CONF[name])
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _run(query_df: DataFrame, store: TableStore, write_batch, output_mode: str) -> None:
     """Run to the end of the input; appended batches add to their tables, others replace them."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -56,11 +76,12 @@ def _run(query_df: DataFrame, store: TableStore, write_batch, output_mode: str)
         paths = write_batch(batch, tag)
         store.commit(tag, paths, appended=list(paths) if output_mode == "append" else ())
 
-    query = (query_df.writeStream.outputMode(output_mode)
-             .option("checkpointLocation", f"{store.root}/_checkpoint")
-             .foreachBatch(on_batch)
-             .trigger(availableNow=True)
-             .start())
+    with _state_on_disk(store.spark):
+        query = (query_df.writeStream.outputMode(output_mode)
+                 .option("checkpointLocation", f"{store.root}/_checkpoint")
+                 .foreachBatch(on_batch)
+                 .trigger(availableNow=True)
+                 .start())
     query.awaitTermination()
 
 
@@ -98,15 +119,17 @@ def run_running_count(stream: DataFrame, store: TableStore, name: str) -> DataFr
     return store.read(name)
 
 
-def stream_unread_alerts(spark: SparkSession, root: str, work: str) -> DataFrame:
+def stream_unread_alerts(spark: SparkSession, root: str, work: str,
+                         files_per_batch: int = 1) -> DataFrame:
     store = TableStore(spark, work)
-    return run_running_count(unread_alert_counts(stream_extract(spark, root, "alerte")),
-                             store, "unread_alerts")
+    stream = unread_alert_counts(stream_extract(spark, root, "alerte", files_per_batch))
+    return run_running_count(stream, store, "unread_alerts")
 
 
-def stream_lab_results_per_lab_day(spark: SparkSession, root: str, work: str) -> DataFrame:
+def stream_lab_results_per_lab_day(spark: SparkSession, root: str, work: str,
+                                   files_per_batch: int | None = None) -> DataFrame:
     store = TableStore(spark, work)
-    stream = lab_results_per_lab_day(stream_extract(spark, root, "analyse_resultat"))
+    stream = lab_results_per_lab_day(stream_extract(spark, root, "analyse_resultat", files_per_batch))
     return run_running_count(stream, store, "lab_results_per_lab_day")
 
 

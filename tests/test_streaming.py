@@ -44,9 +44,9 @@ def test_unread_alerts_restart(spark, medium, scratch):
     source = os.path.join(scratch, "source")
     arrive_later = _split(medium, "alerte", source, 3, written=2)
     work = os.path.join(scratch, "work")
-    ST.stream_unread_alerts(spark, source, work)
+    ST.stream_unread_alerts(spark, source, work, files_per_batch=1)
     arrive_later()
-    final = ST.stream_unread_alerts(spark, source, work)
+    final = ST.stream_unread_alerts(spark, source, work, files_per_batch=1)
     expected = jobs.stream_unread_alerts(spark, medium)
     assert _rows(final) == _rows(expected)
 
@@ -54,7 +54,7 @@ def test_unread_alerts_restart(spark, medium, scratch):
 def test_lab_results_redeliveries_counted_once(spark, odd, scratch):
     source = os.path.join(scratch, "source")
     _split(odd, "analyse_resultat", source, 4)
-    final = ST.stream_lab_results_per_lab_day(spark, source, os.path.join(scratch, "work"))
+    final = ST.stream_lab_results_per_lab_day(spark, source, os.path.join(scratch, "work"), files_per_batch=1)
     expected = (read_extracts(spark, odd)["analyse_resultat"]
                 .filter(F.col("laboratoire_id").isNotNull() & F.col("date_resultat").isNotNull())
                 .groupBy("laboratoire_id", "date_resultat")
@@ -62,15 +62,27 @@ def test_lab_results_redeliveries_counted_once(spark, odd, scratch):
     assert _rows(final) == _rows(expected)
 
 
+def _batches(spark, work: str) -> int:
+    return TableStore(spark, work).ledger().filter("batch_id LIKE 'stream-%'").select("batch_id").distinct().count()
+
+
+def test_small_files_of_results_are_counted_in_one_batch(spark, odd, scratch):
+    source, work = os.path.join(scratch, "source"), os.path.join(scratch, "work")
+    _split(odd, "analyse_resultat", source, 4)
+    ST.stream_lab_results_per_lab_day(spark, source, work)
+    assert _batches(spark, work) == 1
+
+
 def test_stream_load_messages_equals_batch_load(spark, odd, scratch):
     source = os.path.join(scratch, "source")
     arrive_later = _split(odd, "msg_message", source, 4, written=3)
     chain = ModelChain(read_extracts(spark, odd))
     work = os.path.join(scratch, "work")
-    ST.stream_load_messages(spark, source, work, chain.practitioners.rows, chain.patients.rows)
+    ST.stream_load_messages(spark, source, work, chain.practitioners.rows, chain.patients.rows,
+                            files_per_batch=1)
     arrive_later()
     messages = ST.stream_load_messages(spark, source, work, chain.practitioners.rows,
-                                       chain.patients.rows)
+                                       chain.patients.rows, files_per_batch=1)
     store = TableStore(spark, work)
     assert _rows(messages) == _rows(chain.messages.rows)
     assert _rows(store.read("msg_thread")) == _rows(chain.threads.rows)
@@ -87,9 +99,9 @@ def test_result_alerts_are_raised_once_for_each_unnamed_result(spark, odd, scrat
     source, work = os.path.join(scratch, "source"), os.path.join(scratch, "work")
     arrive_later = _split(odd, "analyse_resultat", source, 4, written=2)
     model = ModelChain(read_extracts(spark, odd))
-    ST.stream_result_alerts(spark, source, work, model)
+    ST.stream_result_alerts(spark, source, work, model, files_per_batch=1)
     arrive_later()
-    raised = ST.stream_result_alerts(spark, source, work, model).collect()
+    raised = ST.stream_result_alerts(spark, source, work, model, files_per_batch=1).collect()
     known = model.alerts.rows.collect()
     named = {_named_result(a.payload_json) for a in known}
     names = {p.id: p.nom for p in model.patients.rows.collect()}
