@@ -164,11 +164,17 @@ def check_unique_all(specs: Sequence[dict]) -> DataFrame:
 
 def check_duplicate_ids_all(frames: Sequence[tuple[DataFrame, str]],
                             id_column: str = "id") -> DataFrame:
-    """Ids held by two or more rows, for several tables in one aggregation."""
+    """Ids held by two or more rows, for several tables in one aggregation.
+
+    Ids compress so well that Spark, which goes by bytes, would merge many
+    millions of them into one task.  A stated number of partitions is kept.
+    """
     ids = union_all([df.select(F.lit(table).alias("table_name"),
                                F.col(id_column).cast("long").alias("row_id"))
                      for df, table in frames])
+    partitions = int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (ids.filter(F.col("row_id").isNotNull())
+            .repartition(partitions, "table_name", "row_id")
             .groupBy("table_name", "row_id").count().filter(F.col("count") > 1)
             .select("table_name", F.lit("duplicate_key").alias("rule"),
                     F.lit(id_column).alias("column_name"), "row_id"))

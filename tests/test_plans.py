@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from santelake import jobs
+from santelake.operators.integrity import check_duplicate_ids_all
 
 JOBS = sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
               and getattr(getattr(jobs, n), "__module__", "") == "santelake.jobs")
@@ -49,3 +50,11 @@ def test_view_filter_reaches_the_scan(spark, medium):
     assert "PushedFilters: [IsNotNull(date_resultat), GreaterThanOrEqual(date_resultat" in plan
     scan = [line for line in plan.splitlines() if "analyse_resultat" in line and "FileScan" in line]
     assert scan and "resume_texte" not in scan[0]
+
+
+def test_repeated_ids_are_counted_by_many_tasks(spark):
+    from pyspark.sql import functions as F
+    twice = spark.range(1000).union(spark.range(1000))
+    found = check_duplicate_ids_all([(twice, "patient")])
+    assert found.count() == 1000
+    assert found.select(F.spark_partition_id()).distinct().count() > 1
