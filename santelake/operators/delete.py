@@ -10,7 +10,7 @@ report names, for every affected row, the cohort row that caused it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,22 +71,24 @@ def report(affected: DataFrame) -> DataFrame:
     return affected.select(*REPORT_COLUMNS).distinct()
 
 
-def apply_deletes(frames: Mapping[str, DataFrame], affected: DataFrame,
-                  edges: Sequence[Edge] = EDGES) -> dict[str, DataFrame]:
-    """New versions of every table touched by ``affected``.
+def apply_deletes(frames: Mapping[str, DataFrame], touched: Collection[str],
+                  removed: Mapping[str, DataFrame], edges: Sequence[Edge] = EDGES
+                  ) -> dict[str, DataFrame]:
+    """New versions of the ``touched`` tables, given the ``removed`` rows of each table that loses any.
 
     Removed rows are dropped by an anti join on their key; ``set_null``
-    columns are cleared where they reference a removed parent row.
+    columns are cleared where they reference a removed parent row.  A table's
+    rows are moved only for joins with many removed rows.
     """
-    touched = {row["table_name"] for row in
-               affected.select("table_name").distinct().collect()}
     out = {}
     for table in sorted(touched):
         df = frames[table]
         columns = df.columns
-        gone = affected.filter((F.col("table_name") == table) & (F.col("action") == "delete"))
+        gone = removed.get(table)
         key = row_key(table)
-        if len(key) == 1:
+        if gone is None:
+            pass
+        elif len(key) == 1:
             dead = gone.select(F.col("row_id").alias("_gone")).distinct()
             df = df.join(dead, df[key[0]] == dead["_gone"], "left_anti")
         else:
@@ -95,11 +97,9 @@ def apply_deletes(frames: Mapping[str, DataFrame], affected: DataFrame,
             df = df.join(dead, (df[key[0]] == dead["_a"]) & (df[key[1]] == dead["_b"]),
                          "left_anti")
         for edge in edges:
-            if edge.child != table or edge.action != "set_null":
+            if edge.child != table or edge.action != "set_null" or edge.parent not in removed:
                 continue
-            dead_parents = (affected.filter((F.col("table_name") == edge.parent)
-                                            & (F.col("action") == "delete"))
-                            .select(F.col("row_id").alias("_dead")).distinct())
+            dead_parents = removed[edge.parent].select(F.col("row_id").alias("_dead")).distinct()
             flagged = df.join(dead_parents, df[edge.column] == dead_parents["_dead"], "left")
             cleared = {c: F.when(F.col("_dead").isNull(), F.col(c))
                        for c in edge.cleared if c in columns}

@@ -4,12 +4,15 @@ A loader marks each row with the first rule it breaks (``_reason``), keeps the
 rows that break none, and hands the rest to quarantine.  Reference checks are
 left joins onto the parent's keys, so they stay distributed whatever the size
 of the parent; AQE broadcasts a parent only when its runtime size is under
-the session's threshold.
+the session's threshold.  A bulk load finds the unknown ids first, on the ids
+alone (``unknown_ids``); there are few, so whole rows are then checked where
+they are.  Repeated rows of a feed are found the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -136,7 +139,20 @@ def not_null(*columns: str) -> list[tuple[str, Column]]:
     return [(f"not_null:{c}", F.col(c).isNotNull()) for c in columns]
 
 
-def flag_reference(df: DataFrame, column: str, parent: DataFrame, flag: str,
+@dataclass(frozen=True)
+class AllBut:
+    """A parent table told by the ids (column ``id``, each once) that are referred to but not in it."""
+
+    unknown: DataFrame
+
+
+def unknown_ids(references: DataFrame, parent: DataFrame) -> DataFrame:
+    """The values of ``references`` (column ``id``), each once, that are no id of ``parent``."""
+    return (references.filter(F.col("id").isNotNull()).distinct()
+            .join(parent.select("id"), "id", "left_anti"))
+
+
+def flag_reference(df: DataFrame, column: str, parent: DataFrame | AllBut, flag: str,
                    parent_key: str = "id") -> DataFrame:
     """Add boolean ``flag``: ``column`` is NULL or equals a key of ``parent``.
 
@@ -144,11 +160,12 @@ def flag_reference(df: DataFrame, column: str, parent: DataFrame, flag: str,
     do), so the left join never multiplies rows.
     """
     key, hit = f"_{flag}_key", f"_{flag}_hit"
-    keys = parent.select(F.col(parent_key).alias(key)).withColumn(hit, F.lit(True))
+    inverse = isinstance(parent, AllBut)
+    keys = ((parent.unknown if inverse else parent)
+            .select(F.col(parent_key).alias(key)).withColumn(hit, F.lit(True)))
     joined = df.join(keys, df[column] == keys[key], "left")
-    return (joined
-            .withColumn(flag, F.col(column).isNull() | F.col(hit).isNotNull())
-            .drop(key, hit))
+    known = F.col(hit).isNull() if inverse else F.col(hit).isNotNull()
+    return joined.withColumn(flag, F.col(column).isNull() | known).drop(key, hit)
 
 
 def mark_failures(df: DataFrame, checks: Sequence[tuple[str, Column]]) -> DataFrame:
@@ -197,9 +214,20 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: str = "id",
     return kept, dropped
 
 
-def one_per_id(df: DataFrame, id_column: str = "id") -> DataFrame:
-    """One row per id, for feeds that re-deliver identical rows."""
-    return df.dropDuplicates([id_column])
+def repeated_ids(df: DataFrame) -> DataFrame:
+    """The ids that stand in several rows, each once."""
+    return df.groupBy("id").count().filter(F.col("count") > 1).select("id")
+
+
+def one_per_id(df: DataFrame, id_column: str = "id", repeated: DataFrame | None = None) -> DataFrame:
+    """One row per id, for feeds that re-deliver identical rows.
+
+    Given the ``repeated`` ids, only their rows are compared; the others stay where they are.
+    """
+    if repeated is None:
+        return df.dropDuplicates([id_column])
+    again = df.join(repeated, id_column, "left_semi").dropDuplicates([id_column])
+    return df.join(repeated, id_column, "left_anti").unionByName(again)
 
 
 def quarantine(rejected: DataFrame, table: str, columns: Sequence[str],

@@ -85,11 +85,14 @@ def audit_partial_unique(db: Mapping[str, DataFrame], dedupe: bool = True) -> Da
     return _once(I.check_unique_all(_partial_unique_specs(db)), dedupe)
 
 
-def _reference_frames(db: Mapping[str, DataFrame], parent: str) -> DataFrame:
-    """(table_name, column_name, row_id, ref) of every reference to ``parent``."""
+def references_to(db: Mapping[str, DataFrame], parent: str) -> DataFrame | None:
+    """(table_name, column_name, row_id, ref) of every reference to ``parent`` in the extracts of ``db``.
+
+    None if no extract of ``db`` can refer to it.
+    """
     frames = []
     for ref in ID_REFS:
-        if ref.parent != parent:
+        if ref.parent != parent or ref.table not in db:
             continue
         if ref.shape == "column":
             frame = db[ref.table].select(F.lit(ref.table).alias("table_name"),
@@ -106,7 +109,7 @@ def _reference_frames(db: Mapping[str, DataFrame], parent: str) -> DataFrame:
                 F.lit(RECIPIENTS).alias("table_name"), F.lit(ref.column).alias("column_name"),
                 F.col("id").alias("row_id"), F.col(ref.column).alias("ref"))
         frames.append(frame)
-    return I.union_all(frames)
+    return I.union_all(frames) if frames else None
 
 
 def audit_foreign_keys(db: Mapping[str, DataFrame], dedupe: bool = True,
@@ -129,7 +132,7 @@ def audit_foreign_keys(db: Mapping[str, DataFrame], dedupe: bool = True,
             F.lit(None).cast("long").alias("row_id"), F.lit(VALUE_SET_OF).alias("parent"),
             F.col("code").alias("ref"))])
     parents = sorted({r.parent for r in ID_REFS})
-    id_refs = I.union_all([_reference_frames(db, parent).withColumn("parent", F.lit(parent))
+    id_refs = I.union_all([references_to(db, parent).withColumn("parent", F.lit(parent))
                            for parent in parents])
     ids = I.union_all([referenced[parent].select(F.lit(parent).alias("parent"), "id")
                        for parent in parents])

@@ -12,6 +12,10 @@ A later delivery only adds rows.  Whatever is stored stays: a new row with
 the id or the business key of a stored one is skipped, a reference may name
 a row of any delivery, and the lists of messages and appointments that are
 already stored are tried again.
+
+Whole rows are moved as little as can be.  The ids that rows name but no parent
+has, and those that stand twice in a feed, are found on ids alone; they are few,
+and each table is then checked where it is read.
 """
 
 from __future__ import annotations
@@ -22,8 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from santelake.catalog import CODE_LISTS, MODEL_SCHEMAS, MODEL_TABLES, VALUE_SET
-from santelake.operators.validate import QUARANTINE_COLUMNS, REASON, Loaded, quarantine
+from santelake.operators.validate import (QUARANTINE_COLUMNS, REASON, AllBut, Loaded, quarantine,
+                                          repeated_ids, unknown_ids)
 from santelake.plans import loaders as L
+from santelake.plans.audits import references_to
 from santelake.sources.extracts import read_extracts
 from santelake.sources.store import TableStore
 
@@ -105,6 +111,17 @@ def write_delivery(db: Mapping[str, DataFrame], store: TableStore, batch_id: str
                             else store.spark.createDataFrame([], MODEL_SCHEMAS[name]))
         return loaded[name]
 
+    def parent(name: str, extract: str) -> L.Parent:
+        """A parent table for the checks of the rows that refer to it."""
+        named = references_to(db, extract)
+        if named is None:
+            return whole(name)
+        return AllBut(stage(f"_unknown_{name}", unknown_ids(named.select(F.col("ref").alias("id")),
+                                                            whole(name))))
+
+    def repeated(extract: str) -> DataFrame:
+        return stage(f"_repeated_{extract}", repeated_ids(db[extract]))
+
     loaded: dict[str, DataFrame] = {}
     if "etablissement" in db:
         etab = db["etablissement"]
@@ -117,8 +134,9 @@ def write_delivery(db: Mapping[str, DataFrame], store: TableStore, batch_id: str
         loaded["patient"] = load("patient", L.load_patients(db["patient"]))
     if "pathologie" in db:
         loaded["pathologie"] = load("pathologie", L.load_conditions(db["pathologie"]))
-    facilities, practitioners, patients, conditions = map(
-        whole, ("structure", "professionnel", "patient", "pathologie"))
+    facilities, practitioners, patients, conditions = (
+        parent("structure", "etablissement"), parent("professionnel", "professionnel"),
+        parent("patient", "patient"), parent("pathologie", "pathologie"))
     if "situation_exercice" in db:
         load("situation_exercice", L.load_practice_periods(
             db["situation_exercice"], codes, practitioners, facilities))
@@ -147,7 +165,8 @@ def write_delivery(db: Mapping[str, DataFrame], store: TableStore, batch_id: str
                                           facilities))
     if "msg_message" in db:
         # The wide feed is read once: threads and recipients come from its checked copy.
-        messages = load("message", L.load_messages(db["msg_message"], practitioners, patients))
+        messages = load("message", L.load_messages(
+            db["msg_message"], practitioners, patients, repeated("msg_message")))
         feed = checked["message"]
         feed = (feed.join(messages.select("id"), "id", "left_semi") if "message" in stored
                 else feed.filter(F.col(REASON).isNull()))
@@ -157,7 +176,8 @@ def write_delivery(db: Mapping[str, DataFrame], store: TableStore, batch_id: str
              None if known is None else known.withColumn("_target", L.recipient_target()))
     if "analyse_resultat" in db:
         load("analyse_resultat", L.load_lab_results(
-            db["analyse_resultat"], codes, patients, practitioners, facilities))
+            db["analyse_resultat"], codes, patients, practitioners, facilities,
+            repeated("analyse_resultat")))
     if "alerte" in db:
         load("alerte", L.load_alerts(db["alerte"], practitioners, facilities))
 

@@ -60,17 +60,29 @@ def model_frames(db: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def _deleted(store: TableStore, frames: Mapping[str, DataFrame], cohorts: Mapping[str, DataFrame],
+             batch_id: str) -> tuple[DataFrame, dict[str, str]]:
+    """The rows affected by deleting ``cohorts``, and the new version of each table touched.
+
+    The affected rows are stored by table, so that a join with few of them is seen to be small.
+    """
+    found = union_all([propagate(frames, table, ids) for table, ids in cohorts.items()])
+    path = store.write("_delete_affected", found, batch_id, ("action", "table_name"))
+    affected = store.spark.read.schema(found.schema).parquet(path)
+    parts = affected.select("action", "table_name").distinct().collect()
+    removed = {row["table_name"]: store.spark.read.parquet(f"{path}/action=delete/table_name={row['table_name']}")
+               for row in parts if row["action"] == "delete"}
+    new = apply_deletes(frames, {row["table_name"] for row in parts}, removed)
+    return affected, {name: store.write(name, df, batch_id) for name, df in new.items()}
+
+
 def delete_cascade(db: Mapping[str, DataFrame], table: str, cohort: DataFrame,
                    store: TableStore, batch_id: str = "delete") -> DataFrame:
     """Delete ``cohort`` (ids) from ``table``; write the new table versions.
 
     Returns the report read back from the store.
     """
-    frames = model_frames(db)
-    _, affected = store.write_read("_delete_affected", propagate(frames, table, cohort),
-                                   batch_id)
-    paths = {name: store.write(name, df, batch_id)
-             for name, df in apply_deletes(frames, affected).items()}
+    affected, paths = _deleted(store, model_frames(db), {table: cohort}, batch_id)
     paths["_delete_report"] = store.write("_delete_report", report(affected), batch_id)
     store.commit(batch_id, paths)
     return store.spark.read.parquet(paths["_delete_report"])
@@ -85,10 +97,7 @@ def delete_from_store(store: TableStore, cohorts: Mapping[str, DataFrame], batch
     affected row; one that is to be deleted and to lose a reference is deleted.
     """
     frames = store.snapshot([name for name in MODEL_TABLES if name not in (*CODE_LISTS, VALUE_SET)])
-    _, affected = store.write_read("_delete_affected", union_all(
-        [propagate(frames, table, ids) for table, ids in cohorts.items()]), batch_id)
-    paths = {name: store.write(name, df, batch_id)
-             for name, df in apply_deletes(frames, affected).items()}
+    affected, paths = _deleted(store, frames, cohorts, batch_id)
     paths["_delete_report"] = store.write("_delete_report", affected.groupBy(
         "table_name", "row_id", "participant_id").agg(F.min("action").alias("action")), batch_id)
     store.commit(batch_id, paths)

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from santelake.catalog import ALERT_TYPES, CODE_LISTS, SENDER_ROLES, VALUE_SET, VALUE_SET_OF
 from santelake.functions.json_payload import INVALID, check_payload
-from santelake.operators.validate import (REASON, Loaded, flag_reference,
+from santelake.operators.validate import (REASON, AllBut, Loaded, flag_reference,
                                           mark_failures, not_null, one_per_id,
                                           split_checked)
 
+Parent = DataFrame | AllBut
+
 FACILITY_COLUMNS = ("id", "nom", "type_identifiant_code", "identifiant", "entite_juridique_id")
 RDV_COLUMNS = ("id", "structure_id", "type_rdv_code", "date_heure_debut", "date_heure_fin",
                "lieu", "objet")
@@ -36,13 +38,13 @@ def code_keys(codes: DataFrame, liste: str) -> DataFrame:
     return codes.filter(F.col("liste") == liste).select(F.col("code").alias("id"))
 
 
-def _with_flags(df: DataFrame, refs: list[tuple[str, DataFrame, str]]) -> DataFrame:
+def _with_flags(df: DataFrame, refs: list[tuple[str, Parent, str]]) -> DataFrame:
     for column, parent, flag in refs:
         df = flag_reference(df, column, parent, flag)
     return df
 
 
-def _flag_checks(refs: list[tuple[str, DataFrame, str]]) -> list:
+def _flag_checks(refs: list[tuple[str, Parent, str]]) -> list:
     return [(f"{'unknown_code' if flag.startswith('code_') else 'foreign_key'}:{column}",
              F.col(flag)) for column, _, flag in refs]
 
@@ -124,7 +126,7 @@ def load_facilities(etablissement: DataFrame, codes: DataFrame,
     base = etablissement.select(*FACILITY_COLUMNS)
     refs = [("type_identifiant_code", code_keys(codes, "tre_type_identifiant_structure"),
              "code_id_type"),
-            ("entite_juridique_id", entities.select("id"), "fk_entity")]
+            ("entite_juridique_id", entities, "fk_entity")]
     checked = _checked(base, ("id", "nom", "type_identifiant_code", "identifiant"), refs)
     return Loaded(checked=checked, keys=("type_identifiant_code", "identifiant"))
 
@@ -155,24 +157,24 @@ def _period_ok() -> tuple[str, object]:
     return ("period", F.col("date_fin").isNull() | (F.col("date_fin") >= F.col("date_debut")))
 
 
-def load_practice_periods(situation: DataFrame, codes: DataFrame, practitioners: DataFrame,
-                          facilities: DataFrame) -> Loaded:
+def load_practice_periods(situation: DataFrame, codes: DataFrame, practitioners: Parent,
+                          facilities: Parent) -> Loaded:
     """Practice periods; one open period per (practitioner, facility), smallest id wins."""
     refs = [("mode_exercice_code", code_keys(codes, "tre_mode_exercice"), "code_mode"),
-            ("professionnel_id", practitioners.select("id"), "fk_pro"),
-            ("structure_id", facilities.select("id"), "fk_fac")]
+            ("professionnel_id", practitioners, "fk_pro"),
+            ("structure_id", facilities, "fk_fac")]
     required = ("id", "professionnel_id", "structure_id", "mode_exercice_code", "date_debut")
     return Loaded(checked=_checked(situation, required, refs, [_period_ok()]),
                   keys=("professionnel_id", "structure_id"), where=F.col("date_fin").isNull())
 
 
-def load_care_teams(cercle: DataFrame, codes: DataFrame, patients: DataFrame,
-                    practitioners: DataFrame, conditions: DataFrame) -> Loaded:
+def load_care_teams(cercle: DataFrame, codes: DataFrame, patients: Parent,
+                    practitioners: Parent, conditions: Parent) -> Loaded:
     """Care-team links; unique on the five-column key, a NULL condition never colliding."""
     refs = [("role_code", code_keys(codes, "tre_role_cercle"), "code_role"),
-            ("patient_id", patients.select("id"), "fk_patient"),
-            ("professionnel_id", practitioners.select("id"), "fk_pro"),
-            ("pathologie_id", conditions.select("id"), "fk_condition")]
+            ("patient_id", patients, "fk_patient"),
+            ("professionnel_id", practitioners, "fk_pro"),
+            ("pathologie_id", conditions, "fk_condition")]
     required = ("id", "patient_id", "professionnel_id", "role_code", "date_debut")
     return Loaded(checked=_checked(cercle, required, refs, [_period_ok()]),
                   keys=("patient_id", "professionnel_id", "pathologie_id", "role_code",
@@ -184,27 +186,27 @@ def load_care_teams(cercle: DataFrame, codes: DataFrame, patients: DataFrame,
 # ---------------------------------------------------------------------------
 
 def load_appointments(rendez_vous: DataFrame, codes: DataFrame,
-                      facilities: DataFrame) -> Loaded:
+                      facilities: Parent) -> Loaded:
     """Appointments with a known type, a strictly positive slot and a known or no facility."""
     refs = [("type_rdv_code", code_keys(codes, "tre_type_rdv"), "code_rdv"),
-            ("structure_id", facilities.select("id"), "fk_fac")]
+            ("structure_id", facilities, "fk_fac")]
     slot = ("time_slot", F.col("date_heure_fin") > F.col("date_heure_debut"))
     required = ("id", "type_rdv_code", "date_heure_debut", "date_heure_fin")
     return Loaded(checked=_checked(rendez_vous, required, refs, [slot]), columns=RDV_COLUMNS)
 
 
 def _participants(rendez_vous: DataFrame, appointments: DataFrame, column: str, kind: str,
-                  parents: DataFrame) -> DataFrame:
+                  parents: Parent) -> DataFrame:
     # A repeated participant is removed inside the row, so no shuffle is needed.
     elements = (rendez_vous.join(appointments.select("id"), "id", "left_semi")
                 .select(F.col("id").alias("rdv_id"), F.lit(kind).alias("kind"),
                         F.explode(F.array_distinct(column)).alias("participant_id")))
-    refs = [("participant_id", parents.select("id"), "fk_participant")]
+    refs = [("participant_id", parents, "fk_participant")]
     return _checked(elements, ("participant_id",), refs)
 
 
 def load_appointment_participants(rendez_vous: DataFrame, appointments: DataFrame,
-                                  patients: DataFrame, practitioners: DataFrame) -> Loaded:
+                                  patients: Parent, practitioners: Parent) -> Loaded:
     """Participation rows (rdv_id, kind, participant_id) of loaded appointments."""
     patients_in = _participants(rendez_vous, appointments, "patient_ids", "patient", patients)
     practitioners_in = _participants(rendez_vous, appointments, "professionnel_ids",
@@ -213,13 +215,13 @@ def load_appointment_participants(rendez_vous: DataFrame, appointments: DataFram
     return Loaded(checked=patients_in.unionByName(practitioners_in), columns=key, identity=key)
 
 
-def load_documents(document: DataFrame, codes: DataFrame, patients: DataFrame,
-                   practitioners: DataFrame, facilities: DataFrame) -> Loaded:
+def load_documents(document: DataFrame, codes: DataFrame, patients: Parent,
+                   practitioners: Parent, facilities: Parent) -> Loaded:
     """Document metadata with a known type and known or absent patient and authors."""
     refs = [("type_document_code", code_keys(codes, "tre_type_doc"), "code_doc"),
-            ("patient_id", patients.select("id"), "fk_patient"),
-            ("auteur_prof_id", practitioners.select("id"), "fk_pro"),
-            ("auteur_struct_id", facilities.select("id"), "fk_fac")]
+            ("patient_id", patients, "fk_patient"),
+            ("auteur_prof_id", practitioners, "fk_pro"),
+            ("auteur_struct_id", facilities, "fk_fac")]
     required = ("id", "type_document_code", "uri", "created_at")
     return Loaded(checked=_checked(document, required, refs))
 
@@ -233,14 +235,18 @@ def _without_null_ids(df: DataFrame) -> tuple[DataFrame, DataFrame]:
             df.filter(F.col("id").isNull()).withColumn(REASON, F.lit("not_null:id")))
 
 
-def load_messages(feed: DataFrame, practitioners: DataFrame, patients: DataFrame) -> Loaded:
-    """Messages, once per message id, with a valid sender role and known sender ids."""
+def load_messages(feed: DataFrame, practitioners: Parent, patients: Parent,
+                  repeated: DataFrame | None = None) -> Loaded:
+    """Messages, once per message id, with a valid sender role and known sender ids.
+
+    ``repeated`` may name the ids that stand in several rows, as for ``one_per_id``.
+    """
     with_id, no_id = _without_null_ids(feed)
-    refs = [("sender_pro_id", practitioners.select("id"), "fk_pro"),
-            ("sender_patient_id", patients.select("id"), "fk_patient")]
+    refs = [("sender_pro_id", practitioners, "fk_pro"),
+            ("sender_patient_id", patients, "fk_patient")]
     role = ("enum:sender_role", F.col("sender_role").isin(*SENDER_ROLES))
-    checked = _checked(one_per_id(with_id), ("thread_id", "sender_role", "contenu",
-                                             "created_at"), refs, [role])
+    checked = _checked(one_per_id(with_id, repeated=repeated),
+                       ("thread_id", "sender_role", "contenu", "created_at"), refs, [role])
     return Loaded(checked=checked.unionByName(no_id), columns=MESSAGE_COLUMNS)
 
 
@@ -272,7 +278,7 @@ def recipient_target() -> Column:
     return F.coalesce("pro_id", "patient_id")
 
 
-def check_recipients(feed: DataFrame, practitioners: DataFrame, patients: DataFrame) -> Loaded:
+def check_recipients(feed: DataFrame, practitioners: Parent, patients: Parent) -> Loaded:
     """Recipients in the lists of ``feed``, which has one row per loaded message.
 
     A recipient names exactly the target of its role.  An id that stands in
@@ -288,8 +294,8 @@ def check_recipients(feed: DataFrame, practitioners: DataFrame, patients: DataFr
                   & F.col("patient_id").isNull())
     pat_target = ((F.col("role") == "patient") & F.col("patient_id").isNotNull()
                   & F.col("pro_id").isNull())
-    refs = [("pro_id", practitioners.select("id"), "fk_pro"),
-            ("patient_id", patients.select("id"), "fk_patient")]
+    refs = [("pro_id", practitioners, "fk_pro"),
+            ("patient_id", patients, "fk_patient")]
     checked = _checked(elements.withColumn("_target", recipient_target()), ("id", "role"), refs,
                        [("one_target", pro_target | pat_target)])
     return Loaded(checked=checked, per_id=("message_id", "_position"),
@@ -297,8 +303,8 @@ def check_recipients(feed: DataFrame, practitioners: DataFrame, patients: DataFr
                   finish=lambda kept: kept.withColumn("lu", F.coalesce("lu", F.lit(False))))
 
 
-def load_recipients(feed: DataFrame, messages: DataFrame, practitioners: DataFrame,
-                    patients: DataFrame) -> Loaded:
+def load_recipients(feed: DataFrame, messages: DataFrame, practitioners: Parent,
+                    patients: Parent) -> Loaded:
     """Recipients of the loaded messages in ``feed``, as ``check_recipients`` has them."""
     return check_recipients(loaded_feed(feed, messages), practitioners, patients)
 
@@ -307,20 +313,24 @@ def load_recipients(feed: DataFrame, messages: DataFrame, practitioners: DataFra
 # Labs and alerts
 # ---------------------------------------------------------------------------
 
-def load_lab_results(results: DataFrame, codes: DataFrame, patients: DataFrame,
-                     practitioners: DataFrame, facilities: DataFrame) -> Loaded:
-    """Lab results once per result id, with known type, patient, prescriber and lab."""
+def load_lab_results(results: DataFrame, codes: DataFrame, patients: Parent,
+                     practitioners: Parent, facilities: Parent,
+                     repeated: DataFrame | None = None) -> Loaded:
+    """Lab results once per result id, with known type, patient, prescriber and lab.
+
+    ``repeated`` may name the ids that stand in several rows, as for ``one_per_id``.
+    """
     with_id, no_id = _without_null_ids(results)
     refs = [("type_analyse_code", code_keys(codes, "tre_type_analyse"), "code_analyse"),
-            ("patient_id", patients.select("id"), "fk_patient"),
-            ("prescripteur_id", practitioners.select("id"), "fk_pro"),
-            ("laboratoire_id", facilities.select("id"), "fk_lab")]
-    checked = _checked(one_per_id(with_id),
+            ("patient_id", patients, "fk_patient"),
+            ("prescripteur_id", practitioners, "fk_pro"),
+            ("laboratoire_id", facilities, "fk_lab")]
+    checked = _checked(one_per_id(with_id, repeated=repeated),
                        ("patient_id", "type_analyse_code", "date_resultat"), refs)
     return Loaded(checked=checked.unionByName(no_id))
 
 
-def load_alerts(alerte: DataFrame, practitioners: DataFrame, facilities: DataFrame) -> Loaded:
+def load_alerts(alerte: DataFrame, practitioners: Parent, facilities: Parent) -> Loaded:
     """Alerts of the allowed type with a valid payload and known or absent targets.
 
     A payload with a repeated key loads with the key's last value; an omitted
@@ -328,8 +338,8 @@ def load_alerts(alerte: DataFrame, practitioners: DataFrame, facilities: DataFra
     """
     columns = alerte.columns
     inspected = alerte.withColumn("_payload", check_payload(F.col("payload_json")))
-    refs = [("cible_pro_id", practitioners.select("id"), "fk_pro"),
-            ("cible_struct_id", facilities.select("id"), "fk_fac")]
+    refs = [("cible_pro_id", practitioners, "fk_pro"),
+            ("cible_struct_id", facilities, "fk_fac")]
     checks = [("enum:type_code", F.col("type_code").isin(*ALERT_TYPES)),
               ("invalid_json", F.coalesce(F.col("_payload.status"), F.lit("")) != INVALID)]
     checked = _checked(inspected, ("id", "created_at", "type_code", "payload_json"), refs,
