@@ -97,8 +97,8 @@ def patient_records(model: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def export_patient_records(model: Mapping[str, DataFrame], store: TableStore, folder: str) -> DataFrame:
-    """Write each care record as one JSON object per line to ``folder``; returns the stored records."""
+    """Write each care record as one JSON object per line to ``folder``, gzipped; returns the stored records."""
     path, records = store.write_read("patient_records", patient_records(model), "export")
-    export_json_lines(records, folder)
+    export_json_lines(records, folder, "gzip")
     store.commit("export", {"patient_records": path})
     return records

@@ -20,7 +20,7 @@ def rows_as_json(df: DataFrame) -> DataFrame:
     return df.select(row_json(df).alias("json"))
 
 
-def export_json_lines(df: DataFrame, folder: str) -> str:
+def export_json_lines(df: DataFrame, folder: str, compression: str = "none") -> str:
     """Write one JSON object per line as text files in a new folder; returns it."""
-    rows_as_json(df).write.mode("errorifexists").text(folder)
+    rows_as_json(df).write.mode("errorifexists").text(folder, compression=compression)
     return folder

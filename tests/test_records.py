@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +76,8 @@ def model(spark):
 def test_records_are_written_as_json_with_null_fields(spark, scratch, model):
     records = export_patient_records(model, TableStore(spark, f"{scratch}/store"), f"{scratch}/json")
     assert records.count() == 2
+    files = [name for name in os.listdir(f"{scratch}/json") if name.startswith("part-")]
+    assert files and all(name.endswith(".gz") for name in files)
     written = {r["patient_id"]: r for r in (json.loads(line.value) for line in spark.read.text(f"{scratch}/json").collect())}
     assert written[2] == {"patient_id": 2, "ins": None, "nom": "Nom", "prenom": "Prenom", "date_naissance": None,
                           "care_team": [], "appointments": [], "documents": [], "results": []}
