@@ -36,6 +36,21 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def dealt_by(df: DataFrame, *keys: str) -> DataFrame:
+    """The rows dealt by ``keys`` over the session's number of shuffle partitions.
+
+    Ids and the few names beside them compress so well that Spark, which goes by
+    bytes, would merge many millions of rows into one task.  A stated number of
+    partitions is kept.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def distinct_violations(df: DataFrame) -> DataFrame:
+    """One row per violation."""
+    return dealt_by(df, *VIOLATION_COLUMNS).distinct()
+
+
 def check_not_null(df: DataFrame, table: str, columns: Sequence[str],
                    row_id: str = "id") -> DataFrame:
     """Missing required values, found in one pass over the table."""
@@ -164,17 +179,11 @@ def check_unique_all(specs: Sequence[dict]) -> DataFrame:
 
 def check_duplicate_ids_all(frames: Sequence[tuple[DataFrame, str]],
                             id_column: str = "id") -> DataFrame:
-    """Ids held by two or more rows, for several tables in one aggregation.
-
-    Ids compress so well that Spark, which goes by bytes, would merge many
-    millions of them into one task.  A stated number of partitions is kept.
-    """
+    """Ids held by two or more rows, for several tables in one aggregation."""
     ids = union_all([df.select(F.lit(table).alias("table_name"),
                                F.col(id_column).cast("long").alias("row_id"))
                      for df, table in frames])
-    partitions = int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (ids.filter(F.col("row_id").isNotNull())
-            .repartition(partitions, "table_name", "row_id")
+    return (dealt_by(ids.filter(F.col("row_id").isNotNull()), "table_name", "row_id")
             .groupBy("table_name", "row_id").count().filter(F.col("count") > 1)
             .select("table_name", F.lit("duplicate_key").alias("rule"),
                     F.lit(id_column).alias("column_name"), "row_id"))

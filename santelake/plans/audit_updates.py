@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from santelake.catalog import CODE_REFS, ID_REFS, RECIPIENTS, UNIQUE_KEYS
-from santelake.operators.integrity import VIOLATION_COLUMNS, union_all
+from santelake.operators.integrity import VIOLATION_COLUMNS, dealt_by, distinct_violations, union_all
 from santelake.plans.audits import integrity_audit, recipient_elements
 from santelake.sources.store import TableStore
 
@@ -40,7 +40,7 @@ def violation_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each violation once, with what became of it; null row ids count as equal."""
     both = before.withColumn("_after", F.lit(False)).unionByName(after.withColumn("_after", F.lit(True)))
     change = (F.when(~F.max("_after"), "resolved").when(F.min("_after"), "new").otherwise("remaining"))
-    return both.groupBy(*VIOLATION_COLUMNS).agg(change.alias("change"))
+    return dealt_by(both, *VIOLATION_COLUMNS).groupBy(*VIOLATION_COLUMNS).agg(change.alias("change"))
 
 
 def updated_violations(before: DataFrame, stored: Mapping[str, DataFrame],
@@ -57,7 +57,7 @@ def updated_violations(before: DataFrame, stored: Mapping[str, DataFrame],
     part = {name: _rows_to_audit(name, rows, new.get(name), orphans) for name, rows in stored.items()}
     if "nomenclature" in new:
         part["nomenclature"] = whole["nomenclature"]
-    return before.filter(~may_resolve).unionByName(integrity_audit(part, whole)).distinct()
+    return distinct_violations(before.filter(~may_resolve).unionByName(integrity_audit(part, whole)))
 
 
 def _rows_to_audit(name: str, stored: DataFrame, new: DataFrame | None, orphans: DataFrame) -> DataFrame:

@@ -194,4 +194,4 @@ def integrity_audit(db: Mapping[str, DataFrame],
     orphans = audit_foreign_keys(db, False, referenced)
     others = [audit(db, dedupe=False) for audit in AUDITS
               if audit not in (audit_unique_keys, audit_partial_unique, audit_foreign_keys)]
-    return I.union_all([keys, orphans, *others]).distinct()
+    return I.distinct_violations(I.union_all([keys, orphans, *others]))

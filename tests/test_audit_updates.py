@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from santelake.plans.audit_updates import VIOLATIONS, audit_delivery
+from santelake.plans.audit_updates import VIOLATIONS, audit_delivery, violation_changes
 from santelake.plans.audits import integrity_audit
 from santelake.sources.extracts import read_extracts
 from santelake.sources.store import TableStore
@@ -44,3 +44,11 @@ def test_changes_of_written_out_rows(spark, scratch):
         ("cercle_de_soin", "foreign_key", "patient_id", 2, "remaining"),
         ("patient", "unique", "ins", 1, "new"),
         ("patient", "unique", "ins", 2, "new")]
+
+
+def test_violations_are_not_merged_into_one_task(spark):
+    # They compress to next to nothing, so Spark would put many millions into one partition.
+    before = spark.range(1000).selectExpr("'patient' AS table_name", "'not_null' AS rule", "'nom' AS column_name", "id AS row_id")
+    changes = violation_changes(before, before.filter("row_id > 9"))
+    assert changes.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {r.change: r["count"] for r in changes.groupBy("change").count().collect()} == {"resolved": 10, "remaining": 990}
