@@ -26,12 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from santelake.catalog import CODE_LISTS, MODEL_SCHEMAS, MODEL_TABLES, VALUE_SET
+from santelake.operators.integrity import union_all
 from santelake.operators.validate import (QUARANTINE_COLUMNS, REASON, AllBut, Loaded, quarantine,
                                           repeated_ids, unknown_ids)
 from santelake.plans import loaders as L
 from santelake.plans.audits import references_to
 from santelake.sources.extracts import read_extracts
-from santelake.sources.store import TableStore
+from santelake.sources.store import TableStore, batch_of
 
 
 def bulk_load_model(spark: SparkSession, extracts_root: str, store_root: str,
@@ -193,13 +194,10 @@ def rows_by_delivery(store: TableStore) -> DataFrame:
     """(table_name, row_id, batch_id) of every row in the model tables that have an id."""
     with_id = [name for name in MODEL_TABLES
                if name not in (*CODE_LISTS, VALUE_SET, "rdv_patient", "rdv_professionnel")]
-    current = store.current_paths(with_id)
-    folder = r"/([^/]+)/([^/]+)-[0-9a-f]{12}/[^/]+$"
-    path = F.col("_metadata.file_path")
-    return (store.spark.read.schema("id bigint").parquet(*[p for ps in current.values() for p in ps])
-            .select(F.regexp_extract(path, folder, 1).alias("table_name"),
-                    F.col("id").alias("row_id"),
-                    F.regexp_extract(path, folder, 2).alias("batch_id")))
+    return union_all([
+        store.spark.read.schema("id bigint").parquet(path).select(
+            F.lit(name).alias("table_name"), F.col("id").alias("row_id"), F.lit(batch_of(path)).alias("batch_id"))
+        for name, paths in store.current_paths(with_id).items() for path in paths])
 
 
 def quarantine_summary(spark: SparkSession, store_root: str, batch_id: str = "initial"

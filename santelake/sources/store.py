@@ -33,6 +33,11 @@ LEDGER_SCHEMA = T.StructType([
 ])
 
 
+def batch_of(path: str) -> str:
+    """The batch that wrote a version folder of a store."""
+    return path.rsplit("/", 1)[1].rsplit("-", 1)[0]
+
+
 class TableStore:
     """Tables under ``root``: ``root/<table>/<attempt>/`` plus ``root/_ledger/``."""
 

@@ -77,6 +77,7 @@ def test_a_second_delivery_adds_only_what_is_new(spark, scratch, deliveries):
         ("message_destinataire", "first"): [10],
         ("message_destinataire", "second"): [11],  # under message 3; 12 has the target of 10
     }
+    assert "regexp" not in rows_by_delivery(store)._jdf.queryExecution().toString()  # told by folder, not row by row
     assert [r.rpps for r in store.read("professionnel").filter("id = 1").collect()] == ["r1"]
     assert _rows(store.read("rdv_patient")) == [(1, 2), (1, 8)]  # 2 was unknown at first
     rejects = {(r.batch_id, r.table_name, r.row_id, r.reason) for r in store.read("_quarantine").collect()}
